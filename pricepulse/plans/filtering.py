@@ -128,3 +128,50 @@ def archive_clean_ticks(
     clean = ticks.join(kept, "seq", "left_semi")
     archive.write_archive(clean, root, increment)
     return archive.read_archive(spark, root).select("date", "sensor_id", "ts", "price", "source")
+
+
+# Reference SQL (DuckDB dialect) over the stored tables registered as views.
+
+FLAG_INCOMPLETE_SQL = """
+SELECT seq, sensor_id,
+       CASE WHEN sensor_id IS NULL THEN 'no_sensor' WHEN ts IS NULL THEN 'no_time'
+            WHEN price IS NULL THEN 'no_price' END AS reason
+FROM ({canonical})
+"""
+
+ASSIGN_CHUNKS_SQL = """
+SELECT seq, sensor_id, rn AS row_number, (rn - 1) // 200 AS chunk_id
+FROM (SELECT seq, sensor_id, price, row_number() OVER (PARTITION BY sensor_id ORDER BY ts, seq) AS rn
+      FROM ({canonical}) WHERE sensor_id IS NOT NULL AND ts IS NOT NULL)
+"""
+
+CHUNK_MOMENTS_SQL = """
+SELECT sensor_id, (rn - 1) // 200 AS chunk_id, count(*) AS rows, count(price) AS n,
+       avg(price) AS mean, var_pop(price) AS var_pop
+FROM (SELECT sensor_id, price, row_number() OVER (PARTITION BY sensor_id ORDER BY ts, seq) AS rn
+      FROM ({canonical}) WHERE sensor_id IS NOT NULL AND ts IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+SIGMA_FILTER_FIXED_SQL = """
+SELECT t.seq, t.sensor_id, t.price,
+       CASE WHEN t.price IS NULL THEN false
+            WHEN m.sensor_id IS NULL OR m.count < 10 OR m.variance <= 0 THEN true
+            ELSE abs(t.price - m.mean) <= 3.5 * sqrt(m.variance) END AS kept
+FROM ({canonical}) t LEFT JOIN ({model}) m ON t.sensor_id = m.sensor_id
+WHERE t.sensor_id IS NOT NULL AND t.ts IS NOT NULL
+"""
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL of a filter query, with shared parts filled in."""
+    from pricepulse.plans.market import CANONICAL_TICKS_SQL
+    from pricepulse.plans.models import READ_CURRENT_MODEL_SQL
+
+    parts = {"canonical": CANONICAL_TICKS_SQL, "model": READ_CURRENT_MODEL_SQL}
+    return {
+        "flag_incomplete": FLAG_INCOMPLETE_SQL,
+        "assign_chunks": ASSIGN_CHUNKS_SQL,
+        "chunk_moments": CHUNK_MOMENTS_SQL,
+        "sigma_filter_fixed": SIGMA_FILTER_FIXED_SQL,
+    }[name].format(**parts)

@@ -82,3 +82,99 @@ def merge_daily(spark: SparkSession, data_dir: str, split_at: str = MERGE_SPLIT)
 
     merged = daily.merge_daily(metrics(old), metrics(new))
     return merged.select(*daily.DAILY_KEY, *daily.METRIC_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables registered as views.
+# Tests run these beside the Spark plans and compare the results.
+
+TICK_RECORDS_SQL = r"""
+SELECT seq, sensor_id,
+       CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
+            THEN TRY_CAST(replace(replace(timestamp, 'Z', ''), 'T', ' ') AS TIMESTAMP) END AS ts,
+       coalesce(temp, price) AS price,
+       source,
+       coalesce(is_calibration, false) AS is_calibration,
+       CASE WHEN regexp_full_match(ingestion_time, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
+            THEN TRY_CAST(replace(replace(ingestion_time, 'Z', ''), 'T', ' ') AS TIMESTAMP) END AS ingested_at
+FROM (
+  SELECT seq,
+         arg_min(sensor_id, landed_file) FILTER (WHERE sensor_id IS NOT NULL) AS sensor_id,
+         arg_min(price, landed_file) FILTER (WHERE price IS NOT NULL) AS price,
+         arg_min(temp, landed_file) FILTER (WHERE temp IS NOT NULL) AS temp,
+         arg_min(timestamp, landed_file) FILTER (WHERE timestamp IS NOT NULL) AS timestamp,
+         arg_min(source, landed_file) FILTER (WHERE source IS NOT NULL) AS source,
+         arg_min(is_calibration, landed_file) FILTER (WHERE is_calibration IS NOT NULL) AS is_calibration,
+         arg_min(ingestion_time, landed_file) FILTER (WHERE ingestion_time IS NOT NULL) AS ingestion_time
+  FROM landed_ticks WHERE seq IS NOT NULL GROUP BY seq
+)
+"""
+
+CANONICAL_TICKS_SQL = f"""
+SELECT seq, sensor_id, ts, price, source, is_calibration FROM ({TICK_RECORDS_SQL})
+"""
+
+# Per-tick indicators of every scorable tick; {where} narrows the input.
+_INDICATORS_SQL = """
+WITH t AS (
+  SELECT seq, sensor_id, ts, price FROM ({canonical})
+  WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL {where}
+), c AS (
+  SELECT *, coalesce(price - lag(price) OVER w, 0) AS change,
+         lag(price, 10) OVER w AS p10,
+         avg(price) OVER (w ROWS BETWEEN 20 PRECEDING AND CURRENT ROW) AS mid,
+         stddev_samp(price) OVER (w ROWS BETWEEN 20 PRECEDING AND CURRENT ROW) AS sd
+  FROM t WINDOW w AS (PARTITION BY sensor_id ORDER BY ts, seq)
+), g AS (
+  SELECT *, CASE WHEN change > 0 THEN change ELSE 0 END AS gain,
+            CASE WHEN change < 0 THEN -change ELSE 0 END AS loss
+  FROM c
+), r AS (
+  SELECT *, avg(gain) OVER w15 AS ag, avg(loss) OVER w15 AS al
+  FROM g WINDOW w15 AS (PARTITION BY sensor_id ORDER BY ts, seq ROWS BETWEEN 14 PRECEDING AND CURRENT ROW)
+)
+SELECT seq, sensor_id, ts, CAST(ts AS DATE) AS date, price, change, gain, loss,
+       100 - 100 / (1 + CASE WHEN al > 0 THEN ag / al ELSE 100 END) AS rsi,
+       mid + 2 * sd AS bollinger_upper, mid - 2 * sd AS bollinger_lower,
+       CASE WHEN p10 > 0 THEN (price - p10) / p10 * 100 ELSE 0 END AS momentum
+FROM r
+"""
+
+ALL_INDICATORS_SQL = _INDICATORS_SQL.format(canonical=CANONICAL_TICKS_SQL, where="")
+MARKET_INDICATORS_SQL = _INDICATORS_SQL.format(canonical=CANONICAL_TICKS_SQL, where="AND NOT is_calibration")
+
+PRICE_CHANGE_SQL = f"SELECT seq, sensor_id, change, gain, loss FROM ({ALL_INDICATORS_SQL})"
+RSI_SQL = f"SELECT seq, sensor_id, rsi FROM ({ALL_INDICATORS_SQL})"
+BOLLINGER_SQL = (
+    f"SELECT seq, sensor_id, bollinger_upper AS upper, bollinger_lower AS lower FROM ({ALL_INDICATORS_SQL})"
+)
+MOMENTUM_SQL = f"SELECT seq, sensor_id, momentum FROM ({ALL_INDICATORS_SQL})"
+TICK_INDICATORS_SQL = f"""
+SELECT seq, sensor_id, ts, date, price, gain, loss, rsi, bollinger_upper, bollinger_lower, momentum
+FROM ({MARKET_INDICATORS_SQL})
+"""
+
+_DAILY_SQL = """
+SELECT date, sensor_id,
+       first(price ORDER BY ts, seq) AS open, last(price ORDER BY ts, seq) AS close,
+       min(price) AS min, max(price) AS max, avg(price) AS mean,
+       stddev_samp(price) AS volatility, count(*) AS count,
+       avg(rsi) AS avg_rsi, avg(bollinger_upper) AS bollinger_upper,
+       avg(bollinger_lower) AS bollinger_lower, avg(momentum) AS avg_momentum,
+       last(price ORDER BY ts, seq) - first(price ORDER BY ts, seq) AS daily_change,
+       CASE WHEN first(price ORDER BY ts, seq) > 0
+            THEN (last(price ORDER BY ts, seq) - first(price ORDER BY ts, seq)) / first(price ORDER BY ts, seq) * 100
+            ELSE 0 END AS daily_change_pct
+FROM ({indicators}) GROUP BY date, sensor_id
+"""
+
+DAILY_METRICS_SQL = _DAILY_SQL.format(indicators=MARKET_INDICATORS_SQL)
+DAILY_OHLC_SQL = f"""
+SELECT date, sensor_id, open, close, min, max, mean, volatility, count FROM ({DAILY_METRICS_SQL})
+"""
+INDICATOR_SIGNALS_SQL = f"""
+SELECT date, sensor_id,
+       CASE WHEN avg_rsi > 70 THEN 'overbought' WHEN avg_rsi < 30 THEN 'oversold' ELSE 'neutral' END AS rsi_signal,
+       CASE WHEN daily_change >= 0 THEN 'up' ELSE 'down' END AS change_signal,
+       CASE WHEN avg_momentum IS NULL OR avg_momentum >= 0 THEN 'up' ELSE 'down' END AS momentum_signal
+FROM ({DAILY_METRICS_SQL})
+"""

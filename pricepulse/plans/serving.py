@@ -104,3 +104,93 @@ def daily_table_schema():
         StructField("date", DateType()),
     ]
     return StructType(fields)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables registered as views.
+# Trend averages are computed exactly in integer units of 1e-10 and rounded
+# half away from zero, matching the decimal average of the Spark plan.
+
+_EXACT_AVG_2 = (
+    "CAST((2 * sum(CAST(round(price * 1e10) AS HUGEINT)) + count(*) * 100000000)"
+    " // (2 * count(*) * 100000000) AS DOUBLE) / 100"
+)
+
+LATEST_PRICES_SQL = """
+WITH t AS (SELECT sensor_id, arg_max(price, (ts, seq)) AS price, max(ts) AS ts
+           FROM ({canonical}) WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL
+           GROUP BY sensor_id)
+SELECT a.sensor_id, coalesce(a.name, 'Unknown') AS name, t.price, t.ts,
+       CASE WHEN t.sensor_id IS NULL THEN 'NO_DATA' ELSE 'ONLINE' END AS status
+FROM assets a LEFT JOIN t ON a.sensor_id = t.sensor_id
+"""
+
+SENSOR_LATENCY_SQL = """
+WITH t AS (SELECT sensor_id, max(ts) AS last_ts FROM ({canonical})
+           WHERE sensor_id IS NOT NULL AND ts IS NOT NULL GROUP BY sensor_id)
+SELECT a.sensor_id,
+       greatest(coalesce(CAST(round((epoch_us(TIMESTAMP '2026-03-31 12:00:00') - epoch_us(t.last_ts)) / 1000.0) AS BIGINT), 0), 0)
+         AS latency_ms
+FROM assets a LEFT JOIN t ON a.sensor_id = t.sensor_id
+"""
+
+MINUTE_TREND_SQL = f"""
+SELECT sensor_id, date_trunc('minute', ts) AS minute,
+       strftime(date_trunc('minute', ts), '%Y-%m-%dT%H:%M:00Z') AS x,
+       {_EXACT_AVG_2} AS y
+FROM ({{canonical}})
+WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL
+  AND ts >= TIMESTAMP '2026-03-31 12:00:00' - INTERVAL 24 HOURS
+GROUP BY 1, 2
+"""
+
+HOURLY_TREND_SQL = f"""
+SELECT sensor_id, date_trunc('hour', ts) AS hour, {_EXACT_AVG_2} AS y, count(*) AS ticks
+FROM ({{canonical}})
+WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL
+GROUP BY 1, 2
+"""
+
+TREND_VIEWPORT_SQL = f"""
+WITH t AS ({MINUTE_TREND_SQL}),
+b AS (SELECT sensor_id, min(minute) AS first, max(minute) AS last FROM t GROUP BY sensor_id)
+SELECT t.sensor_id, t.minute, t.x, t.y FROM t JOIN b USING (sensor_id)
+WHERE CASE WHEN b.last < b.first + INTERVAL 12 HOURS
+           THEN t.minute BETWEEN b.first AND b.first + INTERVAL 12 HOURS
+           ELSE t.minute BETWEEN b.last - INTERVAL 12 HOURS AND b.last END
+"""
+
+TREND_VS_DAILY_MEAN_SQL = f"""
+WITH t AS ({MINUTE_TREND_SQL}),
+d AS (SELECT sensor_id, mean FROM ({{daily}}) WHERE date = DATE '2026-03-31')
+SELECT t.sensor_id, t.minute, t.y, d.mean AS daily_mean, t.y - d.mean AS diff
+FROM t LEFT JOIN d ON t.sensor_id = d.sensor_id
+"""
+
+SENSOR_DIRECTORY_SQL = """
+WITH s AS (SELECT sensor_id,
+                  min(symbol) FILTER (WHERE feed = 'trade') AS trade_symbol,
+                  min(symbol) FILTER (WHERE feed = 'spot') AS spot_symbol,
+                  min(symbol) FILTER (WHERE feed = 'price_map') AS price_map_symbol
+           FROM feed_symbols GROUP BY sensor_id)
+SELECT a.sensor_id, coalesce(a.name, 'Unknown') AS name, a.ticker, s.trade_symbol, s.spot_symbol, s.price_map_symbol
+FROM assets a LEFT JOIN s ON a.sensor_id = s.sensor_id
+"""
+
+READ_DAILY_METRICS_SQL = "SELECT * FROM ({daily}) WHERE date = DATE '2026-03-20'"
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL of a serving query, with shared parts filled in."""
+    from pricepulse.plans.market import CANONICAL_TICKS_SQL, DAILY_METRICS_SQL
+
+    parts = {"canonical": CANONICAL_TICKS_SQL, "daily": DAILY_METRICS_SQL}
+    return {
+        "latest_prices": LATEST_PRICES_SQL,
+        "sensor_latency": SENSOR_LATENCY_SQL,
+        "minute_trend": MINUTE_TREND_SQL,
+        "hourly_trend": HOURLY_TREND_SQL,
+        "trend_viewport": TREND_VIEWPORT_SQL,
+        "trend_vs_daily_mean": TREND_VS_DAILY_MEAN_SQL,
+        "sensor_directory": SENSOR_DIRECTORY_SQL,
+        "read_daily_metrics": READ_DAILY_METRICS_SQL,
+    }[name].format(**parts)

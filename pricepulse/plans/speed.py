@@ -96,3 +96,56 @@ def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after upserting every accepted tick."""
     accepted = _scores(spark, data_dir, ema.SIGMA, "posterior", extra=("ts",)).where("accepted")
     return upsert_rows(accepted)
+
+
+# Reference SQL (DuckDB dialect) over the stored tables registered as views.
+
+SEED_EMA_STATE_SQL = """
+SELECT sensor_id,
+       coalesce(TRY_CAST(entry ->> 'mean' AS DOUBLE), 0) AS mean,
+       CASE WHEN TRY_CAST(entry ->> 'std_dev' AS DOUBLE) IS NULL OR TRY_CAST(entry ->> 'std_dev' AS DOUBLE) = 0
+            THEN 1000000.0
+            ELSE TRY_CAST(entry ->> 'std_dev' AS DOUBLE) * TRY_CAST(entry ->> 'std_dev' AS DOUBLE) END AS variance,
+       coalesce(TRY_CAST(TRY_CAST(entry ->> 'count' AS DOUBLE) AS BIGINT), 100) AS count
+FROM ({entries})
+"""
+
+ROUTE_BY_MODEL_SQL = """
+SELECT seq, sensor_id,
+       CASE WHEN sensor_id IN (SELECT sensor_id FROM ({model})) THEN 'score' ELSE 'hold' END AS route
+FROM ({canonical}) WHERE sensor_id IS NOT NULL
+"""
+
+CAP_HELD_TICKS_SQL = """
+SELECT seq, sensor_id, arrival_rank, price FROM (
+  SELECT seq, sensor_id, price, row_number() OVER (PARTITION BY sensor_id ORDER BY seq) AS arrival_rank
+  FROM ({canonical})
+  WHERE sensor_id IS NOT NULL AND price IS NOT NULL
+    AND sensor_id NOT IN (SELECT sensor_id FROM ({model})))
+WHERE arrival_rank <= 1000
+"""
+
+CALIBRATION_GATE_SQL = """
+SELECT seq, sensor_id, ts, price FROM ({records})
+WHERE ingested_at >= (SELECT min(written_at) FROM model_snapshots
+                      WHERE json_valid(body) AND json_type(body) = 'OBJECT')
+"""
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL of a speed-path query, with shared parts filled in."""
+    from pricepulse.plans.market import CANONICAL_TICKS_SQL, TICK_RECORDS_SQL
+    from pricepulse.plans.models import CURRENT_ENTRIES_SQL, READ_CURRENT_MODEL_SQL
+
+    parts = {
+        "canonical": CANONICAL_TICKS_SQL,
+        "records": TICK_RECORDS_SQL,
+        "model": READ_CURRENT_MODEL_SQL,
+        "entries": CURRENT_ENTRIES_SQL,
+    }
+    return {
+        "seed_ema_state": SEED_EMA_STATE_SQL,
+        "route_by_model": ROUTE_BY_MODEL_SQL,
+        "cap_held_ticks": CAP_HELD_TICKS_SQL,
+        "calibration_gate": CALIBRATION_GATE_SQL,
+    }[name].format(**parts)
