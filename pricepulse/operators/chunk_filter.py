@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from pricepulse.operators.series import with_positions
+from pricepulse.operators.series import BUCKET_SECONDS, with_positions
 from pricepulse.runtime import broadcast_if_small
 
 SIGMA = 3.5
@@ -78,13 +78,13 @@ def sigma_filter_fixed(ticks: DataFrame, model: DataFrame, k: float = SIGMA) ->
     )
 
 
-def assign_chunks(ticks: DataFrame, size: int = CHUNK_SIZE) -> DataFrame:
+def assign_chunks(ticks: DataFrame, size: int = CHUNK_SIZE, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Number each sensor's ticks in ``(ts, seq)`` order and cut chunks of ``size``.
 
     Keeps the input columns and adds ``row_number`` and ``chunk_id``.
     """
     return (
-        with_positions(ticks, name="row_number")
+        with_positions(ticks, name="row_number", bucket_seconds=bucket_seconds)
         .withColumn("chunk_id", F.floor((F.col("row_number") - 1) / int(size)).cast("bigint"))
     )
 

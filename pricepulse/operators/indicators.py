@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from pricepulse.operators.series import over_recent_rows, with_positions
+from pricepulse.operators.series import BLOCK_ROWS, BUCKET_SECONDS, over_recent_rows, with_positions
 
 RSI_ROWS = 15
 BAND_ROWS = 21
@@ -37,10 +37,14 @@ def with_indicators(
     band_rows: int = BAND_ROWS,
     band_width: float = BAND_WIDTH,
     momentum_lag: int = MOMENTUM_LAG,
+    block_rows: int = BLOCK_ROWS,
+    bucket_seconds: int = BUCKET_SECONDS,
 ) -> DataFrame:
     """Add ``pos`` and the indicator columns to each tick.
 
     ``ticks`` needs ``seq`` and non-NULL ``sensor_id``, ``ts`` and ``price``.
+    ``block_rows`` and ``bucket_seconds`` tune how a long series is split
+    across tasks; they never change the result.
     """
     # The RSI frame averages gains, and each gain looks one row further back.
     halo = max(rsi_rows, band_rows - 1, momentum_lag)
@@ -66,7 +70,8 @@ def with_indicators(
         frame = spec.rowsBetween(-(rsi_rows - 1), 0)
         return {"_ag": F.avg("gain").over(frame), "_al": F.avg("loss").over(frame)}
 
-    out = over_recent_rows(with_positions(ticks), [changes, gains, averages], halo)
+    positioned = with_positions(ticks, bucket_seconds=bucket_seconds)
+    out = over_recent_rows(positioned, [changes, gains, averages], halo, block_rows=block_rows)
     rs = F.when(F.col("_al") > 0, F.col("_ag") / F.col("_al")).otherwise(F.lit(100.0))
     back = F.col("_p_back")
     return out.select(
