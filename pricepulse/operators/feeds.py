@@ -135,13 +135,16 @@ def dedup_consecutive_trades(trades: DataFrame) -> DataFrame:
     return out.where(keep).drop("_prev_ts", "pos")
 
 
-def feed_ticks(mapped: DataFrame, assets: DataFrame) -> DataFrame:
+def feed_ticks(mapped: DataFrame, assets: DataFrame, dedup: bool = True) -> DataFrame:
     """Merge the feeds into wire ticks (no cross-feed de-duplication).
 
     ``mapped`` is ``map_feed_symbols`` output.  Trades are de-duplicated on
-    consecutive times first.  crypto_name is the asset's name or 'Unknown'.
+    consecutive times first unless ``dedup`` is False (the caller already
+    did).  crypto_name is the asset's name or 'Unknown'.
     """
-    trades = dedup_consecutive_trades(mapped.where(F.col("feed") == "trade"))
+    trades = mapped.where(F.col("feed") == "trade")
+    if dedup:
+        trades = dedup_consecutive_trades(trades)
     polled = mapped.where(F.col("feed") != "trade")
     ticks = trades.unionByName(polled)
     names = broadcast_if_small(assets.select("sensor_id", F.col("name").alias("_name")))
