@@ -21,13 +21,11 @@ MICROS_PER_SECOND = 1_000_000
 def parse_utc(text: Column) -> Column:
     """Parse wire time text as a UTC timestamp; anything else gives NULL.
 
-    The text is normalised to ``yyyy-MM-ddTHH:mm:ss[.f]Z`` before the cast, so
-    the result does not depend on the session time zone.
+    The shape is checked first, then the text is cast directly: the cast
+    accepts 'T' or a space and an optional 'Z'.  Zoneless text is read in
+    the session time zone, which jobs pin to UTC (``runtime.use_utc``).
     """
-    normalised = F.concat(
-        F.regexp_replace(F.regexp_replace(text, "Z$", ""), " ", "T"), F.lit("Z")
-    )
-    return F.when(text.rlike(ISO_TICK_TIME), normalised.try_cast("timestamp"))
+    return F.when(text.rlike(ISO_TICK_TIME), text.try_cast("timestamp"))
 
 
 def iso_text(ts: Column) -> Column:

@@ -18,8 +18,6 @@ series length; a sensor's series is never materialised as one group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -89,84 +87,105 @@ def assign_chunks(ticks: DataFrame, size: int = CHUNK_SIZE, bucket_seconds: int
     )
 
 
-def _fold_chunks(k: float, min_count: int):
+def _fold_chunks(k: float, min_count: int, size: int):
     """Build the per-partition fold for ``mapInPandas``.
 
-    Rows arrive sorted by (sensor_id, row_number).  For each chunk the rows are
-    buffered (at most one chunk), judged with the state at the chunk start,
-    and emitted with both the judging state and the state after the chunk.
+    Rows arrive sorted by (sensor_id, ts, seq).  The fold numbers each
+    sensor's rows, cuts chunks of ``size``, and keeps at most one open chunk
+    across Arrow batches.  Each closed chunk is judged with the state at its
+    start and emitted with both the judging state and the state after it.
+    The closure holds only plain values and numpy/pandas.
     """
 
-    def judge(sensor, rows, state):
+    def close(sensor, first_row, seqs, prices, state, out):
         n, m, v = state
-        price = rows["price"].to_numpy(dtype="float64", na_value=np.nan)
-        has = ~np.isnan(price)
+        has = ~np.isnan(prices)
         if n < min_count or v <= 0:
             kept = has
         else:
             with np.errstate(invalid="ignore"):
-                kept = has & (np.abs(price - m) <= k * np.sqrt(v))
-        vals = price[kept]
+                kept = has & (np.abs(prices - m) <= k * np.sqrt(v))
+        vals = prices[kept]
         b = vals.size
+        after = state
         if b:
             mb = float(vals.mean())
             vb = float(((vals - mb) ** 2).mean())
             total = n + b
-            m2 = (m * n + mb * b) / total
-            v2 = (v * n + vb * b + (mb - m) ** 2 * n * b / total) / total
-            after = (total, m2, v2)
-        else:
-            after = state
-        out = pd.DataFrame(
+            after = (total, (m * n + mb * b) / total, (v * n + vb * b + (mb - m) ** 2 * n * b / total) / total)
+        rows = seqs.size
+        out.append(
+            (
+                seqs,
+                np.full(rows, sensor, dtype=object),
+                np.full(rows, first_row // size, dtype="int64"),
+                kept,
+                (n, m, v),
+                after,
+            )
+        )
+        return after
+
+    def emit(out):
+        seqs = np.concatenate([o[0] for o in out])
+        counts = [o[0].size for o in out]
+        frame = pd.DataFrame(
             {
-                "seq": rows["seq"].to_numpy(),
-                "sensor_id": sensor,
-                "chunk_id": rows["chunk_id"].to_numpy(),
-                "kept": kept,
-                "n": n,
-                "m": m,
-                "v": v,
-                "n_after": after[0],
-                "m_after": after[1],
-                "v_after": after[2],
+                "seq": seqs,
+                "sensor_id": np.concatenate([o[1] for o in out]),
+                "chunk_id": np.concatenate([o[2] for o in out]),
+                "kept": np.concatenate([o[3] for o in out]),
+                "n": np.repeat([o[4][0] for o in out], counts),
+                "m": np.repeat([o[4][1] for o in out], counts),
+                "v": np.repeat([o[4][2] for o in out], counts),
+                "n_after": np.repeat([o[5][0] for o in out], counts),
+                "m_after": np.repeat([o[5][1] for o in out], counts),
+                "v_after": np.repeat([o[5][2] for o in out], counts),
             }
         )
-        return out, after
+        return frame
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def fold(batches):
         sensor = None
-        chunk = None
         state = None
-        pending: list[pd.DataFrame] = []
+        row = 0  # rows of the current sensor seen so far
+        open_seq = np.empty(0, dtype="int64")
+        open_price = np.empty(0)
         for batch in batches:
             if batch.empty:
                 continue
-            sid = batch["sensor_id"].to_numpy()
-            cid = batch["chunk_id"].to_numpy()
-            # Start of every (sensor, chunk) run inside this batch.
-            change = np.ones(len(batch), dtype=bool)
-            change[1:] = (sid[1:] != sid[:-1]) | (cid[1:] != cid[:-1])
-            starts = np.flatnonzero(change)
-            ends = np.append(starts[1:], len(batch))
-            outs = []
+            sid = batch["sensor_id"].to_numpy(dtype=object)
+            seq = batch["seq"].to_numpy(dtype="int64")
+            price = batch["price"].to_numpy(dtype="float64", na_value=np.nan)
+            seed_n = batch["seed_n"].to_numpy()
+            seed_m = batch["seed_m"].to_numpy()
+            seed_v = batch["seed_v"].to_numpy()
+            starts = np.flatnonzero(np.r_[True, sid[1:] != sid[:-1]])
+            ends = np.r_[starts[1:], len(batch)]
+            out = []
             for s, e in zip(starts, ends):
-                key_s, key_c = sid[s], cid[s]
-                if pending and (key_s != sensor or key_c != chunk):
-                    out, after = judge(sensor, pd.concat(pending), state)
-                    outs.append(out)
-                    pending = []
-                    state = after
-                if key_s != sensor:
-                    sensor = key_s
-                    first = batch.iloc[s]
-                    state = (int(first["seed_n"]), float(first["seed_m"]), float(first["seed_v"]))
-                chunk = key_c
-                pending.append(batch.iloc[s:e])
-            if outs:
-                yield pd.concat(outs, ignore_index=True)
-        if pending:
-            out, _ = judge(sensor, pd.concat(pending), state)
-            yield out
+                if sid[s] != sensor:
+                    if open_seq.size:
+                        state = close(sensor, row - open_seq.size, open_seq, open_price, state, out)
+                    sensor, row = sid[s], 0
+                    state = (int(seed_n[s]), float(seed_m[s]), float(seed_v[s]))
+                    open_seq, open_price = np.empty(0, dtype="int64"), np.empty(0)
+                i = s
+                while i < e:
+                    take = min(size - open_seq.size, e - i)
+                    open_seq = np.concatenate([open_seq, seq[i : i + take]])
+                    open_price = np.concatenate([open_price, price[i : i + take]])
+                    row += take
+                    i += take
+                    if open_seq.size == size:
+                        state = close(sensor, row - size, open_seq, open_price, state, out)
+                        open_seq, open_price = np.empty(0, dtype="int64"), np.empty(0)
+            if out:
+                yield emit(out)
+        if open_seq.size:
+            out = []
+            close(sensor, row - open_seq.size, open_seq, open_price, state, out)
+            yield emit(out)
 
     return fold
 
@@ -184,8 +203,9 @@ def adaptive_sigma_filter(
     ``seed`` has sensor_id, count, mean, variance; sensors without a seed
     start from (0, 0, 0).  Returns ``VERDICTS``: the judging state (n, m, v)
     and the state after the tick's chunk (n_after, m_after, v_after).
+    Chunks are cut inside the fold, so the plan is one shuffle by sensor and
+    one sort, followed by the Arrow-batched fold.
     """
-    chunks = assign_chunks(ticks.select("seq", "sensor_id", "ts", "price"), size)
     s = broadcast_if_small(
         seed.select(
             "sensor_id",
@@ -194,18 +214,17 @@ def adaptive_sigma_filter(
             F.col("variance").cast("double").alias("seed_v"),
         )
     )
-    ready = chunks.join(s, "sensor_id", "left").select(
+    ready = ticks.select("seq", "sensor_id", "ts", "price").join(s, "sensor_id", "left").select(
         "seq",
         "sensor_id",
-        "row_number",
-        "chunk_id",
+        "ts",
         "price",
         F.coalesce("seed_n", F.lit(0).cast("bigint")).alias("seed_n"),
         F.coalesce("seed_m", F.lit(0.0)).alias("seed_m"),
         F.coalesce("seed_v", F.lit(0.0)).alias("seed_v"),
     )
-    ordered = ready.repartition("sensor_id").sortWithinPartitions("sensor_id", "row_number")
-    return ordered.mapInPandas(_fold_chunks(k, min_count), VERDICTS)
+    ordered = ready.repartition("sensor_id").sortWithinPartitions("sensor_id", "ts", "seq").drop("ts")
+    return ordered.mapInPandas(_fold_chunks(k, min_count, size), VERDICTS)
 
 
 def model_after_filter(verdicts: DataFrame, seed: DataFrame) -> DataFrame:

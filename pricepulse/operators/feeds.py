@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepulse.functions.times import iso_text
-from pricepulse.operators.series import over_recent_rows, with_positions
+from pricepulse.operators.series import ordered_frames
 from pricepulse.runtime import broadcast_if_small
 
 # A plain finite decimal number written as text: digits with an optional
@@ -123,14 +123,13 @@ def dedup_consecutive_trades(trades: DataFrame) -> DataFrame:
     """Drop a trade whose time equals the previous trade of its sensor in arrival order.
 
     Arrival order is (received_at, msg_id).  Only adjacent repeats count.  The
-    per-sensor order is computed with the skew-safe series blocks.
+    per-sensor order comes from ``series.ordered_frames`` (skew-safe blocks
+    for large inputs).
     """
-    positioned = with_positions(trades, order=("received_at", "msg_id"))
-
     def previous(spec):
         return {"_prev_ts": F.lag("ts", 1).over(spec)}
 
-    out = over_recent_rows(positioned, [previous], halo=1)
+    out = ordered_frames(trades, [previous], halo=1, order=("received_at", "msg_id"))
     keep = F.col("_prev_ts").isNull() | (F.col("ts") != F.col("_prev_ts"))
     return out.where(keep).drop("_prev_ts", "pos")
 

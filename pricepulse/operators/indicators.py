@@ -12,8 +12,8 @@ frames and partial at the start of a series:
 * momentum = percent change from the price 10 ticks earlier, 0 when that
   price is missing or not positive.
 
-All of them come out of one shuffle and one sort over the skew-safe blocks of
-``series.over_recent_rows``.
+All of them come out of one windowed pass (``series.ordered_frames``): one
+shuffle and one sort for inputs that fit, skew-safe blocks for large ones.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from pricepulse.operators.series import BLOCK_ROWS, BUCKET_SECONDS, over_recent_rows, with_positions
+from pricepulse.operators.series import BLOCK_ROWS, BUCKET_SECONDS, PLAIN_WINDOW_BYTES, ordered_frames
 
 RSI_ROWS = 15
 BAND_ROWS = 21
@@ -39,12 +39,13 @@ def with_indicators(
     momentum_lag: int = MOMENTUM_LAG,
     block_rows: int = BLOCK_ROWS,
     bucket_seconds: int = BUCKET_SECONDS,
+    plain_below: int = PLAIN_WINDOW_BYTES,
 ) -> DataFrame:
     """Add ``pos`` and the indicator columns to each tick.
 
     ``ticks`` needs ``seq`` and non-NULL ``sensor_id``, ``ts`` and ``price``.
-    ``block_rows`` and ``bucket_seconds`` tune how a long series is split
-    across tasks; they never change the result.
+    ``block_rows``, ``bucket_seconds`` and ``plain_below`` tune how a long
+    series is split across tasks; they never change the result.
     """
     # The RSI frame averages gains, and each gain looks one row further back.
     halo = max(rsi_rows, band_rows - 1, momentum_lag)
@@ -70,8 +71,14 @@ def with_indicators(
         frame = spec.rowsBetween(-(rsi_rows - 1), 0)
         return {"_ag": F.avg("gain").over(frame), "_al": F.avg("loss").over(frame)}
 
-    positioned = with_positions(ticks, bucket_seconds=bucket_seconds)
-    out = over_recent_rows(positioned, [changes, gains, averages], halo, block_rows=block_rows)
+    out = ordered_frames(
+        ticks,
+        [changes, gains, averages],
+        halo,
+        block_rows=block_rows,
+        bucket_seconds=bucket_seconds,
+        plain_below=plain_below,
+    )
     rs = F.when(F.col("_al") > 0, F.col("_ag") / F.col("_al")).otherwise(F.lit(100.0))
     back = F.col("_p_back")
     return out.select(

@@ -98,13 +98,13 @@ SELECT seq, sensor_id,
             THEN TRY_CAST(replace(replace(ingestion_time, 'Z', ''), 'T', ' ') AS TIMESTAMP) END AS ingested_at
 FROM (
   SELECT seq,
-         arg_min(sensor_id, landed_file) FILTER (WHERE sensor_id IS NOT NULL) AS sensor_id,
-         arg_min(price, landed_file) FILTER (WHERE price IS NOT NULL) AS price,
-         arg_min(temp, landed_file) FILTER (WHERE temp IS NOT NULL) AS temp,
-         arg_min(timestamp, landed_file) FILTER (WHERE timestamp IS NOT NULL) AS timestamp,
-         arg_min(source, landed_file) FILTER (WHERE source IS NOT NULL) AS source,
-         arg_min(is_calibration, landed_file) FILTER (WHERE is_calibration IS NOT NULL) AS is_calibration,
-         arg_min(ingestion_time, landed_file) FILTER (WHERE ingestion_time IS NOT NULL) AS ingestion_time
+         max(sensor_id) AS sensor_id,
+         max(price) AS price,
+         max(temp) AS temp,
+         max(timestamp) AS timestamp,
+         max(source) AS source,
+         max(is_calibration) AS is_calibration,
+         max(ingestion_time) AS ingestion_time
   FROM landed_ticks WHERE seq IS NOT NULL GROUP BY seq
 )
 """

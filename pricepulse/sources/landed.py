@@ -1,10 +1,11 @@
 """Landed tick lines and the canonical tick frame built from them.
 
 A landed line is one wire tick as written by the landing consumer.  A message
-redelivered by the broker lands again with the same ``seq``; the canonical
-frame keeps one row per ``seq``.  Copies are merged column by column, taking
-each column's first non-NULL value in landing order, so a copy that lost a
-field never hides the value another copy kept.
+redelivered by the broker lands again with the same ``seq`` and content; the
+canonical frame keeps one row per ``seq``.  Copies are merged column by
+column, taking each column's non-NULL value, so a copy that lost a field
+never hides the value another copy kept.  (Should copies ever disagree, the
+greatest value wins, so the result never depends on landing order.)
 """
 
 from __future__ import annotations
@@ -76,15 +77,12 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_copies(landed: DataFrame) -> DataFrame:
-    """One row per ``seq``: each column's first non-NULL value in landing order.
+    """One row per ``seq``: each column's non-NULL value across the copies.
 
-    Hash-aggregates on ``seq`` (uniformly spread, so no skew); map-side
-    partial aggregation merges copies that land in the same input split.
+    Aggregates on ``seq`` (uniformly spread, so no skew); map-side partial
+    aggregation merges copies that land in the same input split.
     """
-    order = F.coalesce(F.col("landed_file"), F.lit(""))
-    merged = [
-        F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in _MERGED
-    ]
+    merged = [F.max(F.col(c)).alias(c) for c in _MERGED]
     return (
         landed.where(F.col("seq").isNotNull())
         .groupBy("seq")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricepulse.operators import baseline, chunk_filter, daily, ema, feeds, indicators, monitoring, serving
+from pricepulse.operators.series import with_positions
 from pricepulse.sources import models
 from pricepulse.sources.landed import canonical_ticks
 from pricepulse.sources.tables import FEED_MESSAGES, LANDED_TICKS, MODEL_SNAPSHOTS
@@ -49,7 +50,7 @@ def test_blocks_do_not_change_indicators(spark):
     # Two sensors, interleaved, split into blocks far smaller than the series.
     ticks = series(spark, PRICES * 5, "A").unionByName(series(spark, PRICES[::-1] * 4, "B", start=1000))
     want = indicators.with_indicators(ticks).orderBy("seq").collect()
-    got = indicators.with_indicators(ticks, block_rows=23, bucket_seconds=1).orderBy("seq").collect()
+    got = indicators.with_indicators(ticks, block_rows=23, bucket_seconds=1, plain_below=0).orderBy("seq").collect()
     assert len(got) == len(want)
     for a, b in zip(got, want):
         for c in indicators.INDICATOR_COLUMNS + ["pos"]:
@@ -207,6 +208,8 @@ def test_dedup_consecutive_trades_only_adjacent(spark):
     trades = spark.createDataFrame(rows, "msg_id long, sensor_id string, ts timestamp, price double, received_at timestamp")
     kept = sorted(r["msg_id"] for r in feeds.dedup_consecutive_trades(trades).collect())
     assert kept == [0, 2, 3]
+    positioned = with_positions(trades, order=("received_at", "msg_id"), bucket_seconds=1, plain_below=0)
+    assert sorted((r["msg_id"], r["pos"]) for r in positioned.collect()) == [(0, 1), (1, 2), (2, 3), (3, 4)]
 
 
 def test_malformed_feed_payloads_give_no_tick(spark):
