@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from pricepulse.runtime import broadcast_if_small
+from pricepulse.sources.models import snapshot_entries
 
 SIGMA = 3.5
 FAST_ALPHA = 0.5
@@ -204,3 +205,29 @@ def acceptance_rate(scores: DataFrame, held: DataFrame) -> DataFrame:
         h.cast("bigint").alias("held"),
         F.when(total > 0, F.col("accepted") * 100.0 / total).alias("rate"),
     )
+
+
+def hold_and_replay(records: DataFrame, snapshots: DataFrame, limit: int = HELD_LIMIT, k: float = SIGMA) -> DataFrame:
+    """Batch form of the speed path's hold, seed and replay rules.
+
+    A sensor is seeded from the earliest valid write that contains it (later
+    writes never reseed).  Ticks sent before that write are held -- the
+    first ``limit`` by seq, the rest dropped -- and replayed at seed time in
+    seq order, ahead of the later ticks in seq order, with one continuing
+    EMA state.  ``records`` are tick records with ``ingested_at``.
+    """
+    first = snapshot_entries(snapshots).groupBy("sensor_id").agg(
+        F.min_by(F.struct("entry", "written_at"), F.struct("written_at", "snapshot_id")).alias("w")
+    )
+    seeds = first.select("sensor_id", F.col("w.entry").alias("entry"), F.col("w.written_at").alias("seeded_at"))
+    state = seed_ema_state(seeds.select("sensor_id", "entry"))
+    scorable = records.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("price").isNotNull())
+    timed = scorable.select("seq", "sensor_id", "ts", "price", "ingested_at").join(
+        broadcast_if_small(seeds.select("sensor_id", "seeded_at")), "sensor_id"
+    )
+    timed = timed.withColumn("replayed", F.coalesce(F.col("ingested_at") < F.col("seeded_at"), F.lit(False)))
+    held = cap_held_ticks(timed.where("replayed").select("seq", "sensor_id", "price"), limit)
+    held = held.join(timed.select("seq", "ts"), "seq").select("seq", "sensor_id", "ts", "price", F.lit(True).alias("replayed"))
+    later = timed.where(~F.col("replayed")).select("seq", "sensor_id", "ts", "price", "replayed")
+    ordered = held.unionByName(later).withColumn("phase", F.when(F.col("replayed"), 0).otherwise(1))
+    return ema_scores(ordered, state, k=k, order=("phase", "seq"), extra=("replayed", "ts"))

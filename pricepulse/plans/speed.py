@@ -67,29 +67,12 @@ def calibration_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hold_and_replay(spark: SparkSession, data_dir: str, limit: int = ema.HELD_LIMIT, k: float = ema.SIGMA) -> DataFrame:
-    """Score ticks in arrival order, holding those that arrive before their seed.
-
-    A sensor is seeded from the earliest valid write containing it.  Ticks
-    sent earlier are held (first ``limit`` by seq, the rest dropped) and
-    replayed at seed time ahead of later ticks, with one continuing state.
-    """
-    entries = models.snapshot_entries(read_table(spark, data_dir, "model_snapshots"))
-    first = entries.groupBy("sensor_id").agg(
-        F.min_by(F.struct("entry", "written_at"), F.struct("written_at", "snapshot_id")).alias("w")
-    )
-    seeds = first.select("sensor_id", F.col("w.entry").alias("entry"), F.col("w.written_at").alias("seeded_at"))
-    seed_state = ema.seed_ema_state(seeds.select("sensor_id", "entry"))
-    records = scorable(load_tick_records(spark, data_dir)).select("seq", "sensor_id", "ts", "price", "ingested_at")
-    timed = records.join(seeds.select("sensor_id", "seeded_at"), "sensor_id").withColumn(
-        "replayed", F.coalesce(F.col("ingested_at") < F.col("seeded_at"), F.lit(False))
-    )
-    held = ema.cap_held_ticks(timed.where("replayed").select("seq", "sensor_id", "price"), limit).select(
-        "seq", "sensor_id", "price", F.lit(True).alias("replayed")
+    """Score ticks in arrival order, holding those that arrive before their seed."""
+    records = load_tick_records(spark, data_dir)
+    snaps = read_table(spark, data_dir, "model_snapshots")
+    return ema.hold_and_replay(records, snaps, limit=limit, k=k).select(
+        "seq", "sensor_id", "replayed", "mean", "variance", "count", "accepted"
     )
-    later = timed.where(~F.col("replayed")).select("seq", "sensor_id", "price", F.lit(False).alias("replayed"))
-    ordered = held.unionByName(later).withColumn("phase", F.when(F.col("replayed"), 0).otherwise(1))
-    scores = ema.ema_scores(ordered, seed_state, k=k, order=("phase", "seq"), extra=("replayed",))
-    return scores.select("seq", "sensor_id", "replayed", "mean", "variance", "count", "accepted")
 
 
 def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
