@@ -23,7 +23,7 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
         s = out[c]
-        if pd.api.types.is_datetime64tz_dtype(s.dtype) if hasattr(pd.api.types, "is_datetime64tz_dtype") else False:
+        if isinstance(s.dtype, pd.DatetimeTZDtype):
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None)
         elif str(s.dtype).startswith("datetime64"):
             out[c] = pd.to_datetime(s)
