@@ -87,7 +87,7 @@ def assign_chunks(ticks: DataFrame, size: int = CHUNK_SIZE, bucket_seconds: int
     )
 
 
-def _fold_chunks(k: float, min_count: int, size: int):
+def _fold_chunks(k: float, min_count: int, size: int, extra: list[str]):
     """Build the per-partition fold for ``mapInPandas``.
 
     Rows arrive sorted by (sensor_id, ts, seq).  The fold numbers each
@@ -97,7 +97,7 @@ def _fold_chunks(k: float, min_count: int, size: int):
     The closure holds only plain values and numpy/pandas.
     """
 
-    def close(sensor, first_row, seqs, prices, state, out):
+    def close(sensor, first_row, seqs, prices, carried, state, out):
         n, m, v = state
         has = ~np.isnan(prices)
         if n < min_count or v <= 0:
@@ -122,6 +122,7 @@ def _fold_chunks(k: float, min_count: int, size: int):
                 kept,
                 (n, m, v),
                 after,
+                carried,
             )
         )
         return after
@@ -143,6 +144,8 @@ def _fold_chunks(k: float, min_count: int, size: int):
                 "v_after": np.repeat([o[5][2] for o in out], counts),
             }
         )
+        for j, c in enumerate(extra):
+            frame[c] = pd.concat([o[6][j] for o in out], ignore_index=True)
         return frame
 
     def fold(batches):
@@ -151,6 +154,7 @@ def _fold_chunks(k: float, min_count: int, size: int):
         row = 0  # rows of the current sensor seen so far
         open_seq = np.empty(0, dtype="int64")
         open_price = np.empty(0)
+        open_extra = [pd.Series(dtype=object) for _ in extra]
         for batch in batches:
             if batch.empty:
                 continue
@@ -160,31 +164,38 @@ def _fold_chunks(k: float, min_count: int, size: int):
             seed_n = batch["seed_n"].to_numpy()
             seed_m = batch["seed_m"].to_numpy()
             seed_v = batch["seed_v"].to_numpy()
+            carried = [batch[c].reset_index(drop=True) for c in extra]
             starts = np.flatnonzero(np.r_[True, sid[1:] != sid[:-1]])
             ends = np.r_[starts[1:], len(batch)]
             out = []
             for s, e in zip(starts, ends):
                 if sid[s] != sensor:
                     if open_seq.size:
-                        state = close(sensor, row - open_seq.size, open_seq, open_price, state, out)
+                        state = close(sensor, row - open_seq.size, open_seq, open_price, open_extra, state, out)
                     sensor, row = sid[s], 0
                     state = (int(seed_n[s]), float(seed_m[s]), float(seed_v[s]))
                     open_seq, open_price = np.empty(0, dtype="int64"), np.empty(0)
+                    open_extra = [pd.Series(dtype=object) for _ in extra]
                 i = s
                 while i < e:
                     take = min(size - open_seq.size, e - i)
                     open_seq = np.concatenate([open_seq, seq[i : i + take]])
                     open_price = np.concatenate([open_price, price[i : i + take]])
+                    open_extra = [
+                        pd.concat([o, col.iloc[i : i + take]], ignore_index=True) if o.size else col.iloc[i : i + take].reset_index(drop=True)
+                        for o, col in zip(open_extra, carried)
+                    ]
                     row += take
                     i += take
                     if open_seq.size == size:
-                        state = close(sensor, row - size, open_seq, open_price, state, out)
+                        state = close(sensor, row - size, open_seq, open_price, open_extra, state, out)
                         open_seq, open_price = np.empty(0, dtype="int64"), np.empty(0)
+                        open_extra = [pd.Series(dtype=object) for _ in extra]
             if out:
                 yield emit(out)
         if open_seq.size:
             out = []
-            close(sensor, row - open_seq.size, open_seq, open_price, state, out)
+            close(sensor, row - open_seq.size, open_seq, open_price, open_extra, state, out)
             yield emit(out)
 
     return fold
@@ -196,6 +207,7 @@ def adaptive_sigma_filter(
     k: float = SIGMA,
     size: int = CHUNK_SIZE,
     min_count: int = MIN_COUNT,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Judge each tick with the chunk-start state of its sensor's adaptive baseline.
 
@@ -204,7 +216,8 @@ def adaptive_sigma_filter(
     start from (0, 0, 0).  Returns ``VERDICTS``: the judging state (n, m, v)
     and the state after the tick's chunk (n_after, m_after, v_after).
     Chunks are cut inside the fold, so the plan is one shuffle by sensor and
-    one sort, followed by the Arrow-batched fold.
+    one sort, followed by the Arrow-batched fold.  ``extra`` columns of
+    ``ticks`` ride along to the output, so callers never join back on seq.
     """
     s = broadcast_if_small(
         seed.select(
@@ -214,17 +227,24 @@ def adaptive_sigma_filter(
             F.col("variance").cast("double").alias("seed_v"),
         )
     )
-    ready = ticks.select("seq", "sensor_id", "ts", "price").join(s, "sensor_id", "left").select(
+    carried = [c for c in dict.fromkeys(extra) if c not in ("seq", "sensor_id")]
+    ready = ticks.select("seq", "sensor_id", "ts", "price", *[c for c in carried if c not in ("ts", "price")]).join(
+        s, "sensor_id", "left"
+    ).select(
         "seq",
         "sensor_id",
         "ts",
         "price",
+        *[c for c in carried if c not in ("ts", "price")],
         F.coalesce("seed_n", F.lit(0).cast("bigint")).alias("seed_n"),
         F.coalesce("seed_m", F.lit(0.0)).alias("seed_m"),
         F.coalesce("seed_v", F.lit(0.0)).alias("seed_v"),
     )
-    ordered = ready.repartition("sensor_id").sortWithinPartitions("sensor_id", "ts", "seq").drop("ts")
-    return ordered.mapInPandas(_fold_chunks(k, min_count, size), VERDICTS)
+    ordered = ready.repartition("sensor_id").sortWithinPartitions("sensor_id", "ts", "seq")
+    if "ts" not in carried:
+        ordered = ordered.drop("ts")
+    schema = StructType(VERDICTS.fields + [ready.schema[c] for c in carried])
+    return ordered.mapInPandas(_fold_chunks(k, min_count, size, carried), schema)
 
 
 def model_after_filter(verdicts: DataFrame, seed: DataFrame) -> DataFrame:
@@ -277,26 +297,27 @@ def filter_audit(verdicts: DataFrame, incomplete: DataFrame) -> DataFrame:
     )
 
 
-def daily_counters(verdicts: DataFrame, records: DataFrame) -> DataFrame:
+def daily_counters(verdicts: DataFrame, incomplete: DataFrame) -> DataFrame:
     """Clean, discarded and processed ticks per UTC date.
 
-    ``records`` are the tick records (seq, sensor_id, ts, is_calibration,
-    ingested_at).  A tick's date is that of ts, else of its send time.  Kept
-    calibration ticks are in no counter.
+    ``verdicts`` are adaptive-filter rows carrying ``ts`` and
+    ``is_calibration``; ``incomplete`` are the tick records without a sensor
+    or event time (with ``ts`` and ``ingested_at``).  A tick's date is that of
+    ts, else of its send time.  Kept calibration ticks are in no counter.
     """
-    judged = verdicts.select("seq", "kept")
-    per_tick = records.join(judged, "seq", "left").select(
+    judged = verdicts.select(
+        F.to_date("ts").alias("date"),
+        (F.col("kept") & ~F.col("is_calibration")).alias("clean"),
+        (~F.col("kept")).alias("discarded"),
+    )
+    dropped = incomplete.select(
         F.to_date(F.coalesce("ts", "ingested_at")).alias("date"),
-        (F.coalesce("kept", F.lit(False)) & ~F.col("is_calibration")).alias("clean"),
-        (
-            F.col("sensor_id").isNull()
-            | F.col("ts").isNull()
-            | F.col("price").isNull()
-            | ~F.coalesce("kept", F.lit(True))
-        ).alias("discarded"),
+        F.lit(False).alias("clean"),
+        F.lit(True).alias("discarded"),
     )
     return (
-        per_tick.groupBy("date")
+        judged.unionByName(dropped)
+        .groupBy("date")
         .agg(
             F.count_if("clean").cast("bigint").alias("total_clean"),
             F.count_if("discarded").cast("bigint").alias("total_discarded"),

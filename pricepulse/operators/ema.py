@@ -177,18 +177,24 @@ def route_by_model(ticks: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def cap_held_ticks(held: DataFrame, limit: int = HELD_LIMIT) -> DataFrame:
+def unmodelled(ticks: DataFrame, model: DataFrame) -> DataFrame:
+    """Ticks of sensors without a model entry (anti-join to the size-checked model ids)."""
+    ids = broadcast_if_small(model.select("sensor_id").distinct())
+    return ticks.join(ids, "sensor_id", "left_anti")
+
+
+def cap_held_ticks(held: DataFrame, limit: int = HELD_LIMIT, extra: tuple[str, ...] = ()) -> DataFrame:
     """Keep the first ``limit`` arrivals (by seq) of each held sensor.
 
     The rank filter is planned as a window group limit, so each map task
     forwards at most ``limit`` rows per sensor to the shuffle: a hot sensor
-    never ships its whole backlog to one task.
+    never ships its whole backlog to one task.  ``extra`` columns ride along.
     """
     w = Window.partitionBy("sensor_id").orderBy("seq")
     return (
         held.withColumn("arrival_rank", F.row_number().over(w))
         .where(F.col("arrival_rank") <= int(limit))
-        .select("seq", "sensor_id", F.col("arrival_rank").cast("bigint").alias("arrival_rank"), "price")
+        .select("seq", "sensor_id", F.col("arrival_rank").cast("bigint").alias("arrival_rank"), "price", *extra)
     )
 
 
@@ -226,8 +232,8 @@ def hold_and_replay(records: DataFrame, snapshots: DataFrame, limit: int = HELD_
         broadcast_if_small(seeds.select("sensor_id", "seeded_at")), "sensor_id"
     )
     timed = timed.withColumn("replayed", F.coalesce(F.col("ingested_at") < F.col("seeded_at"), F.lit(False)))
-    held = cap_held_ticks(timed.where("replayed").select("seq", "sensor_id", "price"), limit)
-    held = held.join(timed.select("seq", "ts"), "seq").select("seq", "sensor_id", "ts", "price", F.lit(True).alias("replayed"))
+    held = cap_held_ticks(timed.where("replayed").select("seq", "sensor_id", "price", "ts"), limit, extra=("ts",))
+    held = held.select("seq", "sensor_id", "ts", "price", F.lit(True).alias("replayed"))
     later = timed.where(~F.col("replayed")).select("seq", "sensor_id", "ts", "price", "replayed")
     ordered = held.unionByName(later).withColumn("phase", F.when(F.col("replayed"), 0).otherwise(1))
     return ema_scores(ordered, state, k=k, order=("phase", "seq"), extra=("replayed", "ts"))

@@ -105,12 +105,13 @@ def run_increment(
     seed = seed_model(spark, store, base_snapshots, increment)
 
     timed = records.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
-    verdicts = _stage(chunk_filter.adaptive_sigma_filter(timed, seed, k=k, size=size), f"{work}/verdicts")
+    carried = ("ts", "price", "source", "is_calibration")
+    judged = chunk_filter.adaptive_sigma_filter(timed, seed, k=k, size=size, extra=carried)
+    verdicts = _stage(judged, f"{work}/verdicts")
 
     _write_model(spark, store, chunk_filter.model_after_filter(verdicts, seed), increment)
 
-    kept = verdicts.where("kept").select("seq")
-    clean = records.join(kept, "seq", "left_semi")
+    clean = verdicts.where("kept")
     archive.write_archive(clean, f"{store}/archive", increment)
 
     market = clean.where(~F.col("is_calibration")).select("seq", "sensor_id", "ts", "price")
@@ -121,7 +122,8 @@ def run_increment(
     merged = daily.merge_daily(old_daily, new_daily)
     archive.overwrite_dates(_stage(merged, f"{work}/merged_daily"), f"{store}/daily")
 
-    counts = chunk_filter.daily_counters(verdicts, records)
+    incomplete = records.where(F.col("sensor_id").isNull() | F.col("ts").isNull())
+    counts = chunk_filter.daily_counters(verdicts, incomplete)
     counts = _stage(counts, f"{work}/new_counters")
     stored = archive.read_counters(spark, f"{store}/counters")
     old_counts = _stage_once(stored.join(counts.select("date").distinct(), "date", "left_semi"), f"{work}/old_counters")

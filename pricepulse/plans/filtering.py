@@ -42,10 +42,16 @@ def sigma_filter_fixed(spark: SparkSession, data_dir: str, k: float = chunk_filt
     return chunk_filter.sigma_filter_fixed(_timed(spark, data_dir), models.load_current_model(spark, data_dir), k)
 
 
-def verdicts(spark: SparkSession, data_dir: str, k: float = chunk_filter.SIGMA, size: int = chunk_filter.CHUNK_SIZE) -> DataFrame:
+def verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    k: float = chunk_filter.SIGMA,
+    size: int = chunk_filter.CHUNK_SIZE,
+    extra: tuple[str, ...] = (),
+) -> DataFrame:
     """Adaptive filter verdicts with the judging and the following state."""
     return chunk_filter.adaptive_sigma_filter(
-        _timed(spark, data_dir), models.load_current_model(spark, data_dir), k=k, size=size
+        _timed(spark, data_dir), models.load_current_model(spark, data_dir), k=k, size=size, extra=extra
     )
 
 
@@ -83,7 +89,10 @@ def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, discarded and processed ticks per date."""
-    return chunk_filter.daily_counters(verdicts(spark, data_dir), load_tick_records(spark, data_dir))
+    judged = verdicts(spark, data_dir, extra=("ts", "is_calibration"))
+    records = load_tick_records(spark, data_dir)
+    incomplete = records.where(F.col("sensor_id").isNull() | F.col("ts").isNull())
+    return chunk_filter.daily_counters(judged, incomplete)
 
 
 def discard_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,9 +132,7 @@ def archive_clean_ticks(
     """Append the kept ticks to the date-partitioned archive and read it back."""
     if root is None:
         root = scratch_path(spark, "archive")
-    kept = verdicts(spark, data_dir).where("kept").select("seq")
-    ticks = load_canonical(spark, data_dir)
-    clean = ticks.join(kept, "seq", "left_semi")
+    clean = verdicts(spark, data_dir, extra=("ts", "price", "source")).where("kept")
     archive.write_archive(clean, root, increment)
     return archive.read_archive(spark, root).select("date", "sensor_id", "ts", "price", "source")
 

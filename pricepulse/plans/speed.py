@@ -42,10 +42,9 @@ def route_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _held(spark: SparkSession, data_dir: str) -> DataFrame:
-    ticks = load_canonical(spark, data_dir)
-    routes = ema.route_by_model(ticks, models.load_current_model(spark, data_dir)).where(F.col("route") == "hold")
-    priced = ticks.where(F.col("price").isNotNull()).select("seq", "price")
-    return routes.join(priced, "seq").select("seq", "sensor_id", "price")
+    """Priced ticks of sensors without a model entry (the 'hold' route)."""
+    ticks = load_canonical(spark, data_dir).where(F.col("sensor_id").isNotNull() & F.col("price").isNotNull())
+    return ema.unmodelled(ticks, models.load_current_model(spark, data_dir)).select("seq", "sensor_id", "price")
 
 
 def cap_held_ticks(spark: SparkSession, data_dir: str, limit: int = ema.HELD_LIMIT) -> DataFrame:
