@@ -13,8 +13,17 @@ everything).  With ``bounds="prior"`` the test uses ``m -/+ k*sqrt(v)`` from
 before the tick.  Every tick updates the state either way.
 
 The recurrence is sequential per sensor.  It runs as a streaming fold:
-ticks are hash-partitioned by sensor, sorted within each partition, and
-``mapInPandas`` walks Arrow batches with O(1) state per sensor.
+ticks are hash-partitioned, sorted within each partition, and ``mapInPandas``
+walks Arrow batches with O(1) state per sensor.
+
+A hot sensor is not left to one task.  After warm-up every tick multiplies
+the weight of the older state by 0.9, so after ``LOOKBACK`` ticks that
+weight (0.9^1000 ~ 1.7e-46) is far below double precision: the state is
+determined by the last ``LOOKBACK`` ticks alone.  For large inputs each
+sensor's series is therefore cut into blocks of positions; every block is
+folded from ``LOOKBACK`` ticks before its start (with the exact count at that
+position), and those look-back ticks are dropped from the output.  The
+first block starts from the seed.  Blocks are independent tasks.
 """
 
 from __future__ import annotations
@@ -26,8 +35,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
+from pricepulse.operators.series import BLOCK_ROWS, PLAIN_WINDOW_BYTES, fits_one_task, with_positions
 from pricepulse.runtime import broadcast_if_small
 from pricepulse.sources.models import snapshot_entries
 
@@ -40,6 +50,8 @@ VARIANCE_FLOOR = 0.0001
 SEED_VARIANCE = 1_000_000.0
 SEED_COUNT = 100
 HELD_LIMIT = 1_000
+# Ticks of look-back that make a block's starting state irrelevant (see above).
+LOOKBACK = 1_000
 
 SCORES = StructType(
     [
@@ -78,17 +90,24 @@ def seed_ema_state(entries: DataFrame, existing: DataFrame | None = None) -> Dat
     return kept.unionByName(seeded.join(kept.select("sensor_id"), "sensor_id", "left_anti"))
 
 
-def _ema_fold(k: float, prior: bool, extra: list[str]):
-    """Per-partition fold over rows sorted by (sensor_id, order...)."""
+def _ema_fold(k: float, prior: bool, extra: list[str], blocked: bool = False):
+    """Per-partition fold over rows sorted by (sensor_id[, _block], order...).
+
+    The state restarts at every new sensor (and, when ``blocked``, every new
+    block) from that row's seed columns; look-back rows are scored but not
+    emitted.  The closure holds only plain values.
+    """
+    slow, fast, warmup, floor = SLOW_ALPHA, FAST_ALPHA, WARMUP_COUNT, VARIANCE_FLOOR
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sensor = None
+        group = None
         m = v = 0.0
         n = 0
         for batch in batches:
             if batch.empty:
                 continue
             sid = batch["sensor_id"].to_numpy()
+            blk = batch["_block"].to_numpy() if blocked else np.zeros(len(batch), dtype="int64")
             price = batch["price"].to_numpy(dtype="float64")
             seed_m = batch["seed_mean"].to_numpy(dtype="float64")
             seed_v = batch["seed_variance"].to_numpy(dtype="float64")
@@ -100,17 +119,17 @@ def _ema_fold(k: float, prior: bool, extra: list[str]):
             lo = np.empty(size)
             hi = np.empty(size)
             for i in range(size):
-                if sid[i] != sensor:
-                    sensor = sid[i]
+                if (sid[i], blk[i]) != group:
+                    group = (sid[i], blk[i])
                     m, v, n = float(seed_m[i]), float(seed_v[i]), int(seed_n[i])
                 x = price[i]
-                a = SLOW_ALPHA if n > WARMUP_COUNT else FAST_ALPHA
+                a = slow if n > warmup else fast
                 if prior:
                     r = k * math.sqrt(v)
                     lo[i], hi[i] = m - r, m + r
                 d = x - m
                 m = a * x + (1.0 - a) * m
-                v = max((1.0 - a) * (v + a * d * d), VARIANCE_FLOOR)
+                v = max((1.0 - a) * (v + a * d * d), floor)
                 n += 1
                 if not prior:
                     r = k * math.sqrt(v)
@@ -131,6 +150,8 @@ def _ema_fold(k: float, prior: bool, extra: list[str]):
             )
             for c in extra:
                 out[c] = batch[c].to_numpy()
+            if blocked:
+                out = out[batch["_shift"].to_numpy() == 0]
             yield out
 
     return fold
@@ -143,12 +164,18 @@ def ema_scores(
     bounds: str = "posterior",
     order: tuple[str, ...] = ("ts", "seq"),
     extra: tuple[str, ...] = (),
+    block_rows: int = BLOCK_ROWS,
+    lookback: int = LOOKBACK,
+    plain_below: int = PLAIN_WINDOW_BYTES,
 ) -> DataFrame:
     """Score ticks of seeded sensors with the EMA rule, one row per tick.
 
     ``ticks`` need seq, sensor_id, price (non-NULL) and the ``order`` columns;
     ``seed`` is ``seed_ema_state`` output.  Ticks of sensors without a seed
     give no row.  ``extra`` columns of ``ticks`` are carried to the output.
+    Inputs larger than ``plain_below`` (estimated) with a time-led order are
+    scored in blocks of ``block_rows`` positions with ``lookback`` rows of
+    look-back each, so no sensor is one task.
     """
     if bounds not in ("posterior", "prior"):
         raise ValueError("bounds must be 'posterior' or 'prior'")
@@ -163,9 +190,25 @@ def ema_scores(
     cols = ["seq", "sensor_id", "price", *order, *extra]
     cols = list(dict.fromkeys(cols))
     ready = ticks.select(*cols).join(s, "sensor_id", "inner")
-    ordered = ready.repartition("sensor_id").sortWithinPartitions("sensor_id", *order)
     schema = StructType(SCORES.fields + [ticks.schema[c] for c in extra])
-    return ordered.mapInPandas(_ema_fold(k, bounds == "prior", list(extra)), schema)
+    time_led = isinstance(ticks.schema[order[0]].dataType, TimestampType)
+    if not time_led or fits_one_task(ready, plain_below):
+        ordered = ready.repartition("sensor_id").sortWithinPartitions("sensor_id", *order)
+        return ordered.mapInPandas(_ema_fold(k, bounds == "prior", list(extra)), schema)
+    if lookback >= block_rows:
+        raise ValueError("lookback must be smaller than the block size")
+    positioned = with_positions(ready, order=order, name="_pos", plain_below=0)
+    p0 = F.col("_pos") - 1
+    tail = F.pmod(p0, F.lit(block_rows)) >= block_rows - lookback
+    blocked = positioned.withColumn(
+        "_shift", F.explode(F.when(tail, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    ).withColumn("_block", F.floor(p0 / block_rows).cast("bigint") + F.col("_shift"))
+    # A block after the first starts at its first look-back row, with the
+    # count that row has in the whole series; mean and variance start from the
+    # seed and are forgotten within the look-back.
+    blocked = blocked.withColumn("seed_count", F.col("seed_count") + F.col("_pos") - 1)
+    ordered = blocked.repartition("sensor_id", "_block").sortWithinPartitions("sensor_id", "_block", "_pos")
+    return ordered.mapInPandas(_ema_fold(k, bounds == "prior", list(extra), blocked=True), schema)
 
 
 def route_by_model(ticks: DataFrame, model: DataFrame) -> DataFrame:

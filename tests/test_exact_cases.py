@@ -305,3 +305,36 @@ def test_cap_held_ticks_keeps_first_arrivals(spark):
     held = spark.createDataFrame([(i, "A", 1.0) for i in range(1001, 0, -1)], "seq long, sensor_id string, price double")
     out = ema.cap_held_ticks(held, limit=1000)
     assert out.count() == 1000 and out.agg(F.max("seq")).first()[0] == 1000
+
+
+def test_ema_blocks_match_single_fold(spark):
+    # Made-up random walks with spikes, long enough for many blocks per sensor.
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    seq = 0
+    for sensor, start in (("A", 100.0), ("B", 5.0), ("C", 60000.0)):
+        p = start
+        for i in range(3000):
+            p = max(0.01, p * (1 + rnd.gauss(0, 0.002)))
+            x = p * (3 if rnd.random() < 0.01 else 1)
+            rows.append((seq, sensor, T0 + dt.timedelta(seconds=i), x))
+            seq += 1
+    ticks = spark.createDataFrame(rows, "seq long, sensor_id string, ts timestamp, price double")
+    seed = spark.createDataFrame(
+        [("A", 100.0, 4.0, 5), ("B", 5.0, 1_000_000.0, 100), ("C", 1.0, 0.0001, 30)],
+        "sensor_id string, mean double, variance double, count long",
+    )
+    for k, bounds in ((3.5, "posterior"), (2.5, "posterior"), (3.5, "prior")):
+        whole = {r["seq"]: r for r in ema.ema_scores(ticks, seed, k=k, bounds=bounds).collect()}
+        split = ema.ema_scores(ticks, seed, k=k, bounds=bounds, block_rows=700, lookback=600, plain_below=0)
+        got = {r["seq"]: r for r in split.collect()}
+        assert set(got) == set(whole)
+        rejected = sum(not r["accepted"] for r in whole.values())
+        if k < 3.5 or bounds == "prior":
+            assert rejected > 0
+        for s_, r in whole.items():
+            g = got[s_]
+            assert g["count"] == r["count"] and g["accepted"] == r["accepted"], (k, bounds, s_)
+            assert g["mean"] == approx(r["mean"], 9) and g["variance"] == pytest.approx(r["variance"], rel=1e-9)
