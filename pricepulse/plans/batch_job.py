@@ -114,25 +114,25 @@ def run_increment(
     clean = verdicts.where("kept")
     archive.write_archive(clean, f"{store}/archive", increment)
 
+    # The merges read staged pre-images (never the tables they overwrite), and
+    # everything else is a deterministic function of the staged verdicts.
     market = clean.where(~F.col("is_calibration")).select("seq", "sensor_id", "ts", "price")
     new_daily = daily.daily_metrics(indicators.with_indicators(market), keep_order_keys=True)
-    new_daily = _stage(new_daily, f"{work}/new_daily")
+    touched = market.select(F.to_date("ts").alias("date")).distinct()
     table = read_parquet(spark, f"{store}/daily", daily_table_schema())
-    old_daily = _stage_once(table.join(new_daily.select("date").distinct(), "date", "left_semi"), f"{work}/old_daily")
-    merged = daily.merge_daily(old_daily, new_daily)
-    archive.overwrite_dates(_stage(merged, f"{work}/merged_daily"), f"{store}/daily")
+    old_daily = _stage_once(table.join(touched, "date", "left_semi"), f"{work}/old_daily")
+    archive.overwrite_dates(daily.merge_daily(old_daily, new_daily), f"{store}/daily")
 
     incomplete = records.where(F.col("sensor_id").isNull() | F.col("ts").isNull())
     counts = chunk_filter.daily_counters(verdicts, incomplete)
-    counts = _stage(counts, f"{work}/new_counters")
     stored = archive.read_counters(spark, f"{store}/counters")
-    old_counts = _stage_once(stored.join(counts.select("date").distinct(), "date", "left_semi"), f"{work}/old_counters")
+    old_counts = _stage_once(stored.join(counts.select("date"), "date", "left_semi"), f"{work}/old_counters")
     summed = (
         counts.unionByName(old_counts.select(*counts.columns))
         .groupBy("date")
         .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("total_clean", "total_discarded", "total_processed")])
     )
-    archive.overwrite_dates(_stage(summed, f"{work}/merged_counters"), f"{store}/counters")
+    archive.overwrite_dates(summed, f"{store}/counters")
 
     spark.range(1).write.mode("overwrite").parquet(marker)
     return True
