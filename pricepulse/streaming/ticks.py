@@ -102,7 +102,15 @@ def start_landing(
         tagged = tag_calibration(batch.drop("is_calibration"), ready).select(*LANDED_COLUMNS)
         write_batch(tagged, landing, batch_id, fmt="json", max_records=flush_rows)
 
-    writer = decode(messages).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    # Landed lines and wire-flagged calibration ticks of each micro-batch,
+    # reported with its progress (``query.lastProgress["observedMetrics"]``);
+    # summing them over progress events gives running totals.
+    observed = decode(messages).observe(
+        "landed",
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.coalesce(F.col("is_calibration"), F.lit(False))).alias("flagged_on_wire"),
+    )
+    writer = observed.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return with_trigger(writer, interval).start()
 
 

@@ -338,3 +338,13 @@ def test_ema_blocks_match_single_fold(spark):
             g = got[s_]
             assert g["count"] == r["count"] and g["accepted"] == r["accepted"], (k, bounds, s_)
             assert g["mean"] == approx(r["mean"], 9) and g["variance"] == pytest.approx(r["variance"], rel=1e-9)
+
+
+def test_calibration_run_rule(spark):
+    fresh = spark.createDataFrame([(5, 60)], "latest_snapshot_id long, age_seconds long")
+    old = spark.createDataFrame([(5, 600)], "latest_snapshot_id long, age_seconds long")
+    empty_day = spark.createDataFrame([], "sensor_id string")
+    busy_day = spark.createDataFrame([("A",)], "sensor_id string")
+    assert baseline.calibration_run(fresh, empty_day).first()["calibration"] is True
+    assert baseline.calibration_run(fresh, busy_day).first()["calibration"] is False
+    assert baseline.calibration_run(old, empty_day).first()["calibration"] is False
