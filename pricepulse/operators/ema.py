@@ -52,6 +52,9 @@ SEED_COUNT = 100
 HELD_LIMIT = 1_000
 # Ticks of look-back that make a block's starting state irrelevant (see above).
 LOOKBACK = 1_000
+# Added to the seq of ticks scored after a sensor's seed, so that an integer
+# arrival key puts every replayed tick first (seq stays far below 2^60).
+REPLAY_OFFSET = 1 << 60
 
 SCORES = StructType(
     [
@@ -173,9 +176,10 @@ def ema_scores(
     ``ticks`` need seq, sensor_id, price (non-NULL) and the ``order`` columns;
     ``seed`` is ``seed_ema_state`` output.  Ticks of sensors without a seed
     give no row.  ``extra`` columns of ``ticks`` are carried to the output.
-    Inputs larger than ``plain_below`` (estimated) with a time-led order are
-    scored in blocks of ``block_rows`` positions with ``lookback`` rows of
-    look-back each, so no sensor is one task.
+    Inputs larger than ``plain_below`` (estimated) whose order leads with a
+    timestamp or an integer key are scored in blocks of ``block_rows``
+    positions with ``lookback`` rows of look-back each, so no sensor is one
+    task.
     """
     if bounds not in ("posterior", "prior"):
         raise ValueError("bounds must be 'posterior' or 'prior'")
@@ -191,8 +195,9 @@ def ema_scores(
     cols = list(dict.fromkeys(cols))
     ready = ticks.select(*cols).join(s, "sensor_id", "inner")
     schema = StructType(SCORES.fields + [ticks.schema[c] for c in extra])
-    time_led = isinstance(ticks.schema[order[0]].dataType, TimestampType)
-    if not time_led or fits_one_task(ready, plain_below):
+    lead = ticks.schema[order[0]].dataType
+    splittable = isinstance(lead, (TimestampType, LongType)) and len(order) <= 2
+    if not splittable or fits_one_task(ready, plain_below):
         ordered = ready.repartition("sensor_id").sortWithinPartitions("sensor_id", *order)
         return ordered.mapInPandas(_ema_fold(k, bounds == "prior", list(extra)), schema)
     if lookback >= block_rows:
@@ -278,5 +283,7 @@ def hold_and_replay(records: DataFrame, snapshots: DataFrame, limit: int = HELD_
     held = cap_held_ticks(timed.where("replayed").select("seq", "sensor_id", "price", "ts"), limit, extra=("ts",))
     held = held.select("seq", "sensor_id", "ts", "price", F.lit(True).alias("replayed"))
     later = timed.where(~F.col("replayed")).select("seq", "sensor_id", "ts", "price", "replayed")
-    ordered = held.unionByName(later).withColumn("phase", F.when(F.col("replayed"), 0).otherwise(1))
-    return ema_scores(ordered, state, k=k, order=("phase", "seq"), extra=("replayed", "ts"))
+    # One integer arrival key: replayed ticks first, then later ticks, each by seq.
+    arrival = F.when(F.col("replayed"), F.col("seq")).otherwise(F.col("seq") + F.lit(REPLAY_OFFSET))
+    ordered = held.unionByName(later).withColumn("_arrival", arrival)
+    return ema_scores(ordered, state, k=k, order=("_arrival",), extra=("replayed", "ts"))

@@ -30,9 +30,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 # Width of the time buckets used to split a sensor's ordering work.
 BUCKET_SECONDS = 60
+# Width of the buckets when a series is ordered by an integer key (arrival).
+BUCKET_KEYS = 1_000_000
 # Positions per block for row-frame windows.  A block is one window
 # partition; at this size it sorts in memory on any executor.
 BLOCK_ROWS = 200_000
@@ -65,11 +68,17 @@ def with_positions(
 ) -> DataFrame:
     """Add ``name``: 1-based row number of each tick within its ``key``.
 
-    ``order[0]`` must be a non-NULL timestamp; later columns break ties.
+    ``order[0]`` must be a non-NULL timestamp or integer; later columns break
+    ties.  Buckets are ``bucket_seconds`` of time, or ``BUCKET_KEYS`` key
+    values for an integer lead column.
     """
     if fits_one_task(ticks, plain_below):
         return ticks.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-    bucket = F.floor(F.unix_micros(F.col(order[0])) / (bucket_seconds * 1_000_000))
+    lead = F.col(order[0])
+    if isinstance(ticks.schema[order[0]].dataType, TimestampType):
+        bucket = F.floor(F.unix_micros(lead) / (bucket_seconds * 1_000_000))
+    else:
+        bucket = F.floor(lead / BUCKET_KEYS)
     t = ticks.withColumn("_bucket", bucket.cast("long"))
     counts = t.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -348,3 +348,32 @@ def test_calibration_run_rule(spark):
     assert baseline.calibration_run(fresh, empty_day).first()["calibration"] is True
     assert baseline.calibration_run(fresh, busy_day).first()["calibration"] is False
     assert baseline.calibration_run(old, empty_day).first()["calibration"] is False
+
+
+def test_hold_and_replay_blocks_match_single_fold(spark):
+    # Made-up ticks and model writes: sensor A seeded after 300 of its 2500 ticks.
+    from pricepulse.sources.tables import MODEL_SNAPSHOTS as SNAPS
+
+    rows = [
+        (i, "A", T0 + dt.timedelta(seconds=i), 100.0 + (i % 13) * 0.5, T0 + dt.timedelta(seconds=i))
+        for i in range(2500)
+    ]
+    records = spark.createDataFrame(rows, "seq long, sensor_id string, ts timestamp, price double, ingested_at timestamp")
+    snaps = spark.createDataFrame([(1, T0 + dt.timedelta(seconds=300), "trainer", '{"A": {"mean": 101, "std_dev": 1}}')], SNAPS)
+    whole = {r["seq"]: r for r in ema.hold_and_replay(records, snaps, limit=250).collect()}
+    assert sum(r["replayed"] for r in whole.values()) == 250 and len(whole) == 2450
+    state = ema.seed_ema_state(models.current_entries(snaps))
+    timed = records.withColumn("replayed", F.col("ingested_at") < F.lit(T0 + dt.timedelta(seconds=300)))
+    held = ema.cap_held_ticks(timed.where("replayed"), 250, extra=("ts",)).withColumn("replayed", F.lit(True))
+    later = timed.where(~F.col("replayed")).select("seq", "sensor_id", "price", "ts", "replayed")
+    ordered = held.select("seq", "sensor_id", "price", "ts", "replayed").unionByName(later).withColumn(
+        "_arrival", F.when(F.col("replayed"), F.col("seq")).otherwise(F.col("seq") + F.lit(ema.REPLAY_OFFSET))
+    )
+    split = ema.ema_scores(
+        ordered, state, order=("_arrival",), extra=("replayed",), block_rows=500, lookback=400, plain_below=0
+    )
+    got = {r["seq"]: r for r in split.collect()}
+    assert set(got) == set(whole)
+    for s_, r in whole.items():
+        assert got[s_]["count"] == r["count"] and got[s_]["replayed"] == r["replayed"]
+        assert got[s_]["mean"] == approx(r["mean"], 9)
