@@ -9,11 +9,22 @@ within a chunk, and after the chunk the kept prices are folded into it with
 Chan's formula (see ``baseline.fold_moments``).  Rejected ticks never change
 the state, so each chunk depends on every earlier one.
 
-That dependency is sequential per sensor, so the adaptive filter runs as a
-streaming fold: ticks are hash-partitioned by sensor and sorted within each
-partition, then ``mapInPandas`` walks Arrow batches carrying one chunk of
-state.  Memory per task is one Arrow batch plus one chunk, whatever the
-series length; a sensor's series is never materialised as one group.
+That dependency is sequential per sensor.  Two plans compute it:
+
+* Small inputs: ticks are hash-partitioned by sensor and sorted, and
+  ``mapInPandas`` walks Arrow batches carrying one open chunk of state.
+* Large inputs (by Catalyst's size estimate): the per-tick work runs in
+  parallel and only one row per chunk goes through the sequential step.
+  (1) Chunk ids come from the skew-safe positions of ``series``, and each
+  chunk becomes one row holding its sorted non-NULL prices.  (2) A fold
+  over those chunk rows, per sensor in chunk order, finds each chunk's kept
+  prices with a binary search on the sorted prices (re-checked with the
+  exact rule) and carries the state.  (3) The chunk states are joined back
+  to the ticks on (sensor, chunk) -- a key that spreads a hot sensor -- and
+  every tick is judged with the same expression.
+
+Memory per task is bounded in both plans; a sensor's series is never
+materialised as one group.
 """
 
 from __future__ import annotations
@@ -24,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from pricepulse.operators.series import BUCKET_SECONDS, with_positions
+from pricepulse.operators.series import BUCKET_SECONDS, PLAIN_WINDOW_BYTES, fits_one_task, with_positions
 from pricepulse.runtime import broadcast_if_small
 
 SIGMA = 3.5
@@ -57,9 +68,11 @@ def flag_incomplete(ticks: DataFrame) -> DataFrame:
     return ticks.select("seq", "sensor_id", reason.alias("reason"))
 
 
-def within_sigma(price: Column, count: Column, mean: Column, variance: Column, k: float) -> Column:
+def within_sigma(
+    price: Column, count: Column, mean: Column, variance: Column, k: float, min_count: int = MIN_COUNT
+) -> Column:
     """The keep rule shared by both filters (NULL price is never kept)."""
-    unusable = count.isNull() | (count < MIN_COUNT) | (variance <= 0)
+    unusable = count.isNull() | (count < min_count) | (variance <= 0)
     inside = F.abs(price - mean) <= F.lit(k) * F.sqrt(variance)
     return price.isNotNull() & F.coalesce(unusable | inside, F.lit(True))
 
@@ -76,13 +89,18 @@ def sigma_filter_fixed(ticks: DataFrame, model: DataFrame, k: float = SIGMA) ->
     )
 
 
-def assign_chunks(ticks: DataFrame, size: int = CHUNK_SIZE, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def assign_chunks(
+    ticks: DataFrame,
+    size: int = CHUNK_SIZE,
+    bucket_seconds: int = BUCKET_SECONDS,
+    plain_below: int = PLAIN_WINDOW_BYTES,
+) -> DataFrame:
     """Number each sensor's ticks in ``(ts, seq)`` order and cut chunks of ``size``.
 
     Keeps the input columns and adds ``row_number`` and ``chunk_id``.
     """
     return (
-        with_positions(ticks, name="row_number", bucket_seconds=bucket_seconds)
+        with_positions(ticks, name="row_number", bucket_seconds=bucket_seconds, plain_below=plain_below)
         .withColumn("chunk_id", F.floor((F.col("row_number") - 1) / int(size)).cast("bigint"))
     )
 
@@ -201,6 +219,82 @@ def _fold_chunks(k: float, min_count: int, size: int, extra: list[str]):
     return fold
 
 
+CHUNK_STATES = StructType(
+    [
+        StructField("sensor_id", StringType()),
+        StructField("chunk_id", LongType()),
+        StructField("n", LongType()),
+        StructField("m", DoubleType()),
+        StructField("v", DoubleType()),
+        StructField("n_after", LongType()),
+        StructField("m_after", DoubleType()),
+        StructField("v_after", DoubleType()),
+    ]
+)
+
+
+def _fold_chunk_rows(k: float, min_count: int):
+    """Fold over one row per chunk (sorted prices), rows sorted by (sensor, chunk)."""
+
+    def fold(batches):
+        sensor = None
+        n, m, v = 0, 0.0, 0.0
+        for batch in batches:
+            if batch.empty:
+                continue
+            rows = []
+            for sid, cid, prices, sn, sm, sv in zip(
+                batch["sensor_id"], batch["chunk_id"], batch["prices"], batch["seed_n"], batch["seed_m"], batch["seed_v"]
+            ):
+                if sid != sensor:
+                    sensor, n, m, v = sid, int(sn), float(sm), float(sv)
+                p = np.asarray(prices, dtype="float64")
+                if n < min_count or v <= 0:
+                    vals = p
+                else:
+                    r = k * np.sqrt(v)
+                    lo = np.searchsorted(p, np.nextafter(m - r, -np.inf), "left")
+                    hi = np.searchsorted(p, np.nextafter(m + r, np.inf), "right")
+                    cand = p[max(lo - 1, 0) : hi + 1]
+                    vals = cand[np.abs(cand - m) <= r]
+                before = (n, m, v)
+                b = vals.size
+                if b:
+                    mb = float(vals.mean())
+                    vb = float(((vals - mb) ** 2).mean())
+                    t = n + b
+                    n, m, v = t, (m * before[0] + mb * b) / t, (v * before[0] + vb * b + (mb - before[1]) ** 2 * before[0] * b / t) / t
+                rows.append((sid, cid, *before, n, m, v))
+            yield pd.DataFrame(rows, columns=CHUNK_STATES.fieldNames())
+
+    return fold
+
+
+def _chunked_plan(ticks: DataFrame, seed: DataFrame, k: float, size: int, min_count: int, extra: list[str]) -> DataFrame:
+    """The large-input plan: parallel chunk summaries, sequential chunk fold, parallel judgement."""
+    cols = ["seq", "sensor_id", "ts", "price", *[c for c in extra if c not in ("ts", "price")]]
+    chunks = assign_chunks(ticks.select(*cols), size, plain_below=0)
+    summaries = chunks.groupBy("sensor_id", "chunk_id").agg(F.array_sort(F.collect_list("price")).alias("prices"))
+    ready = summaries.join(seed, "sensor_id", "left").select(
+        "sensor_id",
+        "chunk_id",
+        "prices",
+        F.coalesce("seed_n", F.lit(0).cast("bigint")).alias("seed_n"),
+        F.coalesce("seed_m", F.lit(0.0)).alias("seed_m"),
+        F.coalesce("seed_v", F.lit(0.0)).alias("seed_v"),
+    )
+    states = (
+        ready.repartition("sensor_id")
+        .sortWithinPartitions("sensor_id", "chunk_id")
+        .mapInPandas(_fold_chunk_rows(k, min_count), CHUNK_STATES)
+    )
+    judged = chunks.join(states, ["sensor_id", "chunk_id"])
+    kept = within_sigma(F.col("price"), F.col("n"), F.col("m"), F.col("v"), k, min_count)
+    return judged.select(
+        "seq", "sensor_id", "chunk_id", kept.alias("kept"), "n", "m", "v", "n_after", "m_after", "v_after", *extra
+    )
+
+
 def adaptive_sigma_filter(
     ticks: DataFrame,
     seed: DataFrame,
@@ -208,6 +302,7 @@ def adaptive_sigma_filter(
     size: int = CHUNK_SIZE,
     min_count: int = MIN_COUNT,
     extra: tuple[str, ...] = (),
+    plain_below: int = PLAIN_WINDOW_BYTES,
 ) -> DataFrame:
     """Judge each tick with the chunk-start state of its sensor's adaptive baseline.
 
@@ -228,6 +323,8 @@ def adaptive_sigma_filter(
         )
     )
     carried = [c for c in dict.fromkeys(extra) if c not in ("seq", "sensor_id")]
+    if not fits_one_task(ticks, plain_below):
+        return _chunked_plan(ticks, s, k, size, min_count, carried)
     ready = ticks.select("seq", "sensor_id", "ts", "price", *[c for c in carried if c not in ("ts", "price")]).join(
         s, "sensor_id", "left"
     ).select(

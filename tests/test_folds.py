@@ -14,7 +14,10 @@ import os
 import pytest
 
 from frames import duck
+from pricepulse.operators import chunk_filter
 from pricepulse.plans import filtering, market, models, speed
+from pricepulse.sources.landed import load_canonical
+from pricepulse.sources.models import load_current_model
 
 
 def _rows(data_dir: str):
@@ -136,3 +139,21 @@ def test_filter_audit_balances(spark, folder):
     per_chunk = audit[audit["chunk_id"].notna()]
     per_sensor = audit[audit["sensor_id"].notna() & audit["chunk_id"].isna()]
     assert per_chunk["clean"].sum() == per_sensor["clean"].sum() == total["clean"].iloc[0]
+
+
+def test_adaptive_chunk_plan_matches_streaming_fold(spark, folder):
+    ticks = load_canonical(spark, folder).where("sensor_id is not null and ts is not null")
+    model = load_current_model(spark, folder)
+    cols = ["seq", "sensor_id", "chunk_id", "kept", "n", "m", "v", "n_after", "m_after", "v_after", "source"]
+    for size in (200, 7):
+        fold = {r["seq"]: r for r in chunk_filter.adaptive_sigma_filter(ticks, model, size=size, extra=("source",)).collect()}
+        plan = chunk_filter.adaptive_sigma_filter(ticks, model, size=size, extra=("source",), plain_below=0)
+        got = {r["seq"]: r for r in plan.select(*cols).collect()}
+        assert set(got) == set(fold)
+        for seq, r in fold.items():
+            g = got[seq]
+            assert (g["kept"], g["n"], g["chunk_id"], g["n_after"], g["source"]) == (
+                r["kept"], r["n"], r["chunk_id"], r["n_after"], r["source"]
+            ), seq
+            assert math.isclose(g["m"], r["m"], rel_tol=1e-12, abs_tol=1e-12)
+            assert math.isclose(g["v_after"], r["v_after"], rel_tol=1e-9, abs_tol=1e-9)
