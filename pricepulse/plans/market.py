@@ -178,3 +178,66 @@ SELECT date, sensor_id,
        CASE WHEN avg_momentum IS NULL OR avg_momentum >= 0 THEN 'up' ELSE 'down' END AS momentum_signal
 FROM ({DAILY_METRICS_SQL})
 """
+
+_SIDE_DAILY_SQL = """
+SELECT date, sensor_id, open, close, min, max, mean, volatility, count, avg_rsi, bollinger_upper,
+       bollinger_lower, avg_momentum, first_ts, first_seq, last_ts, last_seq
+FROM (
+  SELECT date, sensor_id,
+         first(price ORDER BY ts, seq) AS open, last(price ORDER BY ts, seq) AS close,
+         min(price) AS min, max(price) AS max, avg(price) AS mean, stddev_samp(price) AS volatility,
+         count(*) AS count, avg(rsi) AS avg_rsi, avg(bollinger_upper) AS bollinger_upper,
+         avg(bollinger_lower) AS bollinger_lower, avg(momentum) AS avg_momentum,
+         first(ts ORDER BY ts, seq) AS first_ts, first(seq ORDER BY ts, seq) AS first_seq,
+         last(ts ORDER BY ts, seq) AS last_ts, last(seq ORDER BY ts, seq) AS last_seq
+  FROM ({indicators}) GROUP BY date, sensor_id)
+"""
+
+
+def _side_daily_sql(condition: str) -> str:
+    side = f"SELECT * FROM ({TICK_RECORDS_SQL}) WHERE {condition}"
+    indicators = _INDICATORS_SQL.format(canonical=side, where="AND NOT is_calibration")
+    return _SIDE_DAILY_SQL.format(indicators=indicators)
+
+
+_SPLIT = "TIMESTAMP '2026-03-16 00:00:00'"
+
+MERGE_DAILY_SQL = f"""
+WITH o AS ({_side_daily_sql(f"ingested_at < {_SPLIT}")}),
+n AS ({_side_daily_sql(f"ingested_at >= {_SPLIT}")}),
+j AS (
+  SELECT coalesce(o.date, n.date) AS date, coalesce(o.sensor_id, n.sensor_id) AS sensor_id,
+         o.sensor_id IS NULL AS only_new, n.sensor_id IS NULL AS only_old,
+         (o.first_ts, o.first_seq) <= (n.first_ts, n.first_seq) AS old_first,
+         (n.last_ts, n.last_seq) >= (o.last_ts, o.last_seq) AS new_last,
+         o.open AS o_open, n.open AS n_open, o.close AS o_close, n.close AS n_close,
+         o.min AS o_min, n.min AS n_min, o.max AS o_max, n.max AS n_max, o.mean AS o_mean, n.mean AS n_mean,
+         o.count AS o_n, n.count AS n_n, o.volatility AS o_vol, n.volatility AS n_vol,
+         o.avg_rsi AS o_rsi, n.avg_rsi AS n_rsi, o.avg_momentum AS o_mom, n.avg_momentum AS n_mom,
+         o.bollinger_upper AS o_up, n.bollinger_upper AS n_up, o.bollinger_lower AS o_lo, n.bollinger_lower AS n_lo
+  FROM o FULL OUTER JOIN n ON o.date = n.date AND o.sensor_id = n.sensor_id),
+m AS (
+  SELECT date, sensor_id,
+         CASE WHEN only_old THEN o_open WHEN only_new THEN n_open WHEN old_first THEN o_open ELSE n_open END AS open,
+         CASE WHEN only_old THEN o_close WHEN only_new THEN n_close WHEN new_last THEN n_close ELSE o_close END AS close,
+         CASE WHEN only_old THEN o_min WHEN only_new THEN n_min ELSE least(o_min, n_min) END AS min,
+         CASE WHEN only_old THEN o_max WHEN only_new THEN n_max ELSE greatest(o_max, n_max) END AS max,
+         CASE WHEN only_old THEN o_mean WHEN only_new THEN n_mean
+              ELSE (o_mean * o_n + n_mean * n_n) / (o_n + n_n) END AS mean,
+         CASE WHEN only_old THEN o_vol WHEN only_new THEN n_vol
+              WHEN o_vol IS NOT NULL AND n_vol IS NOT NULL THEN (o_vol * o_n + n_vol * n_n) / (o_n + n_n)
+              ELSE n_vol END AS volatility,
+         CASE WHEN only_old THEN o_n WHEN only_new THEN n_n ELSE o_n + n_n END AS count,
+         CASE WHEN only_old THEN o_rsi WHEN only_new THEN n_rsi
+              WHEN o_rsi IS NOT NULL AND n_rsi IS NOT NULL THEN (o_rsi * o_n + n_rsi * n_n) / (o_n + n_n)
+              ELSE n_rsi END AS avg_rsi,
+         CASE WHEN only_old THEN o_up WHEN only_new THEN n_up WHEN new_last THEN n_up ELSE o_up END AS bollinger_upper,
+         CASE WHEN only_old THEN o_lo WHEN only_new THEN n_lo WHEN new_last THEN n_lo ELSE o_lo END AS bollinger_lower,
+         CASE WHEN only_old THEN o_mom WHEN only_new THEN n_mom
+              WHEN o_mom IS NOT NULL AND n_mom IS NOT NULL THEN (o_mom * o_n + n_mom * n_n) / (o_n + n_n)
+              ELSE n_mom END AS avg_momentum
+  FROM j)
+SELECT *, close - open AS daily_change,
+       CASE WHEN open > 0 THEN (close - open) / open * 100 ELSE 0 END AS daily_change_pct
+FROM m
+"""
