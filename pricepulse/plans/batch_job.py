@@ -2,7 +2,7 @@
 
 Store layout under ``store``::
 
-    models/                 model snapshots appended by this job (one row per write)
+    models/                 model writes of this job, one row per (write, sensor)
     daily/date=.../         daily metrics, with first/last order keys for merging
     counters/date=.../      clean, discarded and processed totals
     archive/increment=.../date=.../   clean ticks
@@ -23,7 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from pricepulse.functions.times import parse_utc, utc_literal
 from pricepulse.operators import chunk_filter, daily, indicators
@@ -31,14 +30,11 @@ from pricepulse.plans.serving import daily_table_schema
 from pricepulse.runtime import checkpoint_root, scratch_path
 from pricepulse.sources import archive, models
 from pricepulse.sources.landed import WIRE_LINE, tick_records
-from pricepulse.sources.tables import LANDED_TICKS, MODEL_SNAPSHOTS, read_parquet, read_table
+from pricepulse.sources.tables import LANDED_TICKS, read_parquet, read_table
 from pricepulse.streaming.sinks import with_trigger
 
 JOB_SPLIT = "2026-03-16 00:00:00"
 
-SNAPSHOT_ROWS = StructType(list(MODEL_SNAPSHOTS.fields) + [StructField("increment", LongType())])
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -61,29 +57,21 @@ def _stage_once(df: DataFrame, path: str) -> DataFrame:
 
 def seed_model(spark: SparkSession, store: str, base: DataFrame | None, increment: int) -> DataFrame:
     """The model before ``increment``: base snapshots plus this job's earlier writes."""
-    own = read_parquet(spark, f"{store}/models", SNAPSHOT_ROWS).where(F.col("increment") < increment)
-    snaps = own.select(*MODEL_SNAPSHOTS.fieldNames())
+    own = models.stored_entries(spark, f"{store}/models").where(F.col("increment") < increment)
+    entries = own.drop("increment")
     if base is not None:
-        snaps = base.select(*MODEL_SNAPSHOTS.fieldNames()).unionByName(snaps)
-    return models.current_model(snaps)
+        entries = models.snapshot_entries(base).unionByName(entries)
+    return models.model_from_entries(models.latest_entries(entries))
 
 
 def _write_model(spark: SparkSession, store: str, updated: DataFrame, increment: int) -> None:
     """Append the updated model as one write tagged with the increment (once)."""
     path = f"{store}/models"
-    existing = read_parquet(spark, path, SNAPSHOT_ROWS)
+    existing = read_parquet(spark, path, models.ENTRY_ROWS)
     if existing.where(F.col("increment") == increment).limit(1).count() > 0:
         return
-    top = existing.agg(F.max("snapshot_id")).first()[0]
-    new_id = 0 if top is None else int(top) + 1
-    body = models.model_body(updated.withColumn("std_dev", F.sqrt("variance")))
-    body.select(
-        F.lit(new_id).cast("bigint").alias("snapshot_id"),
-        F.current_timestamp().alias("written_at"),
-        F.lit("batch").alias("writer"),
-        "body",
-        F.lit(increment).cast("bigint").alias("increment"),
-    ).coalesce(1).write.mode("append").parquet(path)
+    snapshot = updated.withColumn("std_dev", F.sqrt("variance"))
+    models.append_snapshot(spark, path, snapshot, writer="batch", increment=increment)
 
 
 def run_increment(

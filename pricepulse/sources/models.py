@@ -62,25 +62,25 @@ def snapshot_entries(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def current_entries(snapshots: DataFrame) -> DataFrame:
-    """For each sensor, the raw entry of the latest write that contains it."""
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """For each sensor, the entry of the latest (written_at, snapshot_id) that has it."""
     order = F.struct("written_at", "snapshot_id")
     return (
-        snapshot_entries(snapshots)
-        .groupBy("sensor_id")
+        entries.groupBy("sensor_id")
         .agg(F.max_by(F.struct("entry", "snapshot_id"), order).alias("_pick"))
         .select("sensor_id", F.col("_pick.entry").alias("entry"), F.col("_pick.snapshot_id").alias("snapshot_id"))
     )
 
 
-def current_model(snapshots: DataFrame) -> DataFrame:
-    """The current baseline model, one row per sensor.
+def current_entries(snapshots: DataFrame) -> DataFrame:
+    """For each sensor, the raw entry of the latest write that contains it."""
+    return latest_entries(snapshot_entries(snapshots))
 
-    mean defaults to 0; variance is ``variance``, else ``std_dev`` squared,
-    else 0; std_dev and count default to 0.
-    """
+
+def model_from_entries(latest: DataFrame) -> DataFrame:
+    """Model rows from chosen raw entries (see ``current_model`` for defaults)."""
     e = F.col("entry")
-    return current_entries(snapshots).select(
+    return latest.select(
         "sensor_id",
         F.coalesce(e["mean"], F.lit(0.0)).alias("mean"),
         F.coalesce(e["variance"], e["std_dev"] * e["std_dev"], F.lit(0.0)).alias("variance"),
@@ -90,6 +90,15 @@ def current_model(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def current_model(snapshots: DataFrame) -> DataFrame:
+    """The current baseline model, one row per sensor.
+
+    mean defaults to 0; variance is ``variance``, else ``std_dev`` squared,
+    else 0; std_dev and count default to 0.
+    """
+    return model_from_entries(current_entries(snapshots))
+
+
 def load_current_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """``current_model`` over the stored ``model_snapshots`` table."""
     return current_model(read_table(spark, data_dir, "model_snapshots"))
@@ -119,6 +128,42 @@ def model_body(model: DataFrame, digits: int = EXPORT_DIGITS) -> DataFrame:
     )
 
 
+# Model writes made by this library are stored in long form: one row per
+# (write, sensor).  A write never has to fit in one row or one task, however
+# many sensors the model holds.
+ENTRY_ROWS = StructType(
+    [
+        StructField("snapshot_id", LongType()),
+        StructField("written_at", TimestampType()),
+        StructField("writer", StringType()),
+        StructField("sensor_id", StringType()),
+        StructField("mean", DoubleType()),
+        StructField("std_dev", DoubleType()),
+        StructField("variance", DoubleType()),
+        StructField("count", LongType()),
+        StructField("increment", LongType()),
+    ]
+)
+
+
+def stored_entries(spark: SparkSession, store: str) -> DataFrame:
+    """Entries of a long-form model store as (snapshot_id, written_at, sensor_id, entry, increment)."""
+    rows = read_parquet(spark, store, ENTRY_ROWS)
+    entry = F.struct(
+        F.col("mean").alias("mean"),
+        F.col("std_dev").alias("std_dev"),
+        F.col("variance").alias("variance"),
+        F.col("count").cast("double").alias("count"),
+    )
+    return rows.select("snapshot_id", "written_at", "sensor_id", entry.alias("entry"), "increment")
+
+
+def load_model_store(spark: SparkSession, store: str) -> DataFrame:
+    """The current model of a long-form store (latest write per sensor wins)."""
+    entries = stored_entries(spark, store).drop("increment")
+    return model_from_entries(latest_entries(entries))
+
+
 def append_snapshot(
     spark: SparkSession,
     store: str,
@@ -126,24 +171,30 @@ def append_snapshot(
     writer: str,
     written_at: Column | None = None,
     digits: int = EXPORT_DIGITS,
+    increment: int | None = None,
 ) -> int:
-    """Append ``model`` as a new write to the snapshot table at ``store``.
+    """Append ``model`` as one new write to the long-form store at ``store``.
 
     The new ``snapshot_id`` is one above the stored maximum (a scalar read
-    before the write, so the writing plan never reads its own output).  Each
-    write is one single-row Parquet append: readers see the whole write or
-    none of it, and the latest write supersedes earlier entries.  Returns the
-    new ``snapshot_id``.
+    before the write, so the writing plan never reads its own output).  The
+    write is one Parquet append job: readers see all of it or none of it, and
+    for each sensor the latest write wins.  Values are rounded half away from
+    zero to ``digits`` decimals.  Returns the new ``snapshot_id``.
     """
-    existing = read_parquet(spark, store, MODEL_SNAPSHOTS)
+    existing = read_parquet(spark, store, ENTRY_ROWS)
     top = existing.agg(F.max("snapshot_id").alias("m")).first()["m"]
     new_id = 0 if top is None else int(top) + 1
     stamp = written_at if written_at is not None else F.current_timestamp()
-    row = model_body(model, digits).select(
+    rows = model.select(
         F.lit(new_id).cast("bigint").alias("snapshot_id"),
         stamp.cast(TimestampType()).alias("written_at"),
         F.lit(writer).alias("writer"),
-        "body",
+        "sensor_id",
+        F.round("mean", digits).alias("mean"),
+        F.round("std_dev", digits).alias("std_dev"),
+        F.round("variance", digits).alias("variance"),
+        F.col("count").cast("bigint").alias("count"),
+        F.lit(increment).cast("bigint").alias("increment"),
     )
-    row.coalesce(1).write.mode("append").parquet(store)
+    rows.write.mode("append").parquet(store)
     return new_id

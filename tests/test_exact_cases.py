@@ -377,3 +377,17 @@ def test_hold_and_replay_blocks_match_single_fold(spark):
     for s_, r in whole.items():
         assert got[s_]["count"] == r["count"] and got[s_]["replayed"] == r["replayed"]
         assert got[s_]["mean"] == approx(r["mean"], 9)
+
+
+def test_long_form_model_store_round_trip(spark, scratch):
+    store = f"{scratch}/models"
+    first = spark.createDataFrame(
+        [("A", 1.23456789, 0.5, 0.25, 3), ("B", 2.0, 0.0, 0.0, 1)],
+        "sensor_id string, mean double, std_dev double, variance double, count long",
+    )
+    second = spark.createDataFrame([("A", 7.0, 1.0, 1.0, 9)], "sensor_id string, mean double, std_dev double, variance double, count long")
+    assert models.append_snapshot(spark, store, first, writer="batch") == 0
+    assert models.append_snapshot(spark, store, second, writer="trainer") == 1
+    current = {r["sensor_id"]: r for r in models.load_model_store(spark, store).collect()}
+    assert (current["A"]["mean"], current["A"]["count"], current["A"]["snapshot_id"]) == (7.0, 9, 1)
+    assert (current["B"]["mean"], current["B"]["count"]) == (2.0, 1)
