@@ -1,4 +1,4 @@
-"""Numeric helpers: rounding half away from zero and exact decimal averages."""
+"""Numeric helpers: exact decimal averages rounded half away from zero."""
 
 from __future__ import annotations
 
@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 EXACT_PRICE = "decimal(38,12)"
 
 
-def round_half_away(value: Column, digits: int) -> Column:
-    """Round half away from zero (Spark ``round`` is HALF_UP on the decimal text)."""
-    return F.round(value, digits)
-
-
 def exact_average(price: Column, digits: int) -> Column:
     """Aggregate: decimal-exact average of ``price`` rounded half away from zero.
 
@@ -24,8 +19,3 @@ def exact_average(price: Column, digits: int) -> Column:
     """
     avg = F.avg(price.cast(EXACT_PRICE))
     return F.round(avg, digits).cast("double")
-
-
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator``, NULL when the denominator is 0 or NULL."""
-    return F.try_divide(numerator, denominator)

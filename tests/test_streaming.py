@@ -203,3 +203,30 @@ def test_batch_layer_increments_are_idempotent(spark, scratch):
     assert processed + 5 == 61
     writes = spark.read.parquet(f"{store}/models").select("snapshot_id", "increment").distinct()
     assert sorted(tuple(r) for r in writes.collect()) == [(0, 0), (1, 1)]
+
+
+def test_batch_layer_consumes_each_landed_file_once(spark, scratch):
+    from pricepulse.sources.landed import read_landed_lines
+
+    rows = landed_rows()
+    snaps = spark.createDataFrame([(1, T0, "trainer", '{"A": {"mean": 103, "std_dev": 2, "count": 50}}')], MODEL_SNAPSHOTS)
+    write_messages(f"{scratch}/in", "a.jsonl", rows[:40])
+    ticks.start_landing(ticks.wire_messages(spark, f"{scratch}/in"), lambda: snaps, f"{scratch}/land", f"{scratch}/c1", interval=None).awaitTermination()
+    landed = f"{scratch}/land/*"
+    assert read_landed_lines(spark, landed).count() == 40
+    store = f"{scratch}/store"
+    batch_job.start_batch_layer(spark, landed, store, f"{scratch}/c2", snaps).awaitTermination()
+    first = sorted(tuple(r) for r in batch_job.read_daily_table(spark, store).collect())
+    # A restart with nothing new applies nothing.
+    batch_job.start_batch_layer(spark, landed, store, f"{scratch}/c2", snaps).awaitTermination()
+    assert sorted(tuple(r) for r in batch_job.read_daily_table(spark, store).collect()) == first
+    # New landed lines are applied once, as a new increment.
+    write_messages(f"{scratch}/in", "b.jsonl", rows[40:])
+    ticks.start_landing(ticks.wire_messages(spark, f"{scratch}/in"), lambda: snaps, f"{scratch}/land", f"{scratch}/c1", interval=None).awaitTermination()
+    batch_job.start_batch_layer(spark, landed, store, f"{scratch}/c2", snaps).awaitTermination()
+    counts = spark.read.parquet(f"{store}/counters").agg(F.sum("total_processed")).first()[0]
+    increments = spark.read.parquet(f"{store}/applied").count()
+    assert increments == 2
+    # Landing tags nothing as calibration (the model predates every send), and the copy of
+    # seq 3 that lands in the second increment is recognised, so each tick counts once.
+    assert counts == 61
