@@ -14,7 +14,7 @@ import os
 import pytest
 
 from frames import duck
-from pricepulse.operators import chunk_filter
+from pricepulse.operators import chunk_filter, ema
 from pricepulse.plans import filtering, market, models, speed
 from pricepulse.sources.landed import load_canonical
 from pricepulse.sources.models import load_current_model
@@ -157,3 +157,26 @@ def test_adaptive_chunk_plan_matches_streaming_fold(spark, folder):
             ), seq
             assert math.isclose(g["m"], r["m"], rel_tol=1e-12, abs_tol=1e-12)
             assert math.isclose(g["v_after"], r["v_after"], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_folds_do_not_depend_on_batching(spark, folder):
+    ticks = load_canonical(spark, folder).where("sensor_id is not null and ts is not null")
+    priced = ticks.where("price is not null")
+    model = load_current_model(spark, folder)
+    seeds = speed.seed_ema_state(spark, folder)
+
+    def run():
+        adaptive = sorted(tuple(r) for r in chunk_filter.adaptive_sigma_filter(ticks, model, size=9).collect())
+        scored = sorted(tuple(r) for r in ema.ema_scores(priced, seeds, k=2.5).collect())
+        return adaptive, scored
+
+    want = run()
+    before = {k: spark.conf.get(k) for k in ("spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        got = run()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == want
