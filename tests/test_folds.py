@@ -8,6 +8,7 @@ Spark plan and the fold share nothing but the tables.
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
@@ -15,7 +16,7 @@ import pytest
 
 from frames import duck
 from pricepulse.operators import chunk_filter, ema
-from pricepulse.plans import filtering, market, models, speed
+from pricepulse.plans import filtering, market, models, serving, speed
 from pricepulse.sources.landed import load_canonical
 from pricepulse.sources.models import load_current_model
 
@@ -180,3 +181,92 @@ def test_folds_do_not_depend_on_batching(spark, folder):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert got == want
+
+
+def _records(data_dir: str):
+    con = duck(data_dir)
+    return con.execute(
+        f"SELECT seq, sensor_id, ts, price, source, is_calibration, ingested_at FROM ({market.TICK_RECORDS_SQL})"
+    ).fetchall()
+
+
+def test_daily_counters_and_readers_match_brute_force(spark, folder):
+    ticks, model, _ = _rows(folder)
+    verdicts = adaptive_fold(ticks, model)
+    want = {}
+    for seq, sid, ts, price, source, cal, sent in _records(folder):
+        day = (ts or sent).date()
+        clean, discarded = want.get(day, (0, 0))
+        if seq in verdicts:
+            kept = verdicts[seq][0]
+            clean += int(kept and not cal)
+            discarded += int(not kept)
+        else:
+            discarded += 1  # no sensor or no event time
+        want[day] = (clean, discarded)
+    got = {r["date"]: (r["total_clean"], r["total_discarded"], r["total_processed"]) for r in filtering.daily_counters(spark, folder).collect()}
+    assert got == {d: (c, x, c + x) for d, (c, x) in want.items()}
+    assert filtering.discard_total(spark, folder).first()["total"] == sum(x for _, x in want.values())
+    some_day = sorted(want)[len(want) // 2]
+    row = filtering.counters_for_day(spark, folder, day=str(some_day)).first()
+    assert (row["total_clean"], row["total_discarded"]) == want[some_day]
+    empty = filtering.counters_for_day(spark, folder, day="1999-01-01").first()
+    assert (empty["total_clean"], empty["total_discarded"], empty["total_processed"]) == (0, 0, 0)
+
+
+def test_archive_holds_exactly_the_kept_ticks(spark, folder):
+    ticks, model, _ = _rows(folder)
+    verdicts = adaptive_fold(ticks, model)
+    records = {r[0]: r for r in _records(folder)}
+    want = sorted(
+        (records[s][1], records[s][2], records[s][3], records[s][4]) for s, v in verdicts.items() if v[0]
+    )
+    got = sorted(
+        (r["sensor_id"], r["ts"], r["price"], r["source"]) for r in filtering.archive_clean_ticks(spark, folder).collect()
+    )
+    assert got == want
+
+
+def test_acceptance_rate_matches_fold(spark, folder):
+    ticks, model, seeds = _rows(folder)
+    scores = ema_fold(ticks, seeds)
+    accepted = sum(1 for v in scores.values() if v[0])
+    filtered = len(scores) - accepted
+    row = speed.acceptance_rate(spark, folder).first()
+    assert (row["accepted"], row["filtered"]) == (accepted, filtered)
+    held = duck(folder).execute(f"SELECT count(*) FROM ({speed.reference_sql('cap_held_ticks')})").fetchall()[0][0]
+    assert row["held"] == held
+    assert row["rate"] == pytest.approx(100.0 * accepted / (accepted + filtered))
+
+
+def test_approx_active_sensors_within_tolerance(spark, folder):
+    exact = {
+        (r[0], r[1]): r[2]
+        for r in duck(folder).execute(
+            f"SELECT CAST(ts AS DATE), source, count(DISTINCT sensor_id) FROM ({market.CANONICAL_TICKS_SQL}) "
+            "WHERE sensor_id IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2"
+        ).fetchall()
+    }
+    got = {(r["date"], r["source"]): r["sensors"] for r in serving.approx_active_sensors(spark, folder).collect()}
+    assert set(got) == set(exact)
+    errors = [abs(got[k] - exact[k]) / exact[k] for k in exact]
+    assert max(errors) <= 0.15
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_model_refresh_matches_brute_force(spark, folder):
+    rows = duck(folder).execute("SELECT snapshot_id, written_at, body FROM model_snapshots ORDER BY written_at, snapshot_id").fetchall()
+    seen = set()
+    want = {}
+    for sid, _, body in rows:
+        try:
+            parsed = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(parsed, dict):
+            continue
+        fresh = set(parsed) - seen
+        seen |= set(parsed)
+        want[sid] = (len(parsed), len(fresh))
+    got = {r["snapshot_id"]: (r["sensors"], r["seeded"]) for r in models.model_refresh(spark, folder).collect()}
+    assert got == want
