@@ -200,7 +200,9 @@ def _fold_chunks(k: float, min_count: int, size: int, extra: list[str]):
                     open_seq = np.concatenate([open_seq, seq[i : i + take]])
                     open_price = np.concatenate([open_price, price[i : i + take]])
                     open_extra = [
-                        pd.concat([o, col.iloc[i : i + take]], ignore_index=True) if o.size else col.iloc[i : i + take].reset_index(drop=True)
+                        pd.concat([o, col.iloc[i : i + take]], ignore_index=True)
+                        if o.size
+                        else col.iloc[i : i + take].reset_index(drop=True)
                         for o, col in zip(open_extra, carried)
                     ]
                     row += take
