@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepulse.functions.times import iso_text
-from pricepulse.operators.series import ordered_frames
+from pricepulse.operators.series import PLAIN_WINDOW_BYTES, ordered_frames
 from pricepulse.runtime import broadcast_if_small
 
 # A plain finite decimal number written as text: digits with an optional
@@ -119,7 +119,7 @@ def map_feed_symbols(trades: DataFrame, spots: DataFrame, price_maps: DataFrame,
     return j.where((F.col("feed") != "trade") | F.col("sensor_id").isNotNull())
 
 
-def dedup_consecutive_trades(trades: DataFrame) -> DataFrame:
+def dedup_consecutive_trades(trades: DataFrame, plain_below: int = PLAIN_WINDOW_BYTES) -> DataFrame:
     """Drop a trade whose time equals the previous trade of its sensor in arrival order.
 
     Arrival order is (received_at, msg_id).  Only adjacent repeats count.  The
@@ -129,7 +129,7 @@ def dedup_consecutive_trades(trades: DataFrame) -> DataFrame:
     def previous(spec):
         return {"_prev_ts": F.lag("ts", 1).over(spec)}
 
-    out = ordered_frames(trades, [previous], halo=1, order=("received_at", "msg_id"))
+    out = ordered_frames(trades, [previous], halo=1, order=("received_at", "msg_id"), plain_below=plain_below)
     keep = F.col("_prev_ts").isNull() | (F.col("ts") != F.col("_prev_ts"))
     return out.where(keep).drop("_prev_ts", "pos")
 
