@@ -125,9 +125,78 @@ def reference_sql(name: str) -> str:
         "model": READ_CURRENT_MODEL_SQL,
         "entries": CURRENT_ENTRIES_SQL,
     }
+    parts["seeds"] = SEED_EMA_STATE_SQL.format(**parts)
+    parts["held"] = CAP_HELD_TICKS_SQL.format(**parts)
     return {
         "seed_ema_state": SEED_EMA_STATE_SQL,
         "route_by_model": ROUTE_BY_MODEL_SQL,
         "cap_held_ticks": CAP_HELD_TICKS_SQL,
         "calibration_gate": CALIBRATION_GATE_SQL,
+        "ema_anomaly_filter": EMA_ANOMALY_FILTER_SQL,
+        "ema_anomaly_filter_prior": EMA_ANOMALY_FILTER_PRIOR_SQL,
+        "serving_upsert": SERVING_UPSERT_SQL,
+        "acceptance_rate": ACCEPTANCE_RATE_SQL,
     }[name].format(**parts)
+
+
+# The EMA recurrence as a recursive query: one step per tick and sensor.
+_EMA_SQL = """
+WITH RECURSIVE
+seeds AS ({seeds}),
+t AS (
+  SELECT c.seq, c.sensor_id, c.price,
+         row_number() OVER (PARTITION BY c.sensor_id ORDER BY c.ts, c.seq) AS rn
+  FROM ({canonical}) c JOIN seeds s ON s.sensor_id = c.sensor_id
+  WHERE c.sensor_id IS NOT NULL AND c.ts IS NOT NULL AND c.price IS NOT NULL),
+steps AS (
+  SELECT t.sensor_id, t.rn, t.seq, t.price, s.mean AS pm, s.variance AS pv, s.count AS pn
+  FROM t JOIN seeds s ON s.sensor_id = t.sensor_id WHERE t.rn = 1
+),
+rec(sensor_id, rn, seq, price, pm, pv, pn, m, v, n) AS (
+  SELECT sensor_id, rn, seq, price, pm, pv, pn,
+         a * price + (1 - a) * pm,
+         greatest((1 - a) * (pv + a * (price - pm) * (price - pm)), 0.0001),
+         pn + 1
+  FROM (SELECT *, CASE WHEN pn > 20 THEN 0.1 ELSE 0.5 END AS a FROM steps)
+  UNION ALL
+  SELECT sensor_id, rn, seq, price, pm, pv, pn,
+         a * price + (1 - a) * pm,
+         greatest((1 - a) * (pv + a * (price - pm) * (price - pm)), 0.0001),
+         pn + 1
+  FROM (SELECT t.sensor_id, t.rn, t.seq, t.price, r.m AS pm, r.v AS pv, r.n AS pn,
+               CASE WHEN r.n > 20 THEN 0.1 ELSE 0.5 END AS a
+        FROM rec r JOIN t ON t.sensor_id = r.sensor_id AND t.rn = r.rn + 1)
+)
+"""
+
+EMA_ANOMALY_FILTER_SQL = _EMA_SQL + """
+SELECT seq, sensor_id, price, m AS mean, v AS variance, n AS count,
+       m - 3.5 * sqrt(v) AS lower, m + 3.5 * sqrt(v) AS upper,
+       m - 3.5 * sqrt(v) <= price AND price <= m + 3.5 * sqrt(v) AS accepted
+FROM rec
+"""
+
+EMA_ANOMALY_FILTER_PRIOR_SQL = _EMA_SQL + """
+SELECT seq, sensor_id, price, m AS mean, v AS variance, n AS count,
+       pm - 3.5 * sqrt(pv) AS lower, pm + 3.5 * sqrt(pv) AS upper,
+       pm - 3.5 * sqrt(pv) <= price AND price <= pm + 3.5 * sqrt(pv) AS accepted
+FROM rec
+"""
+
+SERVING_UPSERT_SQL = _EMA_SQL + """
+, accepted AS (
+  SELECT r.seq, r.sensor_id, c.ts, r.price FROM rec r JOIN ({canonical}) c ON c.seq = r.seq
+  WHERE r.m - 3.5 * sqrt(r.v) <= r.price AND r.price <= r.m + 3.5 * sqrt(r.v))
+SELECT sensor_id, date_trunc('millisecond', ts) AS ts, arg_max(price, seq) AS price, max(seq) AS seq
+FROM accepted GROUP BY 1, 2
+"""
+
+ACCEPTANCE_RATE_SQL = _EMA_SQL + """
+, s AS (
+  SELECT count(*) FILTER (WHERE m - 3.5 * sqrt(v) <= price AND price <= m + 3.5 * sqrt(v)) AS accepted,
+         count(*) FILTER (WHERE NOT (m - 3.5 * sqrt(v) <= price AND price <= m + 3.5 * sqrt(v))) AS filtered
+  FROM rec)
+SELECT accepted, filtered, (SELECT count(*) FROM ({held})) AS held,
+       CASE WHEN accepted + filtered > 0 THEN 100.0 * accepted / (accepted + filtered) END AS rate
+FROM s
+"""

@@ -27,6 +27,10 @@ KEYS = {
     "route_by_model": ["seq"],
     "cap_held_ticks": ["seq"],
     "calibration_gate": ["seq"],
+    "ema_anomaly_filter": ["seq"],
+    "ema_anomaly_filter_prior": ["seq"],
+    "serving_upsert": ["sensor_id", "ts"],
+    "acceptance_rate": [],
     "latest_prices": ["sensor_id"],
     "sensor_latency": ["sensor_id"],
     "minute_trend": ["sensor_id", "minute"],
