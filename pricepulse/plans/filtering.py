@@ -172,13 +172,108 @@ WHERE t.sensor_id IS NOT NULL AND t.ts IS NOT NULL
 
 def reference_sql(name: str) -> str:
     """The reference SQL of a filter query, with shared parts filled in."""
-    from pricepulse.plans.market import CANONICAL_TICKS_SQL
+    from pricepulse.plans.market import CANONICAL_TICKS_SQL, TICK_RECORDS_SQL
     from pricepulse.plans.models import READ_CURRENT_MODEL_SQL
 
-    parts = {"canonical": CANONICAL_TICKS_SQL, "model": READ_CURRENT_MODEL_SQL}
+    parts = {"canonical": CANONICAL_TICKS_SQL, "model": READ_CURRENT_MODEL_SQL, "records": TICK_RECORDS_SQL}
     return {
         "flag_incomplete": FLAG_INCOMPLETE_SQL,
         "assign_chunks": ASSIGN_CHUNKS_SQL,
         "chunk_moments": CHUNK_MOMENTS_SQL,
         "sigma_filter_fixed": SIGMA_FILTER_FIXED_SQL,
+        "adaptive_sigma_filter": ADAPTIVE_SIGMA_FILTER_SQL,
+        "adaptive_model_update": ADAPTIVE_MODEL_UPDATE_SQL,
+        "filter_audit": FILTER_AUDIT_SQL,
+        "daily_counters": DAILY_COUNTERS_SQL,
+        "discard_total": DISCARD_TOTAL_SQL,
+        "counters_for_day": COUNTERS_FOR_DAY_SQL,
+        "archive_clean_ticks": ARCHIVE_CLEAN_TICKS_SQL,
     }[name].format(**parts)
+
+
+# The adaptive filter as a recursive query: one step per chunk and sensor, each
+# step folding the chunk's kept prices (a filtered price list) into the state.
+_ADAPTIVE_SQL = """
+WITH RECURSIVE
+model AS ({model}),
+t AS (
+  SELECT seq, sensor_id, ts, price, source, is_calibration,
+         (row_number() OVER (PARTITION BY sensor_id ORDER BY ts, seq) - 1) // 200 AS chunk_id
+  FROM ({canonical}) WHERE sensor_id IS NOT NULL AND ts IS NOT NULL),
+chunks AS (
+  SELECT sensor_id, chunk_id, coalesce(list(price) FILTER (WHERE price IS NOT NULL), []) AS prices
+  FROM t GROUP BY sensor_id, chunk_id),
+rec(sensor_id, chunk_id, n, m, v, n2, m2, v2) AS (
+  SELECT sensor_id, chunk_id, n, m, v,
+         CASE WHEN b = 0 THEN n ELSE n + b END,
+         CASE WHEN b = 0 THEN m ELSE (m * n + mb * b) / (n + b) END,
+         CASE WHEN b = 0 THEN v ELSE (v * n + vb * b + (mb - m) * (mb - m) * n * b / (n + b)) / (n + b) END
+  FROM (
+    SELECT *, len(kept) AS b, list_avg(kept) AS mb, list_var_pop(kept) AS vb FROM (
+      SELECT c.sensor_id, c.chunk_id, coalesce(md.count, 0) AS n, coalesce(md.mean, 0.0) AS m,
+             coalesce(md.variance, 0.0) AS v,
+             CASE WHEN coalesce(md.count, 0) < 10 OR coalesce(md.variance, 0.0) <= 0 THEN c.prices
+                  ELSE list_filter(c.prices, lambda x: abs(x - md.mean) <= 3.5 * sqrt(md.variance)) END AS kept
+      FROM chunks c LEFT JOIN model md ON md.sensor_id = c.sensor_id
+      WHERE c.chunk_id = 0))
+  UNION ALL
+  SELECT sensor_id, chunk_id, n, m, v,
+         CASE WHEN b = 0 THEN n ELSE n + b END,
+         CASE WHEN b = 0 THEN m ELSE (m * n + mb * b) / (n + b) END,
+         CASE WHEN b = 0 THEN v ELSE (v * n + vb * b + (mb - m) * (mb - m) * n * b / (n + b)) / (n + b) END
+  FROM (
+    SELECT *, len(kept) AS b, list_avg(kept) AS mb, list_var_pop(kept) AS vb FROM (
+      SELECT c.sensor_id, c.chunk_id, r.n2 AS n, r.m2 AS m, r.v2 AS v,
+             CASE WHEN r.n2 < 10 OR r.v2 <= 0 THEN c.prices
+                  ELSE list_filter(c.prices, lambda x: abs(x - r.m2) <= 3.5 * sqrt(r.v2)) END AS kept
+      FROM rec r JOIN chunks c ON c.sensor_id = r.sensor_id AND c.chunk_id = r.chunk_id + 1))
+),
+verdicts AS (
+  SELECT t.seq, t.sensor_id, t.chunk_id, t.ts, t.price, t.source, t.is_calibration,
+         t.price IS NOT NULL AND (r.n < 10 OR r.v <= 0 OR abs(t.price - r.m) <= 3.5 * sqrt(r.v)) AS kept,
+         r.n, r.m, r.v
+  FROM t JOIN rec r ON r.sensor_id = t.sensor_id AND r.chunk_id = t.chunk_id),
+incomplete AS (
+  SELECT seq, coalesce(CAST(ts AS DATE), CAST(ingested_at AS DATE)) AS date
+  FROM ({records}) WHERE sensor_id IS NULL OR ts IS NULL),
+counters AS (
+  SELECT date, count(*) FILTER (WHERE clean) AS total_clean, count(*) FILTER (WHERE discarded) AS total_discarded,
+         count(*) FILTER (WHERE clean) + count(*) FILTER (WHERE discarded) AS total_processed
+  FROM (SELECT CAST(ts AS DATE) AS date, kept AND NOT is_calibration AS clean, NOT kept AS discarded FROM verdicts
+        UNION ALL SELECT date, false, true FROM incomplete)
+  GROUP BY date)
+"""
+
+ADAPTIVE_SIGMA_FILTER_SQL = _ADAPTIVE_SQL + "SELECT seq, sensor_id, chunk_id, kept, n, m, v FROM verdicts"
+
+ADAPTIVE_MODEL_UPDATE_SQL = _ADAPTIVE_SQL + """
+, last AS (SELECT sensor_id, arg_max(n2, chunk_id) AS count, arg_max(m2, chunk_id) AS mean,
+                  arg_max(v2, chunk_id) AS variance FROM rec GROUP BY sensor_id)
+SELECT * FROM last
+UNION ALL
+SELECT sensor_id, count, mean, variance FROM model WHERE sensor_id NOT IN (SELECT sensor_id FROM last)
+"""
+
+FILTER_AUDIT_SQL = _ADAPTIVE_SQL + """
+SELECT sensor_id, chunk_id, count(*) FILTER (WHERE kept) AS clean, count(*) FILTER (WHERE NOT kept) AS discarded
+FROM verdicts GROUP BY sensor_id, chunk_id
+UNION ALL
+SELECT sensor_id, NULL, count(*) FILTER (WHERE kept), count(*) FILTER (WHERE NOT kept) FROM verdicts GROUP BY sensor_id
+UNION ALL
+SELECT NULL, NULL, count(*) FILTER (WHERE kept),
+       count(*) FILTER (WHERE NOT kept) + (SELECT count(*) FROM incomplete) FROM verdicts
+"""
+
+DAILY_COUNTERS_SQL = _ADAPTIVE_SQL + "SELECT * FROM counters"
+
+DISCARD_TOTAL_SQL = _ADAPTIVE_SQL + "SELECT coalesce(sum(total_discarded), 0) AS total FROM counters"
+
+COUNTERS_FOR_DAY_SQL = _ADAPTIVE_SQL + """
+SELECT DATE '2026-03-20' AS date, coalesce(max(total_clean), 0) AS total_clean,
+       coalesce(max(total_discarded), 0) AS total_discarded, coalesce(max(total_processed), 0) AS total_processed
+FROM counters WHERE date = DATE '2026-03-20'
+"""
+
+ARCHIVE_CLEAN_TICKS_SQL = _ADAPTIVE_SQL + """
+SELECT CAST(ts AS DATE) AS date, sensor_id, ts, price, source FROM verdicts WHERE kept
+"""

@@ -127,6 +127,13 @@ def reference_sql(name: str) -> str:
     }
     parts["seeds"] = SEED_EMA_STATE_SQL.format(**parts)
     parts["held"] = CAP_HELD_TICKS_SQL.format(**parts)
+    if name == "hold_and_replay":
+        from pricepulse.plans.models import MODEL_ENTRIES_SQL
+
+        seeds = _FIRST_SEEDS_SQL.format(entries=MODEL_ENTRIES_SQL)
+        ticks = _HOLD_TICKS_SQL.format(records=parts["records"], seeds=seeds)
+        return HOLD_AND_REPLAY_SQL.format(seeds=seeds, ticks=ticks)
+    parts["ticks"] = _EMA_TICKS_SQL.format(**parts)
     return {
         "seed_ema_state": SEED_EMA_STATE_SQL,
         "route_by_model": ROUTE_BY_MODEL_SQL,
@@ -140,35 +147,74 @@ def reference_sql(name: str) -> str:
 
 
 # The EMA recurrence as a recursive query: one step per tick and sensor.
+# {seeds} gives each sensor's starting state; {ticks} the scored ticks with
+# their position rn in scoring order (and whether they were held).
+_EMA_TICKS_SQL = """
+SELECT c.seq, c.sensor_id, c.price, false AS replayed,
+       row_number() OVER (PARTITION BY c.sensor_id ORDER BY c.ts, c.seq) AS rn
+FROM ({canonical}) c JOIN ({seeds}) s ON s.sensor_id = c.sensor_id
+WHERE c.sensor_id IS NOT NULL AND c.ts IS NOT NULL AND c.price IS NOT NULL
+"""
+
 _EMA_SQL = """
 WITH RECURSIVE
 seeds AS ({seeds}),
-t AS (
-  SELECT c.seq, c.sensor_id, c.price,
-         row_number() OVER (PARTITION BY c.sensor_id ORDER BY c.ts, c.seq) AS rn
-  FROM ({canonical}) c JOIN seeds s ON s.sensor_id = c.sensor_id
-  WHERE c.sensor_id IS NOT NULL AND c.ts IS NOT NULL AND c.price IS NOT NULL),
+t AS ({ticks}),
 steps AS (
-  SELECT t.sensor_id, t.rn, t.seq, t.price, s.mean AS pm, s.variance AS pv, s.count AS pn
+  SELECT t.sensor_id, t.rn, t.seq, t.price, t.replayed, s.mean AS pm, s.variance AS pv, s.count AS pn
   FROM t JOIN seeds s ON s.sensor_id = t.sensor_id WHERE t.rn = 1
 ),
-rec(sensor_id, rn, seq, price, pm, pv, pn, m, v, n) AS (
-  SELECT sensor_id, rn, seq, price, pm, pv, pn,
+rec(sensor_id, rn, seq, price, replayed, pm, pv, pn, m, v, n) AS (
+  SELECT sensor_id, rn, seq, price, replayed, pm, pv, pn,
          a * price + (1 - a) * pm,
          greatest((1 - a) * (pv + a * (price - pm) * (price - pm)), 0.0001),
          pn + 1
   FROM (SELECT *, CASE WHEN pn > 20 THEN 0.1 ELSE 0.5 END AS a FROM steps)
   UNION ALL
-  SELECT sensor_id, rn, seq, price, pm, pv, pn,
+  SELECT sensor_id, rn, seq, price, replayed, pm, pv, pn,
          a * price + (1 - a) * pm,
          greatest((1 - a) * (pv + a * (price - pm) * (price - pm)), 0.0001),
          pn + 1
-  FROM (SELECT t.sensor_id, t.rn, t.seq, t.price, r.m AS pm, r.v AS pv, r.n AS pn,
+  FROM (SELECT t.sensor_id, t.rn, t.seq, t.price, t.replayed, r.m AS pm, r.v AS pv, r.n AS pn,
                CASE WHEN r.n > 20 THEN 0.1 ELSE 0.5 END AS a
         FROM rec r JOIN t ON t.sensor_id = r.sensor_id AND t.rn = r.rn + 1)
 )
 """
 
+# Seeds for hold-and-replay: the entry of the earliest valid write holding each sensor.
+_FIRST_SEEDS_SQL = """
+SELECT sensor_id,
+       coalesce(TRY_CAST(entry ->> 'mean' AS DOUBLE), 0) AS mean,
+       CASE WHEN TRY_CAST(entry ->> 'std_dev' AS DOUBLE) IS NULL OR TRY_CAST(entry ->> 'std_dev' AS DOUBLE) = 0
+            THEN 1000000.0
+            ELSE TRY_CAST(entry ->> 'std_dev' AS DOUBLE) * TRY_CAST(entry ->> 'std_dev' AS DOUBLE) END AS variance,
+       coalesce(TRY_CAST(TRY_CAST(entry ->> 'count' AS DOUBLE) AS BIGINT), 100) AS count,
+       seeded_at
+FROM (SELECT sensor_id, arg_min(entry, (written_at, snapshot_id)) AS entry, min(written_at) AS seeded_at
+      FROM ({entries}) GROUP BY sensor_id)
+"""
+
+# Held ticks (sent before the seed; first 1,000 by seq) first, then later ticks, each by seq.
+_HOLD_TICKS_SQL = """
+WITH x AS (
+  SELECT r.seq, r.sensor_id, r.price, coalesce(r.ingested_at < s.seeded_at, false) AS replayed
+  FROM ({records}) r JOIN ({seeds}) s ON s.sensor_id = r.sensor_id
+  WHERE r.sensor_id IS NOT NULL AND r.ts IS NOT NULL AND r.price IS NOT NULL),
+kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY seq) AS k FROM x WHERE replayed)
+  WHERE k <= 1000
+  UNION ALL SELECT *, 0 AS k FROM x WHERE NOT replayed)
+SELECT seq, sensor_id, price, replayed,
+       row_number() OVER (PARTITION BY sensor_id ORDER BY CASE WHEN replayed THEN 0 ELSE 1 END, seq) AS rn
+FROM kept
+"""
+
+HOLD_AND_REPLAY_SQL = _EMA_SQL + """
+SELECT seq, sensor_id, replayed, m AS mean, v AS variance, n AS count,
+       m - 3.5 * sqrt(v) <= price AND price <= m + 3.5 * sqrt(v) AS accepted
+FROM rec
+"""
+
 EMA_ANOMALY_FILTER_SQL = _EMA_SQL + """
 SELECT seq, sensor_id, price, m AS mean, v AS variance, n AS count,
        m - 3.5 * sqrt(v) AS lower, m + 3.5 * sqrt(v) AS upper,

@@ -23,6 +23,13 @@ KEYS = {
     "assign_chunks": ["seq"],
     "chunk_moments": ["sensor_id", "chunk_id"],
     "sigma_filter_fixed": ["seq"],
+    "adaptive_sigma_filter": ["seq"],
+    "adaptive_model_update": ["sensor_id"],
+    "filter_audit": ["sensor_id", "chunk_id"],
+    "daily_counters": ["date"],
+    "discard_total": [],
+    "counters_for_day": ["date"],
+    "archive_clean_ticks": ["sensor_id", "ts", "price"],
     "seed_ema_state": ["sensor_id"],
     "route_by_model": ["seq"],
     "cap_held_ticks": ["seq"],
@@ -31,6 +38,7 @@ KEYS = {
     "ema_anomaly_filter_prior": ["seq"],
     "serving_upsert": ["sensor_id", "ts"],
     "acceptance_rate": [],
+    "hold_and_replay": ["seq"],
     "latest_prices": ["sensor_id"],
     "sensor_latency": ["sensor_id"],
     "minute_trend": ["sensor_id", "minute"],
