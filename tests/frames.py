@@ -35,13 +35,25 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def mismatches(spark_rows: pd.DataFrame, duck_rows: pd.DataFrame, key: list[str], tol: float = 1e-6) -> list[str]:
-    """Differences between two results, matched on ``key``; empty when equal."""
+def mismatches(spark_rows: pd.DataFrame, duck_rows: pd.DataFrame, key: list[str] | None, tol: float = 1e-6) -> list[str]:
+    """Differences between two results, matched on ``key``; empty when equal.
+
+    With ``key`` None the results have no key and are compared as multisets
+    of rows (values compared exactly).
+    """
     a = _normal(spark_rows)
     b = _normal(duck_rows)
     problems = []
     if sorted(a.columns) != sorted(b.columns):
         return [f"columns differ: {sorted(a.columns)} vs {sorted(b.columns)}"]
+    if key is None:
+        cols = sorted(a.columns)
+        left = sorted(tuple(str(v) for v in r) for r in a[cols].itertuples(index=False))
+        right = sorted(tuple(str(v) for v in r) for r in b[cols].itertuples(index=False))
+        if left != right:
+            extra = len(set(left) - set(right))
+            problems.append(f"rows differ: spark {len(left)}, sql {len(right)}, {extra} spark rows not in sql")
+        return problems
     if len(a) != len(b):
         problems.append(f"row counts differ: spark {len(a)} vs sql {len(b)}")
     if key:

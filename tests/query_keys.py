@@ -29,7 +29,7 @@ KEYS = {
     "daily_counters": ["date"],
     "discard_total": [],
     "counters_for_day": ["date"],
-    "archive_clean_ticks": ["sensor_id", "ts", "price"],
+    "archive_clean_ticks": None,
     "seed_ema_state": ["sensor_id"],
     "route_by_model": ["seq"],
     "cap_held_ticks": ["seq"],
