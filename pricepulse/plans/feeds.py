@@ -82,7 +82,7 @@ WHERE json_valid(payload)
 
 NORMALIZE_SPOT_SQL = f"""
 WITH m AS (SELECT DISTINCT ON (msg_id) msg_id, requested, payload, received_at FROM feed_messages WHERE feed = 'spot')
-SELECT msg_id, requested AS symbol, received_at AS ts,
+SELECT msg_id, requested AS symbol, received_at AT TIME ZONE 'UTC' AS ts,
        CAST(json_extract_string(payload, '$.data.amount') AS DOUBLE) AS price
 FROM m
 WHERE json_valid(payload)
@@ -94,7 +94,8 @@ WHERE json_valid(payload)
 NORMALIZE_PRICE_MAP_SQL = """
 WITH m AS (SELECT DISTINCT ON (msg_id) msg_id, payload, received_at FROM feed_messages
            WHERE feed = 'price_map' AND json_valid(payload) AND json_type(payload) = 'OBJECT')
-SELECT m.msg_id, j.key AS symbol, m.received_at AS ts, CAST(json_extract(j.value, '$.usd') AS DOUBLE) AS price
+SELECT m.msg_id, j.key AS symbol, m.received_at AT TIME ZONE 'UTC' AS ts,
+       CAST(json_extract(j.value, '$.usd') AS DOUBLE) AS price
 FROM m, json_each(m.payload) j
 WHERE json_type(j.value, '$.usd') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
 """

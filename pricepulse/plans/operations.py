@@ -39,7 +39,7 @@ WITH s AS (
            - TRY_CAST(json_extract(stats, '$.precpu_stats.system_cpu_usage') AS HUGEINT) AS dsys,
          coalesce(json_array_length(json_extract(stats, '$.cpu_stats.cpu_usage.percpu_usage')), 1) AS cores
   FROM container_stats)
-SELECT sample_id, container, taken_at,
+SELECT sample_id, container, taken_at AT TIME ZONE 'UTC' AS taken_at,
        round(coalesce(TRY_CAST(json_extract(stats, '$.memory_stats.usage') AS DOUBLE), 0) / 1048576.0, 2) AS mem_mb,
        round(coalesce((SELECT sum(TRY_CAST(json_extract(j.value, '$.rx_bytes') AS DOUBLE))
                        FROM json_each(json_extract(stats, '$.networks')) j), 0) / 1048576.0, 2) AS net_rx_mb,

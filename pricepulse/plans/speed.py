@@ -109,7 +109,7 @@ WHERE arrival_rank <= 1000
 
 CALIBRATION_GATE_SQL = """
 SELECT seq, sensor_id, ts, price FROM ({records})
-WHERE ingested_at >= (SELECT min(written_at) FROM model_snapshots
+WHERE ingested_at >= (SELECT min(written_at AT TIME ZONE 'UTC') FROM model_snapshots
                       WHERE json_valid(body) AND json_type(body) = 'OBJECT')
 """
 
@@ -190,7 +190,8 @@ SELECT sensor_id,
             ELSE TRY_CAST(entry ->> 'std_dev' AS DOUBLE) * TRY_CAST(entry ->> 'std_dev' AS DOUBLE) END AS variance,
        coalesce(TRY_CAST(TRY_CAST(entry ->> 'count' AS DOUBLE) AS BIGINT), 100) AS count,
        seeded_at
-FROM (SELECT sensor_id, arg_min(entry, (written_at, snapshot_id)) AS entry, min(written_at) AS seeded_at
+FROM (SELECT sensor_id, arg_min(entry, (written_at, snapshot_id)) AS entry,
+             min(written_at AT TIME ZONE 'UTC') AS seeded_at
       FROM ({entries}) GROUP BY sensor_id)
 """
 

@@ -10,10 +10,10 @@ import pandas as pd
 TABLES = ["assets", "feed_symbols", "feed_messages", "landed_ticks", "model_snapshots", "container_stats"]
 
 
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with each stored table registered as a view (UTC)."""
+def duck(data_dir: str, zone: str = "UTC") -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with each stored table registered as a view."""
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con.execute(f"SET TimeZone='{zone}'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
