@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricepulse.llm.common import stored
 from pricepulse.runtime import scratch_path
 
 
@@ -90,8 +91,10 @@ def _findings(versions: DataFrame, text: str, ledger: str | None, rules: tuple[R
     unseen = blobs.join(seen, "blob", "left_anti").dropDuplicates(["blob"])
     found = unseen.select("blob", find_spans(F.col("text"), rules).alias("spans"), F.lit(version).alias("rules"))
     found.write.mode("append").parquet(ledger)
-    # A blob that two scans recorded at the same time is in the ledger twice, with the same findings.
-    return _ledger(versions, ledger).where((F.col("rules") == version) & (F.size("spans") > 0)).dropDuplicates(["blob"])
+    # A blob that two scans recorded at the same time is in the ledger twice, with the same findings.  Written apart,
+    # they can be joined to any number of paths: Spark splits the partition of a text that very many paths hold.
+    known = _ledger(versions, ledger).where((F.col("rules") == version) & (F.size("spans") > 0))
+    return stored(known.dropDuplicates(["blob"]), "secret-findings")
 
 
 def scan(versions: DataFrame, path: str = "path", text: str = "text", ledger: str | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
