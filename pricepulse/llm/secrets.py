@@ -88,7 +88,8 @@ def _findings(versions: DataFrame, text: str, ledger: str | None, rules: tuple[R
     version = rule_version(rules)
     seen = _ledger(versions, ledger).where(F.col("rules") == version).select("blob")
     blobs = versions.select(_blob(text).alias("blob"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    unseen = blobs.join(seen, "blob", "left_anti").dropDuplicates(["blob"])
+    # Copies go first, as tasks drop their own before the texts are shuffled.
+    unseen = blobs.dropDuplicates(["blob"]).join(seen, "blob", "left_anti")
     found = unseen.select("blob", find_spans(F.col("text"), rules).alias("spans"), F.lit(version).alias("rules"))
     found.write.mode("append").parquet(ledger)
     # A blob that two scans recorded at the same time is in the ledger twice, with the same findings.  Written apart,
