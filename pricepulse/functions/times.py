@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Accepted wire form: date, 'T' or one space, time, optional 1-6 digit
 # fraction, optional trailing 'Z'.
-ISO_TICK_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+ISO_TICK_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?\z"
 
 MICROS_PER_SECOND = 1_000_000
 

@@ -9,22 +9,18 @@ within a chunk, and after the chunk the kept prices are folded into it with
 Chan's formula (see ``baseline.fold_moments``).  Rejected ticks never change
 the state, so each chunk depends on every earlier one.
 
-That dependency is sequential per sensor.  Two plans compute it:
-
-* Small inputs: ticks are hash-partitioned by sensor and sorted, and
-  ``mapInPandas`` walks Arrow batches carrying one open chunk of state.
-* Large inputs (by Catalyst's size estimate): the per-tick work runs in
-  parallel and only one row per chunk goes through the sequential step.
-  (1) Chunk ids come from the skew-safe positions of ``series``, and each
-  chunk becomes one row holding its sorted non-NULL prices.  (2) A fold
-  over those chunk rows, per sensor in chunk order, finds each chunk's kept
-  prices with a binary search on the sorted prices (re-checked with the
-  exact rule) and carries the state.  (3) The chunk states are joined back
-  to the ticks on (sensor, chunk) -- a key that spreads a hot sensor -- and
-  every tick is judged with the same expression.
-
-Memory per task is bounded in both plans; a sensor's series is never
-materialised as one group.
+That dependency is sequential per sensor, but only one row per chunk has to go
+through it:
+
+1. Chunk ids come from the skew-safe positions of ``series``, and each chunk
+   becomes one row holding its sorted non-NULL prices.
+2. A fold over those chunk rows, per sensor in chunk order, finds each chunk's
+   kept prices with a binary search on the sorted prices (re-checked with the
+   exact rule) and carries the state.
+3. The chunk states are joined back to the ticks on (sensor, chunk) -- a key
+   that spreads a hot sensor -- and every tick is judged with the same expression.
+
+Memory per task is bounded; a sensor's series is never materialised as one group.
 """
 
 from __future__ import annotations
@@ -35,8 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from pricepulse.operators.series import BUCKET_SECONDS, PLAIN_WINDOW_BYTES, fits_one_task, with_positions
-from pricepulse.runtime import broadcast_if_small
+from pricepulse.operators.series import BUCKET_SECONDS, with_positions
 
 SIGMA = 3.5
 CHUNK_SIZE = 200
@@ -79,7 +74,7 @@ def within_sigma(
 
 def sigma_filter_fixed(ticks: DataFrame, model: DataFrame, k: float = SIGMA) -> DataFrame:
     """Keep ticks within ``k`` deviations of a fixed per-sensor baseline."""
-    m = broadcast_if_small(model.select("sensor_id", "count", "mean", "variance"))
+    m = model.select("sensor_id", "count", "mean", "variance")
     j = ticks.join(m, "sensor_id", "left")
     return j.select(
         "seq",
@@ -93,134 +88,17 @@ def assign_chunks(
     ticks: DataFrame,
     size: int = CHUNK_SIZE,
     bucket_seconds: int = BUCKET_SECONDS,
-    plain_below: int = PLAIN_WINDOW_BYTES,
 ) -> DataFrame:
     """Number each sensor's ticks in ``(ts, seq)`` order and cut chunks of ``size``.
 
     Keeps the input columns and adds ``row_number`` and ``chunk_id``.
     """
     return (
-        with_positions(ticks, name="row_number", bucket_seconds=bucket_seconds, plain_below=plain_below)
+        with_positions(ticks, name="row_number", bucket_seconds=bucket_seconds)
         .withColumn("chunk_id", F.floor((F.col("row_number") - 1) / int(size)).cast("bigint"))
     )
 
 
-def _fold_chunks(k: float, min_count: int, size: int, extra: list[str]):
-    """Build the per-partition fold for ``mapInPandas``.
-
-    Rows arrive sorted by (sensor_id, ts, seq).  The fold numbers each
-    sensor's rows, cuts chunks of ``size``, and keeps at most one open chunk
-    across Arrow batches.  Each closed chunk is judged with the state at its
-    start and emitted with both the judging state and the state after it.
-    The closure holds only plain values and numpy/pandas.
-    """
-
-    def close(sensor, first_row, seqs, prices, carried, state, out):
-        n, m, v = state
-        has = ~np.isnan(prices)
-        if n < min_count or v <= 0:
-            kept = has
-        else:
-            with np.errstate(invalid="ignore"):
-                kept = has & (np.abs(prices - m) <= k * np.sqrt(v))
-        vals = prices[kept]
-        b = vals.size
-        after = state
-        if b:
-            mb = float(vals.mean())
-            vb = float(((vals - mb) ** 2).mean())
-            total = n + b
-            after = (total, (m * n + mb * b) / total, (v * n + vb * b + (mb - m) ** 2 * n * b / total) / total)
-        rows = seqs.size
-        out.append(
-            (
-                seqs,
-                np.full(rows, sensor, dtype=object),
-                np.full(rows, first_row // size, dtype="int64"),
-                kept,
-                (n, m, v),
-                after,
-                carried,
-            )
-        )
-        return after
-
-    def emit(out):
-        seqs = np.concatenate([o[0] for o in out])
-        counts = [o[0].size for o in out]
-        frame = pd.DataFrame(
-            {
-                "seq": seqs,
-                "sensor_id": np.concatenate([o[1] for o in out]),
-                "chunk_id": np.concatenate([o[2] for o in out]),
-                "kept": np.concatenate([o[3] for o in out]),
-                "n": np.repeat([o[4][0] for o in out], counts),
-                "m": np.repeat([o[4][1] for o in out], counts),
-                "v": np.repeat([o[4][2] for o in out], counts),
-                "n_after": np.repeat([o[5][0] for o in out], counts),
-                "m_after": np.repeat([o[5][1] for o in out], counts),
-                "v_after": np.repeat([o[5][2] for o in out], counts),
-            }
-        )
-        for j, c in enumerate(extra):
-            frame[c] = pd.concat([o[6][j] for o in out], ignore_index=True)
-        return frame
-
-    def fold(batches):
-        sensor = None
-        state = None
-        row = 0  # rows of the current sensor seen so far
-        open_seq = np.empty(0, dtype="int64")
-        open_price = np.empty(0)
-        open_extra = [pd.Series(dtype=object) for _ in extra]
-        for batch in batches:
-            if batch.empty:
-                continue
-            sid = batch["sensor_id"].to_numpy(dtype=object)
-            seq = batch["seq"].to_numpy(dtype="int64")
-            price = batch["price"].to_numpy(dtype="float64", na_value=np.nan)
-            seed_n = batch["seed_n"].to_numpy()
-            seed_m = batch["seed_m"].to_numpy()
-            seed_v = batch["seed_v"].to_numpy()
-            carried = [batch[c].reset_index(drop=True) for c in extra]
-            starts = np.flatnonzero(np.r_[True, sid[1:] != sid[:-1]])
-            ends = np.r_[starts[1:], len(batch)]
-            out = []
-            for s, e in zip(starts, ends):
-                if sid[s] != sensor:
-                    if open_seq.size:
-                        state = close(sensor, row - open_seq.size, open_seq, open_price, open_extra, state, out)
-                    sensor, row = sid[s], 0
-                    state = (int(seed_n[s]), float(seed_m[s]), float(seed_v[s]))
-                    open_seq, open_price = np.empty(0, dtype="int64"), np.empty(0)
-                    open_extra = [pd.Series(dtype=object) for _ in extra]
-                i = s
-                while i < e:
-                    take = min(size - open_seq.size, e - i)
-                    open_seq = np.concatenate([open_seq, seq[i : i + take]])
-                    open_price = np.concatenate([open_price, price[i : i + take]])
-                    open_extra = [
-                        pd.concat([o, col.iloc[i : i + take]], ignore_index=True)
-                        if o.size
-                        else col.iloc[i : i + take].reset_index(drop=True)
-                        for o, col in zip(open_extra, carried)
-                    ]
-                    row += take
-                    i += take
-                    if open_seq.size == size:
-                        state = close(sensor, row - size, open_seq, open_price, open_extra, state, out)
-                        open_seq, open_price = np.empty(0, dtype="int64"), np.empty(0)
-                        open_extra = [pd.Series(dtype=object) for _ in extra]
-            if out:
-                yield emit(out)
-        if open_seq.size:
-            out = []
-            close(sensor, row - open_seq.size, open_seq, open_price, open_extra, state, out)
-            yield emit(out)
-
-    return fold
-
-
 CHUNK_STATES = StructType(
     [
         StructField("sensor_id", StringType()),
@@ -273,9 +151,9 @@ def _fold_chunk_rows(k: float, min_count: int):
 
 
 def _chunked_plan(ticks: DataFrame, seed: DataFrame, k: float, size: int, min_count: int, extra: list[str]) -> DataFrame:
-    """The large-input plan: parallel chunk summaries, sequential chunk fold, parallel judgement."""
+    """Parallel chunk summaries, sequential chunk fold, parallel judgement."""
     cols = ["seq", "sensor_id", "ts", "price", *[c for c in extra if c not in ("ts", "price")]]
-    chunks = assign_chunks(ticks.select(*cols), size, plain_below=0)
+    chunks = assign_chunks(ticks.select(*cols), size)
     summaries = chunks.groupBy("sensor_id", "chunk_id").agg(F.array_sort(F.collect_list("price")).alias("prices"))
     ready = summaries.join(seed, "sensor_id", "left").select(
         "sensor_id",
@@ -304,7 +182,6 @@ def adaptive_sigma_filter(
     size: int = CHUNK_SIZE,
     min_count: int = MIN_COUNT,
     extra: tuple[str, ...] = (),
-    plain_below: int = PLAIN_WINDOW_BYTES,
 ) -> DataFrame:
     """Judge each tick with the chunk-start state of its sensor's adaptive baseline.
 
@@ -312,38 +189,17 @@ def adaptive_sigma_filter(
     ``seed`` has sensor_id, count, mean, variance; sensors without a seed
     start from (0, 0, 0).  Returns ``VERDICTS``: the judging state (n, m, v)
     and the state after the tick's chunk (n_after, m_after, v_after).
-    Chunks are cut inside the fold, so the plan is one shuffle by sensor and
-    one sort, followed by the Arrow-batched fold.  ``extra`` columns of
+    Only one row per chunk goes through the sequential fold.  ``extra`` columns of
     ``ticks`` ride along to the output, so callers never join back on seq.
     """
-    s = broadcast_if_small(
-        seed.select(
-            "sensor_id",
-            F.col("count").cast("bigint").alias("seed_n"),
-            F.col("mean").cast("double").alias("seed_m"),
-            F.col("variance").cast("double").alias("seed_v"),
-        )
-    )
-    carried = [c for c in dict.fromkeys(extra) if c not in ("seq", "sensor_id")]
-    if not fits_one_task(ticks, plain_below):
-        return _chunked_plan(ticks, s, k, size, min_count, carried)
-    ready = ticks.select("seq", "sensor_id", "ts", "price", *[c for c in carried if c not in ("ts", "price")]).join(
-        s, "sensor_id", "left"
-    ).select(
-        "seq",
+    s = seed.select(
         "sensor_id",
-        "ts",
-        "price",
-        *[c for c in carried if c not in ("ts", "price")],
-        F.coalesce("seed_n", F.lit(0).cast("bigint")).alias("seed_n"),
-        F.coalesce("seed_m", F.lit(0.0)).alias("seed_m"),
-        F.coalesce("seed_v", F.lit(0.0)).alias("seed_v"),
+        F.col("count").cast("bigint").alias("seed_n"),
+        F.col("mean").cast("double").alias("seed_m"),
+        F.col("variance").cast("double").alias("seed_v"),
     )
-    ordered = ready.repartition("sensor_id").sortWithinPartitions("sensor_id", "ts", "seq")
-    if "ts" not in carried:
-        ordered = ordered.drop("ts")
-    schema = StructType(VERDICTS.fields + [ready.schema[c] for c in carried])
-    return ordered.mapInPandas(_fold_chunks(k, min_count, size, carried), schema)
+    carried = [c for c in dict.fromkeys(extra) if c not in ("seq", "sensor_id")]
+    return _chunked_plan(ticks, s, k, size, min_count, carried)
 
 
 def model_after_filter(verdicts: DataFrame, seed: DataFrame) -> DataFrame:
@@ -423,3 +279,28 @@ def daily_counters(verdicts: DataFrame, incomplete: DataFrame) -> DataFrame:
         )
         .withColumn("total_processed", F.col("total_clean") + F.col("total_discarded"))
     )
+
+
+def rejection_episodes(verdicts: DataFrame) -> DataFrame:
+    """Runs of consecutive rejected ticks per sensor, in ``(ts, seq)`` order.
+
+    ``verdicts`` carry ts and price; ticks without a price neither end an
+    episode nor count in it.  ``max_sigma`` is the greatest distance from the
+    judging mean in deviations; ``open`` tells that no kept tick follows.
+    Rejected ticks of one run share the difference between their position
+    among all ticks and among the rejected ones.
+    """
+    ticks = with_positions(verdicts.where(F.col("price").isNotNull()), name="_pos")
+    ends = ticks.groupBy("sensor_id").agg(F.max("_pos").alias("_end"))
+    rejected = with_positions(ticks.where(~F.col("kept")), name="_nth").withColumn("_run", F.col("_pos") - F.col("_nth"))
+    episodes = rejected.groupBy("sensor_id", "_run").agg(
+        F.min_by("seq", "_pos").alias("first_seq"),
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("ticks"),
+        F.max(F.abs(F.col("price") - F.col("m")) / F.sqrt("v")).alias("max_sigma"),
+        F.max("_pos").alias("_last"),
+    )
+    return episodes.join(ends, "sensor_id").select(
+        "sensor_id", "first_seq", "start_ts", "end_ts", "ticks", "max_sigma", (F.col("_last") == F.col("_end")).alias("open")
+    )

@@ -19,7 +19,7 @@ walks Arrow batches with O(1) state per sensor.
 A hot sensor is not left to one task.  After warm-up every tick multiplies
 the weight of the older state by 0.9, so after ``LOOKBACK`` ticks that
 weight (0.9^1000 ~ 1.7e-46) is far below double precision: the state is
-determined by the last ``LOOKBACK`` ticks alone.  For large inputs each
+determined by the last ``LOOKBACK`` ticks alone.  Each
 sensor's series is therefore cut into blocks of positions; every block is
 folded from ``LOOKBACK`` ticks before its start (with the exact count at that
 position), and those look-back ticks are dropped from the output.  The
@@ -35,10 +35,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from pricepulse.operators.series import BLOCK_ROWS, PLAIN_WINDOW_BYTES, fits_one_task, with_positions
-from pricepulse.runtime import broadcast_if_small
+from pricepulse.operators.series import BLOCK_ROWS, with_positions
 from pricepulse.sources.models import snapshot_entries
 
 SIGMA = 3.5
@@ -93,10 +92,10 @@ def seed_ema_state(entries: DataFrame, existing: DataFrame | None = None) -> Dat
     return kept.unionByName(seeded.join(kept.select("sensor_id"), "sensor_id", "left_anti"))
 
 
-def _ema_fold(k: float, prior: bool, extra: list[str], blocked: bool = False):
+def _ema_fold(k: float, prior: bool, extra: list[str]):
     """Per-partition fold over rows sorted by (sensor_id[, _block], order...).
 
-    The state restarts at every new sensor (and, when ``blocked``, every new
+    The state restarts at every new sensor (and every new
     block) from that row's seed columns; look-back rows are scored but not
     emitted.  The closure holds only plain values.
     """
@@ -110,7 +109,7 @@ def _ema_fold(k: float, prior: bool, extra: list[str], blocked: bool = False):
             if batch.empty:
                 continue
             sid = batch["sensor_id"].to_numpy()
-            blk = batch["_block"].to_numpy() if blocked else np.zeros(len(batch), dtype="int64")
+            blk = batch["_block"].to_numpy()
             price = batch["price"].to_numpy(dtype="float64")
             seed_m = batch["seed_mean"].to_numpy(dtype="float64")
             seed_v = batch["seed_variance"].to_numpy(dtype="float64")
@@ -153,8 +152,7 @@ def _ema_fold(k: float, prior: bool, extra: list[str], blocked: bool = False):
             )
             for c in extra:
                 out[c] = batch[c].to_numpy()
-            if blocked:
-                out = out[batch["_shift"].to_numpy() == 0]
+            out = out[batch["_shift"].to_numpy() == 0]
             yield out
 
     return fold
@@ -169,40 +167,31 @@ def ema_scores(
     extra: tuple[str, ...] = (),
     block_rows: int = BLOCK_ROWS,
     lookback: int = LOOKBACK,
-    plain_below: int = PLAIN_WINDOW_BYTES,
 ) -> DataFrame:
     """Score ticks of seeded sensors with the EMA rule, one row per tick.
 
     ``ticks`` need seq, sensor_id, price (non-NULL) and the ``order`` columns;
     ``seed`` is ``seed_ema_state`` output.  Ticks of sensors without a seed
     give no row.  ``extra`` columns of ``ticks`` are carried to the output.
-    Inputs larger than ``plain_below`` (estimated) whose order leads with a
-    timestamp or an integer key are scored in blocks of ``block_rows``
-    positions with ``lookback`` rows of look-back each, so no sensor is one
-    task.
+    The order leads with a timestamp or an integer key.  Each series is scored
+    in blocks of ``block_rows`` positions with ``lookback`` rows of look-back,
+    so no sensor is one task.
     """
     if bounds not in ("posterior", "prior"):
         raise ValueError("bounds must be 'posterior' or 'prior'")
-    s = broadcast_if_small(
-        seed.select(
-            "sensor_id",
-            F.col("mean").alias("seed_mean"),
-            F.col("variance").alias("seed_variance"),
-            F.col("count").cast("bigint").alias("seed_count"),
-        )
+    s = seed.select(
+        "sensor_id",
+        F.col("mean").alias("seed_mean"),
+        F.col("variance").alias("seed_variance"),
+        F.col("count").cast("bigint").alias("seed_count"),
     )
     cols = ["seq", "sensor_id", "price", *order, *extra]
     cols = list(dict.fromkeys(cols))
     ready = ticks.select(*cols).join(s, "sensor_id", "inner")
     schema = StructType(SCORES.fields + [ticks.schema[c] for c in extra])
-    lead = ticks.schema[order[0]].dataType
-    splittable = isinstance(lead, (TimestampType, LongType)) and len(order) <= 2
-    if not splittable or fits_one_task(ready, plain_below):
-        ordered = ready.repartition("sensor_id").sortWithinPartitions("sensor_id", *order)
-        return ordered.mapInPandas(_ema_fold(k, bounds == "prior", list(extra)), schema)
     if lookback >= block_rows:
         raise ValueError("lookback must be smaller than the block size")
-    positioned = with_positions(ready, order=order, name="_pos", plain_below=0)
+    positioned = with_positions(ready, order=order, name="_pos")
     p0 = F.col("_pos") - 1
     tail = F.pmod(p0, F.lit(block_rows)) >= block_rows - lookback
     blocked = positioned.withColumn(
@@ -213,12 +202,12 @@ def ema_scores(
     # seed and are forgotten within the look-back.
     blocked = blocked.withColumn("seed_count", F.col("seed_count") + F.col("_pos") - 1)
     ordered = blocked.repartition("sensor_id", "_block").sortWithinPartitions("sensor_id", "_block", "_pos")
-    return ordered.mapInPandas(_ema_fold(k, bounds == "prior", list(extra), blocked=True), schema)
+    return ordered.mapInPandas(_ema_fold(k, bounds == "prior", list(extra)), schema)
 
 
 def route_by_model(ticks: DataFrame, model: DataFrame) -> DataFrame:
     """Route ticks of modelled sensors to 'score' and the rest to 'hold'."""
-    ids = broadcast_if_small(model.select("sensor_id").distinct().withColumn("_has", F.lit(True)))
+    ids = model.select("sensor_id").distinct().withColumn("_has", F.lit(True))
     j = ticks.where(F.col("sensor_id").isNotNull()).join(ids, "sensor_id", "left")
     return j.select(
         "seq", "sensor_id", F.when(F.col("_has"), "score").otherwise("hold").alias("route")
@@ -227,7 +216,7 @@ def route_by_model(ticks: DataFrame, model: DataFrame) -> DataFrame:
 
 def unmodelled(ticks: DataFrame, model: DataFrame) -> DataFrame:
     """Ticks of sensors without a model entry (anti-join to the size-checked model ids)."""
-    ids = broadcast_if_small(model.select("sensor_id").distinct())
+    ids = model.select("sensor_id").distinct()
     return ticks.join(ids, "sensor_id", "left_anti")
 
 
@@ -277,7 +266,7 @@ def hold_and_replay(records: DataFrame, snapshots: DataFrame, limit: int = HELD_
     state = seed_ema_state(seeds.select("sensor_id", "entry"))
     scorable = records.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("price").isNotNull())
     timed = scorable.select("seq", "sensor_id", "ts", "price", "ingested_at").join(
-        broadcast_if_small(seeds.select("sensor_id", "seeded_at")), "sensor_id"
+        seeds.select("sensor_id", "seeded_at"), "sensor_id"
     )
     timed = timed.withColumn("replayed", F.coalesce(F.col("ingested_at") < F.col("seeded_at"), F.lit(False)))
     held = cap_held_ticks(timed.where("replayed").select("seq", "sensor_id", "price", "ts"), limit, extra=("ts",))

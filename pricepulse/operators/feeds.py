@@ -19,12 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricepulse.functions.times import iso_text
-from pricepulse.operators.series import PLAIN_WINDOW_BYTES, ordered_frames
-from pricepulse.runtime import broadcast_if_small
+from pricepulse.operators.series import ordered_frames
 
 # A plain finite decimal number written as text: digits with an optional
 # fraction and sign; no exponent, grouping commas, NaN or infinity.
-PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+PLAIN_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
+# Epoch milliseconds of the years 1 to 9999, which timestamps can hold.
+EPOCH_MILLIS = (-62_135_596_800_000, 253_402_300_799_999)
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 SOURCES = {"trade": "TradeStream", "spot": "SpotPoll", "price_map": "PriceMap"}
@@ -40,6 +41,11 @@ def _is_number(type_name: Column) -> Column:
     return type_name.isin(*INTEGER_TYPES, "FLOAT", "DOUBLE") | type_name.startswith("DECIMAL")
 
 
+def _finite(price: Column) -> Column:
+    """Whether a parsed number is one: text such as 400 digits reads as infinity."""
+    return F.abs(price) < float("inf")
+
+
 def _messages(messages: DataFrame, feed: str) -> DataFrame:
     """One row per message id of ``feed`` (redelivered copies are identical)."""
     return messages.where(F.col("feed") == feed).dropDuplicates(["msg_id"])
@@ -57,6 +63,7 @@ def normalize_trades(messages: DataFrame) -> DataFrame:
         & (_json_type(v, "$.data.s") == "STRING")
         & _json_type(v, "$.data.E").isin(*INTEGER_TYPES)
         & (_json_type(v, "$.data.p") == "STRING")
+        & F.try_variant_get(v, "$.data.E", "bigint").between(*EPOCH_MILLIS)
         & p_text.rlike(PLAIN_DECIMAL)
     )
     return m.where(F.coalesce(ok, F.lit(False))).select(
@@ -65,7 +72,7 @@ def normalize_trades(messages: DataFrame) -> DataFrame:
         F.timestamp_millis(F.try_variant_get(v, "$.data.E", "bigint")).alias("ts"),
         p_text.cast("double").alias("price"),
         "received_at",
-    )
+    ).where(_finite(F.col("price")))
 
 
 def normalize_spot(messages: DataFrame) -> DataFrame:
@@ -83,7 +90,7 @@ def normalize_spot(messages: DataFrame) -> DataFrame:
         .otherwise(F.try_variant_get(v, "$.data.amount", "double"))
         .alias("price"),
         "received_at",
-    )
+    ).where(_finite(F.col("price")))
 
 
 def normalize_price_map(messages: DataFrame) -> DataFrame:
@@ -101,7 +108,7 @@ def normalize_price_map(messages: DataFrame) -> DataFrame:
         F.col("received_at").alias("ts"),
         F.try_variant_get(F.col("_v"), "$.usd", "double").alias("price"),
         "received_at",
-    )
+    ).where(_finite(F.col("price")))
 
 
 def map_feed_symbols(trades: DataFrame, spots: DataFrame, price_maps: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -114,12 +121,12 @@ def map_feed_symbols(trades: DataFrame, spots: DataFrame, price_maps: DataFrame,
         .unionByName(spots.withColumn("feed", F.lit("spot")))
         .unionByName(price_maps.withColumn("feed", F.lit("price_map")))
     )
-    sym = broadcast_if_small(symbols.select("feed", "symbol", "sensor_id"))
+    sym = symbols.select("feed", "symbol", "sensor_id")
     j = rows.join(sym, ["feed", "symbol"], "left")
     return j.where((F.col("feed") != "trade") | F.col("sensor_id").isNotNull())
 
 
-def dedup_consecutive_trades(trades: DataFrame, plain_below: int = PLAIN_WINDOW_BYTES) -> DataFrame:
+def dedup_consecutive_trades(trades: DataFrame) -> DataFrame:
     """Drop a trade whose time equals the previous trade of its sensor in arrival order.
 
     Arrival order is (received_at, msg_id).  Only adjacent repeats count.  The
@@ -129,7 +136,7 @@ def dedup_consecutive_trades(trades: DataFrame, plain_below: int = PLAIN_WINDOW_
     def previous(spec):
         return {"_prev_ts": F.lag("ts", 1).over(spec)}
 
-    out = ordered_frames(trades, [previous], halo=1, order=("received_at", "msg_id"), plain_below=plain_below)
+    out = ordered_frames(trades, [previous], halo=1, order=("received_at", "msg_id"))
     keep = F.col("_prev_ts").isNull() | (F.col("ts") != F.col("_prev_ts"))
     return out.where(keep).drop("_prev_ts", "pos")
 
@@ -146,7 +153,7 @@ def feed_ticks(mapped: DataFrame, assets: DataFrame, dedup: bool = True) -> Data
         trades = dedup_consecutive_trades(trades)
     polled = mapped.where(F.col("feed") != "trade")
     ticks = trades.unionByName(polled)
-    names = broadcast_if_small(assets.select("sensor_id", F.col("name").alias("_name")))
+    names = assets.select("sensor_id", F.col("name").alias("_name"))
     j = ticks.join(names, "sensor_id", "left")
     source = F.create_map(*[F.lit(x) for kv in SOURCES.items() for x in kv])[F.col("feed")]
     return j.select(

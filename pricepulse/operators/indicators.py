@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from pricepulse.operators.series import BLOCK_ROWS, BUCKET_SECONDS, PLAIN_WINDOW_BYTES, ordered_frames
+from pricepulse.operators.series import BLOCK_ROWS, BUCKET_SECONDS, ordered_frames
 
 RSI_ROWS = 15
 BAND_ROWS = 21
@@ -39,12 +39,11 @@ def with_indicators(
     momentum_lag: int = MOMENTUM_LAG,
     block_rows: int = BLOCK_ROWS,
     bucket_seconds: int = BUCKET_SECONDS,
-    plain_below: int = PLAIN_WINDOW_BYTES,
 ) -> DataFrame:
     """Add ``pos`` and the indicator columns to each tick.
 
     ``ticks`` needs ``seq`` and non-NULL ``sensor_id``, ``ts`` and ``price``.
-    ``block_rows``, ``bucket_seconds`` and ``plain_below`` tune how a long
+    ``block_rows`` and ``bucket_seconds`` tune how a long
     series is split across tasks; they never change the result.
     """
     # The RSI frame averages gains, and each gain looks one row further back.
@@ -77,7 +76,6 @@ def with_indicators(
         halo,
         block_rows=block_rows,
         bucket_seconds=bucket_seconds,
-        plain_below=plain_below,
     )
     rs = F.when(F.col("_al") > 0, F.col("_ag") / F.col("_al")).otherwise(F.lit(100.0))
     back = F.col("_p_back")

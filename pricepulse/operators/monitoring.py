@@ -90,3 +90,18 @@ def landed_file_inventory(landed: DataFrame) -> DataFrame:
         F.min("lo").alias("first_ingest"),
         F.max("hi").alias("last_ingest"),
     )
+
+
+def source_price_gaps(ticks: DataFrame) -> DataFrame:
+    """Average price of each feed by sensor and hour, where at least two feeds have ticks, and how far they lie apart.
+
+    ``ticks`` need non-NULL sensor_id, ts and price.  The ratio of the
+    greatest to the least average is NULL when the least is not positive.
+    """
+    feeds = {"trade_price": "TradeStream", "spot_price": "SpotPoll", "map_price": "PriceMap"}
+    averages = ticks.groupBy("sensor_id", F.date_trunc("hour", "ts").alias("hour")).agg(
+        *[F.avg(F.when(F.col("source") == source, F.col("price"))).alias(name) for name, source in feeds.items()]
+    )
+    present = sum(F.col(name).isNotNull().cast("int") for name in feeds)
+    least = F.least(*feeds)
+    return averages.where(present >= 2).withColumn("price_ratio", F.when(least > 0, F.greatest(*feeds) / least))

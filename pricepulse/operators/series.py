@@ -16,12 +16,6 @@ in a single task.  Instead:
 
 Both steps shuffle on keys that spread a hot sensor over many tasks.
 
-For small inputs the split costs more in extra stages than it saves, so
-``ordered_frames`` and ``with_positions`` first ask Catalyst for the input's
-estimated size: below ``PLAIN_WINDOW_BYTES`` no sensor can outgrow one task,
-and a single ``Window.partitionBy(sensor)`` pass (one shuffle, one sort) is
-used instead.  The decision is made from plan statistics, without running a
-job.
 """
 
 from __future__ import annotations
@@ -39,23 +33,6 @@ BUCKET_KEYS = 1_000_000
 # Positions per block for row-frame windows.  A block is one window
 # partition; at this size it sorts in memory on any executor.
 BLOCK_ROWS = 200_000
-# Estimated input size below which a whole series may be sorted in one task.
-PLAIN_WINDOW_BYTES = 1 << 30
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (an upper bound for scans), or None."""
-    try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return int(size) if isinstance(size, int) else int(size.toString())
-    except Exception:
-        return None
-
-
-def fits_one_task(df: DataFrame, limit: int = PLAIN_WINDOW_BYTES) -> bool:
-    """True when the whole input is small enough that any one series fits a task."""
-    size = estimated_bytes(df)
-    return size is not None and size <= limit
 
 
 def with_positions(
@@ -64,7 +41,6 @@ def with_positions(
     order: tuple[str, ...] = ("ts", "seq"),
     bucket_seconds: int = BUCKET_SECONDS,
     name: str = "pos",
-    plain_below: int = PLAIN_WINDOW_BYTES,
 ) -> DataFrame:
     """Add ``name``: 1-based row number of each tick within its ``key``.
 
@@ -72,8 +48,6 @@ def with_positions(
     ties.  Buckets are ``bucket_seconds`` of time, or ``BUCKET_KEYS`` key
     values for an integer lead column.
     """
-    if fits_one_task(ticks, plain_below):
-        return ticks.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
     lead = F.col(order[0])
     if isinstance(ticks.schema[order[0]].dataType, TimestampType):
         bucket = F.floor(F.unix_micros(lead) / (bucket_seconds * 1_000_000))
@@ -88,7 +62,7 @@ def with_positions(
     local = Window.partitionBy(key, "_bucket").orderBy(*order)
     return (
         t.join(offsets, [key, "_bucket"])
-        .withColumn(name, F.col("_offset") + F.row_number().over(local))
+        .withColumn(name, (F.col("_offset") + F.row_number().over(local)).cast("long"))
         .drop("_bucket", "_offset")
     )
 
@@ -132,18 +106,7 @@ def ordered_frames(
     pos: str = "pos",
     block_rows: int = BLOCK_ROWS,
     bucket_seconds: int = BUCKET_SECONDS,
-    plain_below: int = PLAIN_WINDOW_BYTES,
 ) -> DataFrame:
-    """Positions plus row-frame window stages over each sensor's ordered series.
-
-    Small inputs use one window partitioned by sensor; large ones the
-    bucketed positions and halo blocks above.  Both give identical results.
-    """
-    if fits_one_task(ticks, plain_below):
-        spec = Window.partitionBy(key).orderBy(*order)
-        out = ticks.withColumn(pos, F.row_number().over(spec))
-        for stage in stages:
-            out = out.withColumns(stage(spec))
-        return out
-    positioned = with_positions(ticks, key, order, bucket_seconds, pos, plain_below=0)
+    """Positions plus row-frame window stages over each sensor's ordered series."""
+    positioned = with_positions(ticks, key, order, bucket_seconds, pos)
     return over_recent_rows(positioned, stages, halo, key, pos, block_rows)

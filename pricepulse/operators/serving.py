@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pricepulse.functions.numeric import exact_average
 from pricepulse.functions.times import minute_label, utc_literal
-from pricepulse.runtime import broadcast_if_small
 
 VIEW_AS_OF = "2026-03-31 12:00:00"
 TREND_HOURS = 24
@@ -109,7 +108,7 @@ def sensor_directory(assets: DataFrame, symbols: DataFrame) -> DataFrame:
         F.min(F.when(F.col("feed") == "spot", F.col("symbol"))).alias("spot_symbol"),
         F.min(F.when(F.col("feed") == "price_map", F.col("symbol"))).alias("price_map_symbol"),
     )
-    return assets.join(broadcast_if_small(per_feed), "sensor_id", "left").select(
+    return assets.join(per_feed, "sensor_id", "left").select(
         "sensor_id",
         F.coalesce("name", F.lit("Unknown")).alias("name"),
         "ticker",

@@ -6,7 +6,7 @@ Store layout under ``store``::
     daily/date=.../         daily metrics, with first/last order keys for merging
     counters/date=.../      clean, discarded and processed totals
     archive/increment=.../date=.../   clean ticks
-    seen/increment=<i>/     the seqs increment i processed (redelivery window)
+    seen/increment=<i>/     the seqs increment i processed, by send date
     work/increment=<i>/     staged intermediates of increment i
     applied/increment=<i>/  commit marker of increment i
 
@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from pricepulse.functions.times import parse_utc, utc_literal
 from pricepulse.operators import chunk_filter, daily, indicators
@@ -36,12 +36,7 @@ from pricepulse.sources.tables import LANDED_TICKS, read_parquet, read_table
 from pricepulse.streaming.sinks import with_trigger
 
 JOB_SPLIT = "2026-03-16 00:00:00"
-# A redelivered message whose copy lands within this many later increments
-# is recognised and skipped; the state kept for it is the seqs of that many
-# increments.
-REDELIVERY_INCREMENTS = 12
-
-SEEN = StructType([StructField("seq", LongType()), StructField("increment", LongType())])
+SEEN = StructType([StructField("seq", LongType()), StructField("increment", LongType()), StructField("sent_on", DateType())])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -91,22 +86,23 @@ def run_increment(
     base_snapshots: DataFrame | None = None,
     k: float = chunk_filter.SIGMA,
     size: int = chunk_filter.CHUNK_SIZE,
-    redelivery_increments: int = REDELIVERY_INCREMENTS,
 ) -> bool:
     """Apply one increment of landed lines to the store; False if already applied.
 
-    Messages already processed by one of the previous
-    ``redelivery_increments`` increments are skipped.
+    Messages that any earlier increment processed are skipped, however late a
+    copy lands: a copy repeats its send time, so only the processed messages of
+    the send dates in this increment are read.
     """
     store = store.rstrip("/")
     marker = f"{store}/applied/increment={int(increment)}"
     if _exists(spark, marker + "/_SUCCESS"):
         return False
     work = f"{store}/work/increment={int(increment)}"
-    seen = read_parquet(spark, f"{store}/seen", SEEN).where(
-        (F.col("increment") < increment) & (F.col("increment") >= increment - redelivery_increments)
-    )
-    records = tick_records(landed).join(seen.select("seq"), "seq", "left_anti")
+    sent_on = F.coalesce(F.to_date("ingested_at"), F.lit("1970-01-01").cast("date"))
+    arrived = tick_records(landed).withColumn("sent_on", sent_on)
+    dates = [r.sent_on for r in arrived.select("sent_on").distinct().collect()]
+    seen = read_parquet(spark, f"{store}/seen", SEEN).where((F.col("increment") < increment) & F.col("sent_on").isin(dates))
+    records = arrived.join(seen.select("seq"), "seq", "left_anti")
     seed = seed_model(spark, store, base_snapshots, increment)
 
     timed = records.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
@@ -139,7 +135,8 @@ def run_increment(
     )
     archive.overwrite_dates(summed, f"{store}/counters")
 
-    records.select("seq").write.mode("overwrite").parquet(f"{store}/seen/increment={int(increment)}")
+    done = records.select("seq", "sent_on").repartition("sent_on")
+    done.write.mode("overwrite").partitionBy("sent_on").parquet(f"{store}/seen/increment={int(increment)}")
     spark.range(1).write.mode("overwrite").parquet(marker)
     return True
 

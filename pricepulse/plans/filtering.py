@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepulse.operators import baseline, chunk_filter
+from pricepulse.plans.market import CANONICAL_TICKS_SQL
 from pricepulse.runtime import scratch_path
 from pricepulse.sources import archive, models
 from pricepulse.sources.landed import load_canonical, load_tick_records
@@ -87,6 +88,11 @@ def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunk_filter.filter_audit(verdicts(spark, data_dir), _incomplete(spark, data_dir))
 
 
+def rejection_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of rejected ticks: short ones are spikes, long ones a baseline that no longer fits."""
+    return chunk_filter.rejection_episodes(verdicts(spark, data_dir, extra=("ts", "price")))
+
+
 def daily_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, discarded and processed ticks per date."""
     judged = verdicts(spark, data_dir, extra=("ts", "is_calibration"))
@@ -172,7 +178,7 @@ WHERE t.sensor_id IS NOT NULL AND t.ts IS NOT NULL
 
 def reference_sql(name: str) -> str:
     """The reference SQL of a filter query, with shared parts filled in."""
-    from pricepulse.plans.market import CANONICAL_TICKS_SQL, TICK_RECORDS_SQL
+    from pricepulse.plans.market import TICK_RECORDS_SQL
     from pricepulse.plans.models import READ_CURRENT_MODEL_SQL
 
     parts = {"canonical": CANONICAL_TICKS_SQL, "model": READ_CURRENT_MODEL_SQL, "records": TICK_RECORDS_SQL}
@@ -277,3 +283,17 @@ FROM counters WHERE date = DATE '2026-03-20'
 ARCHIVE_CLEAN_TICKS_SQL = _ADAPTIVE_SQL + """
 SELECT CAST(ts AS DATE) AS date, sensor_id, ts, price, source FROM verdicts WHERE kept
 """
+
+
+REJECTION_EPISODES_SQL = f"""
+WITH verdicts AS ({reference_sql("adaptive_sigma_filter")}), ticks AS ({CANONICAL_TICKS_SQL}),
+placed AS (
+    SELECT v.*, t.ts, t.price, row_number() OVER w AS pos, count_if(kept) OVER w AS run
+    FROM verdicts v JOIN ticks t USING (seq) WHERE t.price IS NOT NULL
+    WINDOW w AS (PARTITION BY v.sensor_id ORDER BY t.ts, seq)
+)
+SELECT sensor_id, arg_min(seq, pos) AS first_seq, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS ticks,
+    max(abs(price - m) / sqrt(v)) AS max_sigma,
+    run = (SELECT max(run) FROM placed p WHERE p.sensor_id = r.sensor_id) AS open
+FROM placed r WHERE NOT kept GROUP BY sensor_id, run
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricepulse.operators import monitoring
+from pricepulse.plans.market import CANONICAL_TICKS_SQL
+from pricepulse.sources.landed import load_canonical, scorable
 from pricepulse.sources.tables import read_table
 
 
@@ -62,3 +64,23 @@ SELECT landed_file, count(*) AS rows, count(DISTINCT seq) AS messages, min(seq)
        max(seq) AS last_seq, min({_SENT_AT}) AS first_ingest, max({_SENT_AT}) AS last_ingest
 FROM landed_ticks GROUP BY landed_file
 """
+
+
+def source_price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly prices of the three feeds side by side."""
+    return monitoring.source_price_gaps(scorable(load_canonical(spark, data_dir)))
+
+
+SOURCE_PRICE_GAPS_SQL = f"""
+WITH hours AS (
+    SELECT sensor_id, date_trunc('hour', ts) AS hour,
+        avg(price) FILTER (source = 'TradeStream') AS trade_price,
+        avg(price) FILTER (source = 'SpotPoll') AS spot_price,
+        avg(price) FILTER (source = 'PriceMap') AS map_price
+    FROM ({CANONICAL_TICKS_SQL}) WHERE sensor_id IS NOT NULL AND ts IS NOT NULL AND price IS NOT NULL
+    GROUP BY ALL
+)
+SELECT *, CASE WHEN least(trade_price, spot_price, map_price) > 0
+    THEN greatest(trade_price, spot_price, map_price) / least(trade_price, spot_price, map_price) END AS price_ratio
+FROM hours WHERE (trade_price IS NOT NULL)::int + (spot_price IS NOT NULL)::int + (map_price IS NOT NULL)::int >= 2
+"""

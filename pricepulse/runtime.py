@@ -4,9 +4,8 @@
 * Durable intermediate results go under the cluster's shared checkpoint
   folder (``spark.checkpoint.dir``); nothing is written to machine-local
   temporary folders.
-* Small dimension sides (symbol maps, models, asset lists) are broadcast only
-  after their row count has been checked; above the limit the join falls back
-  to a shuffle join.
+* Joins carry no broadcast hints: adaptive execution broadcasts a side once it
+  has measured it as small.
 """
 
 from __future__ import annotations
@@ -14,11 +13,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest side, in rows, that a join may broadcast.  One row per asset or
-# symbol is a few hundred bytes, so this bound keeps a broadcast under ~1 GB.
-BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -50,16 +44,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/pricepulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``limit`` rows, else return it as is.
-
-    The count runs on the (small) dimension side only.  Above the limit the
-    caller's join becomes a shuffle join chosen by the optimizer.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def empty_like(spark: SparkSession, schema) -> DataFrame:
     """An empty DataFrame with the given schema."""
     return spark.createDataFrame([], schema)

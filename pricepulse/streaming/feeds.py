@@ -3,12 +3,16 @@
 Each micro-batch is normalised with the batch operators.  Two pieces of
 state cross micro-batch boundaries:
 
-* redelivered messages: removed with ``dropDuplicatesWithinWatermark`` on
-  ``msg_id`` (a copy repeats the whole row, receive time included), so the
-  de-duplication state is bounded by the watermark;
+* redelivered messages: the ids of all published messages are kept by receive
+  date.  A copy repeats the whole row, receive time included, so a batch reads
+  only the ids of its own dates, and neither late messages nor late copies need
+  a time limit;
 * the consecutive-time rule for trades: the last trade of every sensor is
   kept in a small table (one row per sensor, written per batch) and placed
   in front of the next batch's trades.
+
+A published tick is never recalled: a trade that arrives before an older one
+with the same event time stays published.
 """
 
 from __future__ import annotations
@@ -16,12 +20,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from pricepulse.operators import feeds
 from pricepulse.streaming.sinks import latest_per_key, read_batches, with_trigger, write_batch
 
-REDELIVERY_WINDOW = "1 hour"
+SEEN = StructType([StructField("msg_id", LongType()), StructField("received_on", DateType())])
 
 LAST_TRADE = StructType(
     [
@@ -78,13 +82,15 @@ def start_feed_ingest(
     kafka_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Stream feed messages to keyed wire messages (a Parquet sink, and Kafka if configured)."""
-    unique = messages.withWatermark("received_at", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["msg_id"])
-
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = read_batches(spark, state, LAST_TRADE).where(F.col("batch_id") < batch_id)
         previous = latest_per_key(earlier, ["sensor_id"], ["received_at", "msg_id", "ts"])
-        ticks, last = _publishable(batch, symbols, assets, previous)
+        arrived = batch.withColumn("received_on", F.to_date("received_at"))
+        dates = [r.received_on for r in arrived.select("received_on").distinct().collect()]
+        seen = read_batches(spark, f"{state}-seen", SEEN).where((F.col("batch_id") < batch_id) & F.col("received_on").isin(dates))
+        fresh = arrived.join(seen.select("msg_id"), "msg_id", "left_anti")
+        ticks, last = _publishable(fresh, symbols, assets, previous)
         ticks = ticks.persist()
         write_batch(ticks, sink, batch_id)
         if kafka_options is not None:
@@ -94,9 +100,10 @@ def start_feed_ingest(
                 writer = writer.option(k, v)
             writer.save()
         write_batch(last, state, batch_id)
+        write_batch(fresh.select("msg_id", "received_on").distinct(), f"{state}-seen", batch_id)
         ticks.unpersist()
 
-    writer = unique.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return with_trigger(writer, interval).start()
 
 

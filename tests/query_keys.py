@@ -47,6 +47,8 @@ KEYS = {
     "trend_vs_daily_mean": ["sensor_id", "minute"],
     "sensor_directory": ["sensor_id"],
     "read_daily_metrics": ["date", "sensor_id"],
+    "rejection_episodes": ["first_seq"],
+    "source_price_gaps": ["sensor_id", "hour"],
     "resource_usage": ["sample_id"],
     "ingest_counts": ["date"],
     "landed_file_inventory": ["landed_file"],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ def test_blocks_do_not_change_indicators(spark):
     # Two sensors, interleaved, split into blocks far smaller than the series.
     ticks = series(spark, PRICES * 5, "A").unionByName(series(spark, PRICES[::-1] * 4, "B", start=1000))
     want = indicators.with_indicators(ticks).orderBy("seq").collect()
-    got = indicators.with_indicators(ticks, block_rows=23, bucket_seconds=1, plain_below=0).orderBy("seq").collect()
+    got = indicators.with_indicators(ticks, block_rows=23, bucket_seconds=1).orderBy("seq").collect()
     assert len(got) == len(want)
     for a, b in zip(got, want):
         for c in indicators.INDICATOR_COLUMNS + ["pos"]:
@@ -208,7 +209,7 @@ def test_dedup_consecutive_trades_only_adjacent(spark):
     trades = spark.createDataFrame(rows, "msg_id long, sensor_id string, ts timestamp, price double, received_at timestamp")
     kept = sorted(r["msg_id"] for r in feeds.dedup_consecutive_trades(trades).collect())
     assert kept == [0, 2, 3]
-    positioned = with_positions(trades, order=("received_at", "msg_id"), bucket_seconds=1, plain_below=0)
+    positioned = with_positions(trades, order=("received_at", "msg_id"), bucket_seconds=1)
     assert sorted((r["msg_id"], r["pos"]) for r in positioned.collect()) == [(0, 1), (1, 2), (2, 3), (3, 4)]
 
 
@@ -328,7 +329,7 @@ def test_ema_blocks_match_single_fold(spark):
     )
     for k, bounds in ((3.5, "posterior"), (2.5, "posterior"), (3.5, "prior")):
         whole = {r["seq"]: r for r in ema.ema_scores(ticks, seed, k=k, bounds=bounds).collect()}
-        split = ema.ema_scores(ticks, seed, k=k, bounds=bounds, block_rows=700, lookback=600, plain_below=0)
+        split = ema.ema_scores(ticks, seed, k=k, bounds=bounds, block_rows=700, lookback=600)
         got = {r["seq"]: r for r in split.collect()}
         assert set(got) == set(whole)
         rejected = sum(not r["accepted"] for r in whole.values())
@@ -370,7 +371,7 @@ def test_hold_and_replay_blocks_match_single_fold(spark):
         "_arrival", F.when(F.col("replayed"), F.col("seq")).otherwise(F.col("seq") + F.lit(ema.REPLAY_OFFSET))
     )
     split = ema.ema_scores(
-        ordered, state, order=("_arrival",), extra=("replayed",), block_rows=500, lookback=400, plain_below=0
+        ordered, state, order=("_arrival",), extra=("replayed",), block_rows=500, lookback=400
     )
     got = {r["seq"]: r for r in split.collect()}
     assert set(got) == set(whole)
@@ -391,3 +392,25 @@ def test_long_form_model_store_round_trip(spark, scratch):
     current = {r["sensor_id"]: r for r in models.load_model_store(spark, store).collect()}
     assert (current["A"]["mean"], current["A"]["count"], current["A"]["snapshot_id"]) == (7.0, 9, 1)
     assert (current["B"]["mean"], current["B"]["count"]) == (2.0, 1)
+
+
+def test_malformed_numbers_give_no_tick(spark):
+    """Made-up payloads: times no timestamp can hold, and prices that are not plain finite numbers."""
+    at = dt.datetime(2026, 3, 2)
+
+    def trade(i, when, price):
+        return (i, "trade", None, at, json.dumps({"data": {"e": "trade", "E": when, "s": "KUSDT", "p": price}}))
+
+    def spot(i, amount):
+        return (i, "spot", "K-USD", at, '{"data": {"amount": %s}}' % amount)
+
+    rows = [trade(1, 9223372036854775807, "1"), trade(2, -9223372036854775808, "1"), trade(3, 1000, "1\n"), trade(4, 1000, "9" * 400), trade(5, 1000, "1.5")]
+    rows += [spot(6, "1e400"), spot(7, '"' + "9" * 400 + '"'), spot(8, '"2\\n"'), spot(9, "2.5")]
+    frame = spark.createDataFrame(rows, "msg_id long, feed string, requested string, received_at timestamp, payload string")
+    assert [(r.msg_id, r.price) for r in feeds.normalize_trades(frame).collect()] == [(5, 1.5)]
+    assert [(r.msg_id, r.price) for r in feeds.normalize_spot(frame).collect()] == [(9, 2.5)]
+
+
+def test_row_numbers_are_long(spark):
+    ticks = spark.createDataFrame([(1, "K1", dt.datetime(2026, 3, 2), 1.0)], "seq long, sensor_id string, ts timestamp, price double")
+    assert dict(chunk_filter.assign_chunks(ticks).dtypes) == {**dict(ticks.dtypes), "row_number": "bigint", "chunk_id": "bigint"}

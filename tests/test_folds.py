@@ -148,7 +148,7 @@ def test_adaptive_chunk_plan_matches_streaming_fold(spark, folder):
     cols = ["seq", "sensor_id", "chunk_id", "kept", "n", "m", "v", "n_after", "m_after", "v_after", "source"]
     for size in (200, 7):
         fold = {r["seq"]: r for r in chunk_filter.adaptive_sigma_filter(ticks, model, size=size, extra=("source",)).collect()}
-        plan = chunk_filter.adaptive_sigma_filter(ticks, model, size=size, extra=("source",), plain_below=0)
+        plan = chunk_filter.adaptive_sigma_filter(ticks, model, size=size, extra=("source",))
         got = {r["seq"]: r for r in plan.select(*cols).collect()}
         assert set(got) == set(fold)
         for seq, r in fold.items():

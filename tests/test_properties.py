@@ -39,7 +39,7 @@ def test_split_indicators_equal_plain(spark, lengths, block, bucket, seed):
     plain = {r["seq"]: r for r in indicators.with_indicators(ticks).collect()}
     split = {
         r["seq"]: r
-        for r in indicators.with_indicators(ticks, block_rows=block, bucket_seconds=bucket, plain_below=0).collect()
+        for r in indicators.with_indicators(ticks, block_rows=block, bucket_seconds=bucket).collect()
     }
     assert set(plain) == set(split)
     for s, a in plain.items():
@@ -54,6 +54,6 @@ def test_split_trade_dedup_equals_plain(spark, times):
     rows = [(i, "A", T0 + dt.timedelta(seconds=t), 1.0, T0 + dt.timedelta(seconds=i)) for i, t in enumerate(times)]
     trades = spark.createDataFrame(rows, "msg_id long, sensor_id string, ts timestamp, price double, received_at timestamp")
     plain = sorted(r["msg_id"] for r in feeds.dedup_consecutive_trades(trades).collect())
-    split = sorted(r["msg_id"] for r in feeds.dedup_consecutive_trades(trades, plain_below=0).collect())
+    split = sorted(r["msg_id"] for r in feeds.dedup_consecutive_trades(trades).collect())
     want = [i for i, t in enumerate(times) if i == 0 or times[i - 1] != t]
     assert plain == split == want

@@ -230,3 +230,35 @@ def test_batch_layer_consumes_each_landed_file_once(spark, scratch):
     # Landing tags nothing as calibration (the model predates every send), and the copy of
     # seq 3 that lands in the second increment is recognised, so each tick counts once.
     assert counts == 61
+
+
+def test_copies_count_once_however_late_they_land(spark, scratch):
+    rows = [r[:1] + ("f",) + r[2:] for r in landed_rows()]
+    landed = spark.createDataFrame(rows, LANDED_TICKS).cache()
+    store = f"{scratch}/store"
+    assert batch_job.run_increment(spark, landed, store, 0)
+    counted = spark.read.parquet(f"{store}/counters").agg(F.sum("total_processed")).first()[0]
+    assert batch_job.run_increment(spark, landed.where("seq between 20 and 30"), store, 40)
+    assert spark.read.parquet(f"{store}/counters").agg(F.sum("total_processed")).first()[0] == counted
+
+
+def test_feed_stream_publishes_late_messages(spark, scratch):
+    """The older file arrives last, by days, and repeats a message of the newer one."""
+    old, new = feed_rows()
+    days = dt.timedelta(days=3)
+    late = [(100 + r[0], *r[1:3], r[3] - days, r[4].replace("2000", "1900")) for r in old]
+    symbols = spark.createDataFrame([("klvusdt", "trade", "K1"), ("KLV-USD", "spot", "K1"), ("kelvora", "price_map", "K1")], "symbol string, feed string, sensor_id string")
+    assets = spark.createDataFrame([("K1", "Kelvora", "KLV", "USD", T0)], "sensor_id string, name string, ticker string, quote string, listed_at timestamp")
+
+    def run():
+        stream = spark.readStream.schema(FEED_MESSAGES).parquet(f"{scratch}/in")
+        feed_stream.start_feed_ingest(stream, symbols, assets, f"{scratch}/sink", f"{scratch}/state", f"{scratch}/ckpt").awaitTermination()
+
+    spark.createDataFrame(new, FEED_MESSAGES).write.parquet(f"{scratch}/in")
+    run()
+    spark.createDataFrame(late + new[:1], FEED_MESSAGES).write.mode("append").parquet(f"{scratch}/in")
+    run()
+    published = sorted(r.msg_id for r in spark.read.parquet(f"{scratch}/sink").select("msg_id").collect())
+    everything = spark.createDataFrame(late + new, FEED_MESSAGES)
+    mapped = feeds.map_feed_symbols(feeds.normalize_trades(everything), feeds.normalize_spot(everything), feeds.normalize_price_map(everything), symbols)
+    assert published == sorted(r.msg_id for r in feeds.feed_ticks(mapped, assets).select("msg_id").collect())
