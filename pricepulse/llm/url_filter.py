@@ -76,11 +76,14 @@ def _suffix(host: str) -> Column:
 
 
 def with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Add the lexical features and the statistics of the host's suffix (0.5 and 0 for suffixes without labels)."""
+    """Add the lexical features and the statistics of the host's suffix (0.5 and 0 for suffixes without labels).
+
+    ``suffixes`` has at most a row for each training URL, so it is sent to all tasks and no common suffix gathers in one.
+    """
     url, digits = F.coalesce("url", F.lit("")), r"[0-9]"
     return (
         urls.withColumn("suffix", _suffix("host"))
-        .join(suffixes, "suffix", "left")
+        .join(F.broadcast(suffixes), "suffix", "left")
         .withColumns({
             "length": F.length(url), "host_length": F.length("host"), "host_labels": F.size(F.split("host", r"\.")),
             "path_length": F.length("path"), "depth": F.regexp_count("path", F.lit("/[^/]")),
