@@ -54,13 +54,20 @@ def count_tokens(texts: pd.Series, vocabulary: Vocabulary) -> list[int]:
     return [len(encode(t)) if t else 0 for t in texts]
 
 
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """Smaller batches, so that a worker holds the tokens of few texts at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
+
+
 def _encoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace ``text`` by ``n_tokens`` and ``ids``."""
     keep = [c for c in rows.columns if c != "text"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = _encoding(vocabulary).encode_ordinary
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [np.array(encode(t or ""), "<u4") for t in batch["text"]]
             yield batch[keep].assign(n_tokens=[len(i) for i in ids], ids=[i.tobytes() for i in ids])
 
@@ -140,7 +147,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decode_bytes = _encoding(vocabulary).decode_bytes
-        for batch in batches:
+        for batch in _slices(batches):
             yield batch[keep].assign(decoded=[decode_bytes(np.frombuffer(i or b"", "<u4").tolist()) for i in batch["ids"]])
 
     kinds = [f"`{c}` {encoded.schema[c].dataType.simpleString()}" for c in keep]
