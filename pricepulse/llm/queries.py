@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricepulse.llm import bpe, hash_forest, mixing, quality, secrets, simhash, token_rollup, toxicity, url_filter, warc
-from pricepulse.llm.common import read
+from pricepulse.llm.common import read, stored
 from pricepulse.runtime import scratch_path
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -55,11 +55,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token totals by source, language and tokenizer after the corpus came in and low-quality documents were withdrawn."""
-    documents, store = read(spark, data_dir, "documents"), scratch_path(spark, "token-totals")
-    vocabularies = {name: vocabulary(spark, name) for name in (RANKS,)}
+    store = scratch_path(spark, "token-totals")
+    counted = stored(token_rollup.counts(read(spark, data_dir, "documents"), {RANKS: vocabulary(spark)}), "token-counts")
     low = read(spark, data_dir, "labels").where("quality = 0").select("doc_id")
-    token_rollup.commit(store, "arrival", token_rollup.changes(None, documents), vocabularies)
-    token_rollup.commit(store, "withdrawal", token_rollup.changes(documents.join(low, "doc_id", "left_semi"), None), vocabularies)
+    token_rollup.commit(store, "arrival", token_rollup.changes(None, counted))
+    token_rollup.commit(store, "withdrawal", token_rollup.changes(counted.join(low, "doc_id", "left_semi"), None))
     return token_rollup.totals(spark, store, ["arrival", "withdrawal"])
 
 

@@ -1,8 +1,9 @@
 """Token totals by source, language and tokenizer version, kept up to date by signed changes.
 
-A batch of changes holds texts before and after: an insert has only the new
-one, a delete only the old one, a revision both.  Only the differences are
-summed, so a batch costs as much as it changes, whatever the corpus holds.
+Texts are counted once, into narrow rows that can be kept and joined cheaply.
+A batch of changes holds the counts before and after: an insert has only the
+new ones, a delete only the old ones, a revision both.  Only the differences
+are summed, so a batch costs as much as it changes, whatever the corpus holds.
 Each batch is committed under its own name; a batch that is delivered again
 finds its commit and changes nothing.
 """
@@ -22,24 +23,26 @@ KEYS = ("source", "lang", "tokenizer")
 TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
-def changes(before: DataFrame | None, after: DataFrame | None) -> DataFrame:
-    """Signed rows: ``after`` adds its documents, ``before`` takes its own away."""
-    signed = [d.select("source", "lang", "text", F.lit(s).alias("sign")) for d, s in ((before, -1), (after, 1)) if d is not None]
-    return signed[0] if len(signed) == 1 else signed[0].unionByName(signed[1])
-
-
-def differences(signed: DataFrame, vocabularies: dict[str, Vocabulary]) -> DataFrame:
-    """Change of the totals for each source, language and tokenizer version."""
+def counts(documents: DataFrame, vocabularies: dict[str, Vocabulary]) -> DataFrame:
+    """Tokens of every whole text by tokenizer version, as ``doc_id`` with ``KEYS`` and ``tokens``; 0 for null and empty texts."""
+    rows = documents.select("doc_id", "source", "lang", "text")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for name, vocabulary in vocabularies.items():
-                sizes = batch["sign"] * count_tokens(batch["text"], vocabulary)
-                rows = pd.DataFrame({"source": batch["source"], "lang": batch["lang"], "tokenizer": name, "documents": batch["sign"], "tokens": sizes})
-                yield rows.groupby(list(KEYS), dropna=False, as_index=False).sum()
+                yield batch[["doc_id", "source", "lang"]].assign(tokenizer=name, tokens=count_tokens(batch["text"], vocabulary))
+
+    return rows.mapInPandas(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, source string, lang string, tokenizer string, tokens long")
+
+
+def changes(before: DataFrame | None, after: DataFrame | None) -> DataFrame:
+    """Signed rows of counts: ``after`` adds its documents, ``before`` takes its own away."""
+    signed = [d.select(*KEYS, F.lit(s).alias("documents"), (F.col("tokens") * s).alias("tokens")) for d, s in ((before, -1), (after, 1)) if d is not None]
+    return signed[0] if len(signed) == 1 else signed[0].unionByName(signed[1])
+
 
-    counted = signed.select("source", "lang", "text", "sign").mapInPandas(run, TOTALS)
-    return counted.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
 def _committed(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -53,7 +56,7 @@ def _committed(spark: SparkSession, folder: str) -> DataFrame | None:
     return spark.read.schema(TOTALS).parquet(folder)
 
 
-def commit(store: str, batch: str, signed: DataFrame, vocabularies: dict[str, Vocabulary]) -> bool:
+def commit(store: str, batch: str, signed: DataFrame) -> bool:
     """Add a batch of signed changes to the totals; False if the batch was committed before.
 
     A batch that failed half-way leaves no mark, and the next attempt overwrites it.
@@ -61,7 +64,7 @@ def commit(store: str, batch: str, signed: DataFrame, vocabularies: dict[str, Vo
     folder = f"{store}/{batch}"
     if _committed(signed.sparkSession, folder) is not None:
         return False
-    differences(signed, vocabularies).coalesce(1).write.mode("overwrite").parquet(folder)
+    _summed(signed).coalesce(1).write.mode("overwrite").parquet(folder)
     return True
 
 
@@ -75,5 +78,4 @@ def totals(spark: SparkSession, store: str, batches: list[str]) -> DataFrame:
     every = spark.createDataFrame([], TOTALS)
     for part in found:
         every = every.unionByName(part)
-    summed = every.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-    return summed.where((F.col("documents") != 0) | (F.col("tokens") != 0))
+    return _summed(every).where((F.col("documents") != 0) | (F.col("tokens") != 0))
