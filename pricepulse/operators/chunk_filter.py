@@ -36,6 +36,8 @@ from pricepulse.operators.series import BUCKET_SECONDS, with_positions
 SIGMA = 3.5
 CHUNK_SIZE = 200
 MIN_COUNT = 10
+# Chunk number under which a seed enters a sensor's fold, ahead of the chunks it applies to.
+SEED_CHUNK = -1
 
 VERDICTS = StructType(
     [
@@ -88,20 +90,29 @@ def assign_chunks(
     ticks: DataFrame,
     size: int = CHUNK_SIZE,
     bucket_seconds: int = BUCKET_SECONDS,
+    key: str = "sensor_id",
+    order: tuple[str, ...] = ("ts", "seq"),
 ) -> DataFrame:
     """Number each sensor's ticks in ``(ts, seq)`` order and cut chunks of ``size``.
 
     Keeps the input columns and adds ``row_number`` and ``chunk_id``.
     """
     return (
-        with_positions(ticks, name="row_number", bucket_seconds=bucket_seconds)
+        with_positions(ticks, key, order, bucket_seconds, name="row_number")
         .withColumn("chunk_id", F.floor((F.col("row_number") - 1) / int(size)).cast("bigint"))
     )
 
 
+def increment_chunks(ticks: DataFrame, size: int = CHUNK_SIZE, order: tuple[str, ...] = ("ts", "seq")) -> DataFrame:
+    """Chunks of ticks with an ``increment``: their numbers restart in each one."""
+    series = ticks.withColumn("_series", F.struct("sensor_id", "increment"))
+    return assign_chunks(series, size, key="_series", order=order).drop("_series")
+
+
 CHUNK_STATES = StructType(
     [
         StructField("sensor_id", StringType()),
+        StructField("increment", StringType()),
         StructField("chunk_id", LongType()),
         StructField("n", LongType()),
         StructField("m", DoubleType()),
@@ -114,7 +125,7 @@ CHUNK_STATES = StructType(
 
 
 def _fold_chunk_rows(k: float, min_count: int):
-    """Fold over one row per chunk (sorted prices), rows sorted by (sensor, chunk)."""
+    """Fold over one row per chunk (sorted prices), rows sorted by (sensor, increment, chunk)."""
 
     def fold(batches):
         sensor = None
@@ -123,11 +134,12 @@ def _fold_chunk_rows(k: float, min_count: int):
             if batch.empty:
                 continue
             rows = []
-            for sid, cid, prices, sn, sm, sv in zip(
-                batch["sensor_id"], batch["chunk_id"], batch["prices"], batch["seed_n"], batch["seed_m"], batch["seed_v"]
-            ):
+            columns = ("sensor_id", "increment", "chunk_id", "prices", "seed_n", "seed_m", "seed_v")
+            for sid, inc, cid, prices, sn, sm, sv in zip(*[batch[c] for c in columns]):
                 if sid != sensor:
-                    sensor, n, m, v = sid, int(sn), float(sm), float(sv)
+                    sensor, n, m, v = sid, 0, 0.0, 0.0
+                if cid == SEED_CHUNK:
+                    n, m, v = int(sn), float(sm), float(sv)
                 p = np.asarray(prices, dtype="float64")
                 if n < min_count or v <= 0:
                     vals = p
@@ -144,34 +156,44 @@ def _fold_chunk_rows(k: float, min_count: int):
                     vb = float(((vals - mb) ** 2).mean())
                     t = n + b
                     n, m, v = t, (m * before[0] + mb * b) / t, (v * before[0] + vb * b + (mb - before[1]) ** 2 * before[0] * b / t) / t
-                rows.append((sid, cid, *before, n, m, v))
+                rows.append((sid, inc, cid, *before, n, m, v))
             yield pd.DataFrame(rows, columns=CHUNK_STATES.fieldNames())
 
     return fold
 
 
-def _chunked_plan(ticks: DataFrame, seed: DataFrame, k: float, size: int, min_count: int, extra: list[str]) -> DataFrame:
-    """Parallel chunk summaries, sequential chunk fold, parallel judgement."""
-    cols = ["seq", "sensor_id", "ts", "price", *[c for c in extra if c not in ("ts", "price")]]
-    chunks = assign_chunks(ticks.select(*cols), size)
-    summaries = chunks.groupBy("sensor_id", "chunk_id").agg(F.array_sort(F.collect_list("price")).alias("prices"))
-    ready = summaries.join(seed, "sensor_id", "left").select(
-        "sensor_id",
-        "chunk_id",
-        "prices",
-        F.coalesce("seed_n", F.lit(0).cast("bigint")).alias("seed_n"),
-        F.coalesce("seed_m", F.lit(0.0)).alias("seed_m"),
-        F.coalesce("seed_v", F.lit(0.0)).alias("seed_v"),
+def chunk_states(chunks: DataFrame, seeds: DataFrame, k: float = SIGMA, min_count: int = MIN_COUNT) -> DataFrame:
+    """Each sensor's state before and after every chunk, in (increment, chunk) order.
+
+    ``chunks`` is ``increment_chunks`` output.  ``seeds`` (sensor_id,
+    increment, count, mean, variance) replace a sensor's state ahead of an
+    increment and come back as chunk ``SEED_CHUNK``; sensors without one start
+    from (0, 0, 0).
+    """
+    key = ["sensor_id", "increment", "chunk_id"]
+    summaries = chunks.groupBy(*key).agg(F.array_sort(F.collect_list("price")).alias("prices")).select(
+        *key, "prices", F.lit(0).cast("bigint").alias("seed_n"), F.lit(0.0).alias("seed_m"), F.lit(0.0).alias("seed_v")
     )
-    states = (
-        ready.repartition("sensor_id")
-        .sortWithinPartitions("sensor_id", "chunk_id")
-        .mapInPandas(_fold_chunk_rows(k, min_count), CHUNK_STATES)
+    starts = seeds.select(
+        "sensor_id",
+        "increment",
+        F.lit(SEED_CHUNK).cast("bigint").alias("chunk_id"),
+        F.array().cast("array<double>").alias("prices"),
+        F.coalesce(F.col("count").cast("bigint"), F.lit(0).cast("bigint")).alias("seed_n"),
+        F.coalesce(F.col("mean").cast("double"), F.lit(0.0)).alias("seed_m"),
+        F.coalesce(F.col("variance").cast("double"), F.lit(0.0)).alias("seed_v"),
     )
-    judged = chunks.join(states, ["sensor_id", "chunk_id"])
+    ordered = starts.unionByName(summaries).repartition("sensor_id").sortWithinPartitions(*key)
+    return ordered.mapInPandas(_fold_chunk_rows(k, min_count), CHUNK_STATES)
+
+
+def judged(
+    chunks: DataFrame, states: DataFrame, k: float = SIGMA, min_count: int = MIN_COUNT, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """Every tick of ``chunks`` with the state that judges it: ``VERDICTS``, ``increment`` and ``extra`` columns."""
     kept = within_sigma(F.col("price"), F.col("n"), F.col("m"), F.col("v"), k, min_count)
-    return judged.select(
-        "seq", "sensor_id", "chunk_id", kept.alias("kept"), "n", "m", "v", "n_after", "m_after", "v_after", *extra
+    return chunks.join(states, ["sensor_id", "increment", "chunk_id"]).select(
+        "seq", "sensor_id", "chunk_id", kept.alias("kept"), "n", "m", "v", "n_after", "m_after", "v_after", "increment", *extra
     )
 
 
@@ -192,14 +214,11 @@ def adaptive_sigma_filter(
     Only one row per chunk goes through the sequential fold.  ``extra`` columns of
     ``ticks`` ride along to the output, so callers never join back on seq.
     """
-    s = seed.select(
-        "sensor_id",
-        F.col("count").cast("bigint").alias("seed_n"),
-        F.col("mean").cast("double").alias("seed_m"),
-        F.col("variance").cast("double").alias("seed_v"),
-    )
     carried = [c for c in dict.fromkeys(extra) if c not in ("seq", "sensor_id")]
-    return _chunked_plan(ticks, s, k, size, min_count, carried)
+    columns = ["seq", "sensor_id", "ts", "price", *[c for c in carried if c not in ("ts", "price")]]
+    chunks = assign_chunks(ticks.select(*columns), size).withColumn("increment", F.lit(""))
+    states = chunk_states(chunks, seed.withColumn("increment", F.lit("")), k, min_count)
+    return judged(chunks, states, k, min_count, tuple(carried)).drop("increment")
 
 
 def model_after_filter(verdicts: DataFrame, seed: DataFrame) -> DataFrame:

@@ -79,16 +79,16 @@ def daily_ohlc(ticks: DataFrame, keep_order_keys: bool = False) -> DataFrame:
     return out.select(*cols)
 
 
-def daily_metrics(indicators: DataFrame, keep_order_keys: bool = False) -> DataFrame:
+def daily_metrics(indicators: DataFrame, keep_order_keys: bool = False, by: tuple[str, ...] = ()) -> DataFrame:
     """Daily OHLC plus day averages of RSI, both bands and momentum.
 
     ``indicators`` is per-tick output of ``indicators.with_indicators``.  The
     indicator columns are averages over the day's ticks (NULLs skipped), not
-    last values.
+    last values.  ``by`` names further columns to group by.
     """
     out = (
         indicators.withColumn("date", F.to_date("ts"))
-        .groupBy(*DAILY_KEY)
+        .groupBy(*by, *DAILY_KEY)
         .agg(
             *_ohlc_aggs(),
             F.avg("rsi").alias("avg_rsi"),
@@ -98,7 +98,7 @@ def daily_metrics(indicators: DataFrame, keep_order_keys: bool = False) -> DataF
         )
     )
     out = with_change(_unpack_keys(out))
-    cols = DAILY_KEY + METRIC_COLUMNS + (ORDER_KEYS if keep_order_keys else [])
+    cols = [*by, *DAILY_KEY, *METRIC_COLUMNS, *(ORDER_KEYS if keep_order_keys else [])]
     return out.select(*cols)
 
 
@@ -164,6 +164,39 @@ def merge_daily(old: DataFrame, new: DataFrame) -> DataFrame:
     return with_change(merged).select(*DAILY_KEY, *METRIC_COLUMNS, *ORDER_KEYS)
 
 
+def merge_increments(metrics: DataFrame) -> DataFrame:
+    """The daily table after merging the metrics of every ``increment`` in order.
+
+    Gives what ``merge_daily`` gives when applied to one increment after
+    another, with one aggregate: only the columns whose rule depends on the
+    order are folded, over at most one value per increment and sensor-day.
+    """
+    first, last = (F.struct(F.col(f"{end}_ts").alias("ts"), F.col(f"{end}_seq").alias("seq")) for end in ("first", "last"))
+    averaged = ("volatility", "avg_rsi", "avg_momentum")
+    merged = metrics.groupBy(*DAILY_KEY).agg(
+        F.min_by("open", first).alias("open"),
+        F.max_by(F.struct("close", "bollinger_upper", "bollinger_lower"), last).alias("_end"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        (F.sum(F.col("mean") * F.col("count")) / F.sum("count")).alias("mean"),
+        F.sum("count").alias("count"),
+        F.array_sort(F.collect_list(F.struct("increment", "count", *averaged))).alias("_parts"),
+        F.min(first).alias("_first"),
+        F.max(last).alias("_last"),
+    )
+
+    def merge(done: Column, new: Column) -> Column:
+        both = {c: _weighted(done[c], new[c], done["count"], new["count"]) for c in averaged}
+        return F.struct(
+            (done["count"] + new["count"]).alias("count"), *[F.coalesce(both[c], new[c]).alias(c) for c in averaged]
+        )
+
+    nothing = F.struct(F.lit(0).cast("bigint").alias("count"), *[F.lit(None).cast("double").alias(c) for c in averaged])
+    folded = _unpack_keys(merged.withColumn("_fold", F.aggregate("_parts", nothing, merge)))
+    table = folded.select("*", "_end.*", *[F.col(f"_fold.{c}").alias(c) for c in averaged])
+    return with_change(table).select(*DAILY_KEY, *METRIC_COLUMNS, *ORDER_KEYS)
+
+
 def indicator_signals(metrics: DataFrame) -> DataFrame:
     """Display classes of each sensor-day's RSI, change and momentum."""
     rsi = F.col("avg_rsi")

@@ -39,12 +39,14 @@ def with_indicators(
     momentum_lag: int = MOMENTUM_LAG,
     block_rows: int = BLOCK_ROWS,
     bucket_seconds: int = BUCKET_SECONDS,
+    key: str = "sensor_id",
 ) -> DataFrame:
     """Add ``pos`` and the indicator columns to each tick.
 
     ``ticks`` needs ``seq`` and non-NULL ``sensor_id``, ``ts`` and ``price``.
     ``block_rows`` and ``bucket_seconds`` tune how a long
-    series is split across tasks; they never change the result.
+    series is split across tasks; they never change the result.  ``key`` names
+    the column whose values have a series each.
     """
     # The RSI frame averages gains, and each gain looks one row further back.
     halo = max(rsi_rows, band_rows - 1, momentum_lag)
@@ -74,6 +76,7 @@ def with_indicators(
         ticks,
         [changes, gains, averages],
         halo,
+        key,
         block_rows=block_rows,
         bucket_seconds=bucket_seconds,
     )

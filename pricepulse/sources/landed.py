@@ -10,7 +10,7 @@ greatest value wins, so the result never depends on landing order.)
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -96,9 +96,30 @@ def tick_records(landed: DataFrame) -> DataFrame:
     Columns: the canonical ones plus ``ingested_at`` (send time as UTC),
     ``crypto_name``, ``landed_file`` and the raw ``timestamp`` text.
     """
-    m = merge_copies(landed)
-    return m.select(
+    return _typed(merge_copies(landed))
+
+
+def file_increment() -> Column:
+    """The increment of a landed file: the date in its name as yyyyMMdd text, '' without one."""
+    return F.coalesce(F.regexp_extract("landed_file", r"ticks_(\d{8})", 1), F.lit(""))
+
+
+def first_arrivals(landed: DataFrame) -> DataFrame:
+    """Tick records with the ``increment`` that first held them; copies in later increments are ignored.
+
+    Both aggregates use one shuffle on ``seq``.
+    """
+    lines = landed.where(F.col("seq").isNotNull()).withColumn("increment", file_increment()).repartition("seq")
+    columns = ["landed_file", *_MERGED]
+    merged = lines.groupBy("seq", "increment").agg(*[F.max(c).alias(c) for c in columns])
+    first = merged.groupBy("seq").agg(F.min(F.struct("increment", *columns)).alias("_first"))
+    return _typed(first.select("seq", "_first.*"), "increment")
+
+
+def _typed(merged: DataFrame, *keep: str) -> DataFrame:
+    return merged.select(
         "seq",
+        *keep,
         "sensor_id",
         parse_utc(F.col("timestamp")).alias("ts"),
         F.coalesce(F.col("temp"), F.col("price")).alias("price"),

@@ -62,13 +62,13 @@ def snapshot_entries(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def latest_entries(entries: DataFrame) -> DataFrame:
-    """For each sensor, the entry of the latest (written_at, snapshot_id) that has it."""
+def latest_entries(entries: DataFrame, *by: str) -> DataFrame:
+    """For each sensor (and value of ``by``), the entry of the latest (written_at, snapshot_id) that has it."""
     order = F.struct("written_at", "snapshot_id")
     return (
-        entries.groupBy("sensor_id")
+        entries.groupBy("sensor_id", *by)
         .agg(F.max_by(F.struct("entry", "snapshot_id"), order).alias("_pick"))
-        .select("sensor_id", F.col("_pick.entry").alias("entry"), F.col("_pick.snapshot_id").alias("snapshot_id"))
+        .select("sensor_id", *by, F.col("_pick.entry").alias("entry"), F.col("_pick.snapshot_id").alias("snapshot_id"))
     )
 
 
@@ -77,7 +77,7 @@ def current_entries(snapshots: DataFrame) -> DataFrame:
     return latest_entries(snapshot_entries(snapshots))
 
 
-def model_from_entries(latest: DataFrame) -> DataFrame:
+def model_from_entries(latest: DataFrame, *by: str) -> DataFrame:
     """Model rows from chosen raw entries (see ``current_model`` for defaults)."""
     e = F.col("entry")
     return latest.select(
@@ -87,6 +87,7 @@ def model_from_entries(latest: DataFrame) -> DataFrame:
         F.coalesce(e["std_dev"], F.lit(0.0)).alias("std_dev"),
         F.coalesce(e["count"].cast("bigint"), F.lit(0).cast("bigint")).alias("count"),
         "snapshot_id",
+        *by,
     )
 
 

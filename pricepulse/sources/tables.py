@@ -82,6 +82,17 @@ CONTAINER_STATS = StructType(
     ]
 )
 
+TOPIC_DELIVERIES = StructType(
+    [
+        StructField("delivery_id", LongType()),
+        StructField("delivered_at", TimestampType()),
+        StructField("partition_no", LongType()),
+        StructField("record_offset", LongType()),
+        StructField("record_key", StringType()),
+        StructField("value", StringType()),
+    ]
+)
+
 SCHEMAS = {
     "assets": ASSETS,
     "feed_symbols": FEED_SYMBOLS,
@@ -89,6 +100,7 @@ SCHEMAS = {
     "landed_ticks": LANDED_TICKS,
     "model_snapshots": MODEL_SNAPSHOTS,
     "container_stats": CONTAINER_STATS,
+    "topic_deliveries": TOPIC_DELIVERIES,
 }
 
 
