@@ -7,6 +7,8 @@ model entry a sensor's ticks are held (the first ``limit`` by seq, later ones
 dropped); the first entry seeds the EMA and the held ticks are replayed in
 seq order ahead of newer ticks.  Later model writes never reseed a sensor.
 State per sensor is O(limit), so it is bounded whatever the stream length.
+Model writes may run ahead of the ticks: a tick sent before its sensor's first
+entry counts as held even if it comes after it.
 
 Accepted ticks are upserted into the serving table: each micro-batch writes
 its rows under its batch id and readers keep, per (sensor, millisecond), the
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +39,14 @@ from pyspark.sql.types import (
 
 from pricepulse.operators import ema
 from pricepulse.operators.serving import serving_upsert
+from pricepulse.sources.deliveries import message_ticks
 from pricepulse.sources.models import ENTRY, valid_writes
+from pricepulse.sources.tables import MODEL_SNAPSHOTS, read_parquet
 from pricepulse.streaming.sinks import read_batches, with_trigger, write_batch
 
+# Later than any message, within the range of pandas timestamps.
+NEVER = datetime(2200, 1, 1)
+
 EVENTS = StructType(
     [
         StructField("sensor_id", StringType()),
@@ -112,12 +120,17 @@ def model_events(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def hold_and_score(limit: int = ema.HELD_LIMIT, k: float = ema.SIGMA):
+def hold_and_score(limit: int = ema.HELD_LIMIT, k: float = ema.SIGMA, offsets_from: datetime | None = None):
     """The per-sensor state function for ``applyInPandasWithState``.
 
-    State: seeded flag, EMA (mean, variance, count) and the held ticks
-    (seq, ts, price), at most ``limit`` of them.  The function only closes
-    over plain values, so executors need nothing beyond pandas to run it.
+    State: seeded flag, EMA (mean, variance, count), the held ticks
+    (seq, ts, price), at most ``limit`` of them, the time of the seed, the
+    number of ticks replayed and the last seq.  With ``offsets_from``, seq is the
+    position in a topic partition that holds all ticks of the sensor: first
+    deliveries come in that order, so a tick that is not past the last
+    position is a redelivery, however late, and is skipped; so are messages
+    first delivered before that time (UTC).  The function only
+    closes over plain values, so executors need nothing beyond pandas to run it.
     """
     slow, fast, warmup, floor = ema.SLOW_ALPHA, ema.FAST_ALPHA, ema.WARMUP_COUNT, ema.VARIANCE_FLOOR
     seed_variance, seed_count = ema.SEED_VARIANCE, ema.SEED_COUNT
@@ -146,14 +159,18 @@ def hold_and_score(limit: int = ema.HELD_LIMIT, k: float = ema.SIGMA):
         rows = pd.concat(list(batches), ignore_index=True)
         held = None
         if state.exists:
-            seeded, m, v, n, held_rows = state.get
+            seeded, m, v, n, held_rows, seeded_at, replayed, last = state.get
             if held_rows:
                 held = pd.DataFrame([tuple(r) for r in held_rows], columns=["seq", "ts", "price"])
         else:
-            seeded, m, v, n = False, 0.0, 0.0, 0
+            seeded, m, v, n, seeded_at, replayed, last = False, 0.0, 0.0, 0, None, 0, -1
         sensor = key[0]
         models = rows[rows["kind"] == 0].sort_values(["at", "seq"])
-        ticks = rows[rows["kind"] == 1][["seq", "ts", "price", "at"]].sort_values("seq")
+        ticks = rows[rows["kind"] == 1][["seq", "ts", "price", "at"]].sort_values(["seq", "at"])
+        if offsets_from is not None and len(ticks):
+            ticks = ticks[ticks["seq"] > last].drop_duplicates("seq")
+            last = max([last, *ticks["seq"].tolist()])
+            ticks = ticks[ticks["at"] >= offsets_from]
         out: list = []
         if not seeded and len(models):
             first = models.iloc[0]
@@ -165,18 +182,22 @@ def hold_and_score(limit: int = ema.HELD_LIMIT, k: float = ema.SIGMA):
             backlog = backlog.sort_values("seq").head(limit)
             m, v, n = score(backlog, sensor, m, v, n, True, out)
             m, v, n = score(ticks[~early], sensor, m, v, n, False, out)
-            seeded, held = True, None
+            seeded, held, seeded_at, replayed = True, None, first["at"].to_pydatetime(), len(backlog)
         elif not seeded:
             fresh = ticks[["seq", "ts", "price"]]
             backlog = fresh if held is None else pd.concat([held, fresh], ignore_index=True)
             held = backlog.sort_values("seq").head(limit)
         else:
-            m, v, n = score(ticks, sensor, m, v, n, False, out)
+            early = ticks["at"].notna() & (ticks["at"] < pd.Timestamp(seeded_at).tz_localize(None))
+            backlog = ticks[early].head(limit - replayed)
+            replayed += len(backlog)
+            m, v, n = score(backlog, sensor, m, v, n, True, out)
+            m, v, n = score(ticks[~early], sensor, m, v, n, False, out)
         held_rows = None
         if held is not None:
             held_rows = [(int(a), b.to_pydatetime() if hasattr(b, "to_pydatetime") else b, float(c))
                          for a, b, c in held.itertuples(index=False)]
-        state.update((bool(seeded), float(m), float(v), int(n), held_rows))
+        state.update((bool(seeded), float(m), float(v), int(n), held_rows, seeded_at, int(replayed), int(last)))
         yield pd.DataFrame(out, columns=columns)
 
     return step
@@ -200,14 +221,19 @@ HELD = StructType(
                 )
             ),
         ),
+        StructField("seeded_at", TimestampType()),
+        StructField("replayed", LongType()),
+        StructField("last", LongType()),
     ]
 )
 
 
-def scored_stream(events: DataFrame, limit: int = ema.HELD_LIMIT, k: float = ema.SIGMA) -> DataFrame:
+def scored_stream(
+    events: DataFrame, limit: int = ema.HELD_LIMIT, k: float = ema.SIGMA, offsets_from: datetime | None = None
+) -> DataFrame:
     """Apply the hold, seed, replay and EMA rules to a keyed event stream."""
     return events.groupBy("sensor_id").applyInPandasWithState(
-        hold_and_score(limit, k), SCORED, HELD, "append", GroupStateTimeout.NoTimeout
+        hold_and_score(limit, k, offsets_from), SCORED, HELD, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -221,12 +247,14 @@ def start_speed_job(
     model_ready_at=None,
     limit: int = ema.HELD_LIMIT,
     k: float = ema.SIGMA,
+    offsets_from: datetime | None = None,
 ) -> StreamingQuery:
     """Run the speed path: gate, hold and replay, score, upsert accepted ticks.
 
     ``ticks`` is a stream of tick records (with ``ingested_at``);
     ``snapshots`` a stream of model writes.  ``model_ready_at``, when given,
-    skips ticks sent before the first model existed.
+    skips ticks sent before the first model existed.  See ``hold_and_score``
+    for ``offsets_from``.
     """
     if model_ready_at is not None:
         ticks = ticks.where(F.col("ingested_at") >= F.lit(model_ready_at))
@@ -238,10 +266,35 @@ def start_speed_job(
         write_batch(serving_upsert(batch.where("accepted")), serving_sink, batch_id)
         batch.unpersist()
 
-    writer = scored_stream(events, limit, k).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    writer = scored_stream(events, limit, k, offsets_from).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     return with_trigger(writer, interval).start()
 
 
+def start_topic_job(
+    spark: SparkSession, deliveries: DataFrame, models: str, scores_sink: str, serving_sink: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """The speed path from the tick topic's messages to the serving table.
+
+    ``deliveries`` is a stream of messages with their partition, offset and
+    delivery time; ``models`` the folder of model writes.  Messages delivered
+    before the first write are skipped for good.  A run that starts before there is
+    one skips all it reads, so restart it when the first model is written.
+    """
+    written = read_parquet(spark, models, MODEL_SNAPSHOTS)
+    micros = valid_writes(written).agg(F.min(F.unix_micros("written_at"))).first()[0]
+    ready = NEVER if micros is None else datetime(1970, 1, 1) + timedelta(microseconds=micros)
+    ticks = message_ticks(deliveries).withColumnsRenamed({"record_offset": "seq", "delivered_at": "ingested_at"})
+    writes = spark.readStream.schema(MODEL_SNAPSHOTS).parquet(models)
+    return start_speed_job(ticks, writes, scores_sink, serving_sink, checkpoint, interval, offsets_from=ready)
+
+
+def read_topic_serving(spark: SparkSession, scores_sink: str) -> DataFrame:
+    """Per (sensor, millisecond) the accepted message scored last, with the sensor's state after it."""
+    accepted = read_scores(spark, scores_sink).where("accepted").withColumn("ts", F.date_trunc("millisecond", "ts"))
+    last = accepted.groupBy("sensor_id", "ts").agg(F.max(F.struct("seq", "price", "mean", "variance")).alias("w"))
+    return last.select("sensor_id", "ts", "w.price", F.col("w.seq").alias("record_offset"), "w.mean", "w.variance")
+
+
 def read_scores(spark: SparkSession, sink: str) -> DataFrame:
     """Every scored tick."""
     return read_batches(spark, sink, SCORED).drop("batch_id")
