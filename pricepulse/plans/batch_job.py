@@ -1,26 +1,25 @@
 """The batch layer: one increment of landed ticks through filter, model, metrics, archive and counters.
 
-Store layout under ``store``::
-
-    models/                 model writes of this job, one row per (write, sensor)
-    daily/date=.../         daily metrics, with first/last order keys for merging
-    counters/date=.../      clean, discarded and processed totals
-    archive/increment=.../date=.../   clean ticks
-    seen/increment=<i>/     the seqs increment i processed, by send date
-    work/increment=<i>/     staged intermediates of increment i
-    applied/increment=<i>/  commit marker of increment i
-
-Idempotence: every output of increment ``i`` is derived from inputs staged
-under ``work/increment=<i>`` (the adaptive filter's verdicts and the
-pre-images of the daily and counter partitions it touches).  Re-running an
-increment after a failure therefore recomputes the same rows and overwrites
-the same partitions; an increment with a commit marker is skipped.  The
-filter's verdicts are written once and read back, which also cuts the
-lineage that the model, archive, metrics and counters share.
+Store layout under ``store`` (see ``sources.writes``), with one write for each increment::
+
+    models/     the whole model after the increment
+    daily/      daily metrics of the dates it touched, with first/last order keys for merging
+    counters/   clean, discarded and processed totals of these dates
+    archive/    its clean ticks by date
+    seen/       the seqs it processed, by send date
+    applied/    its commit marker
+    verdicts/   what the filter said, staged once for all of the above
+
+An increment reads only what earlier ones wrote and never changes it.  After a
+failure it can therefore be run again: it derives the same rows, and writes
+that had finished stay.  An increment with a commit marker is skipped.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,55 +28,24 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from pricepulse.functions.times import parse_utc, utc_literal
 from pricepulse.operators import chunk_filter, daily, indicators
 from pricepulse.plans.serving import daily_table_schema
-from pricepulse.runtime import checkpoint_root, scratch_path
-from pricepulse.sources import archive, models
+from pricepulse.runtime import checkpoint_root, kept, scratch_path
+from pricepulse.sources import archive, models, writes
 from pricepulse.sources.landed import WIRE_LINE, tick_records
-from pricepulse.sources.tables import LANDED_TICKS, read_parquet, read_table
+from pricepulse.sources.tables import LANDED_TICKS, read_table
 from pricepulse.streaming.sinks import with_trigger
 
 JOB_SPLIT = "2026-03-16 00:00:00"
-SEEN = StructType([StructField("seq", LongType()), StructField("increment", LongType()), StructField("sent_on", DateType())])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing an earlier attempt) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def _stage_once(df: DataFrame, path: str) -> DataFrame:
-    """Like ``_stage`` but keeps a complete earlier write: the first attempt's pre-image wins."""
-    spark = df.sparkSession
-    if not _exists(spark, path + "/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+SEEN = StructType([StructField("seq", LongType()), StructField("sent_on", DateType())])
 
 
 def seed_model(spark: SparkSession, store: str, base: DataFrame | None, increment: int) -> DataFrame:
-    """The model before ``increment``: base snapshots plus this job's earlier writes."""
-    own = models.stored_entries(spark, f"{store}/models").where(F.col("increment") < increment)
-    entries = own.drop("increment")
+    """The model before ``increment``: what the increment before it left, and base snapshots written since."""
+    entries = models.as_entries(writes.read_latest(spark, f"{store}/models", models.ENTRY_ROWS, before=increment))
     if base is not None:
         entries = models.snapshot_entries(base).unionByName(entries)
     return models.model_from_entries(models.latest_entries(entries))
 
 
-def _write_model(spark: SparkSession, store: str, updated: DataFrame, increment: int) -> None:
-    """Append the updated model as one write tagged with the increment (once)."""
-    path = f"{store}/models"
-    existing = read_parquet(spark, path, models.ENTRY_ROWS)
-    if existing.where(F.col("increment") == increment).limit(1).count() > 0:
-        return
-    snapshot = updated.withColumn("std_dev", F.sqrt("variance"))
-    models.append_snapshot(spark, path, snapshot, writer="batch", increment=increment)
-
-
 def run_increment(
     spark: SparkSession,
     landed: DataFrame,
@@ -94,56 +62,52 @@ def run_increment(
     the send dates in this increment are read.
     """
     store = store.rstrip("/")
-    marker = f"{store}/applied/increment={int(increment)}"
-    if _exists(spark, marker + "/_SUCCESS"):
+    if str(int(increment)) in writes.finished(spark, f"{store}/applied"):
         return False
-    work = f"{store}/work/increment={int(increment)}"
     sent_on = F.coalesce(F.to_date("ingested_at"), F.lit("1970-01-01").cast("date"))
     arrived = tick_records(landed).withColumn("sent_on", sent_on)
     dates = [r.sent_on for r in arrived.select("sent_on").distinct().collect()]
-    seen = read_parquet(spark, f"{store}/seen", SEEN).where((F.col("increment") < increment) & F.col("sent_on").isin(dates))
+    seen = writes.read(spark, f"{store}/seen", SEEN, before=increment).where(F.col("sent_on").isin(dates))
     records = arrived.join(seen.select("seq"), "seq", "left_anti")
     seed = seed_model(spark, store, base_snapshots, increment)
 
     timed = records.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull())
     carried = ("ts", "price", "source", "is_calibration")
     judged = chunk_filter.adaptive_sigma_filter(timed, seed, k=k, size=size, extra=carried)
-    verdicts = _stage(judged, f"{work}/verdicts")
+    verdicts = kept(judged, f"{store}/verdicts/increment={int(increment)}-{uuid.uuid4().hex[:12]}")
 
-    _write_model(spark, store, chunk_filter.model_after_filter(verdicts, seed), increment)
+    updated = chunk_filter.model_after_filter(verdicts, seed).withColumn("std_dev", F.sqrt("variance"))
+    models.append_snapshot(spark, f"{store}/models", updated, writer="batch", increment=increment)
 
     clean = verdicts.where("kept")
     archive.write_archive(clean, f"{store}/archive", increment)
 
-    # The merges read staged pre-images (never the tables they overwrite), and
-    # everything else is a deterministic function of the staged verdicts.
     market = clean.where(~F.col("is_calibration")).select("seq", "sensor_id", "ts", "price")
     new_daily = daily.daily_metrics(indicators.with_indicators(market), keep_order_keys=True)
     touched = market.select(F.to_date("ts").alias("date")).distinct()
-    table = read_parquet(spark, f"{store}/daily", daily_table_schema())
-    old_daily = _stage_once(table.join(touched, "date", "left_semi"), f"{work}/old_daily")
-    archive.overwrite_dates(daily.merge_daily(old_daily, new_daily), f"{store}/daily")
+    table = writes.read_dates(spark, f"{store}/daily", daily_table_schema(), before=increment)
+    old_daily = table.join(touched, "date", "left_semi")
+    writes.replace_dates(daily.merge_daily(old_daily, new_daily), f"{store}/daily", increment)
 
     incomplete = records.where(F.col("sensor_id").isNull() | F.col("ts").isNull())
     counts = chunk_filter.daily_counters(verdicts, incomplete)
-    stored = archive.read_counters(spark, f"{store}/counters")
-    old_counts = _stage_once(stored.join(counts.select("date"), "date", "left_semi"), f"{work}/old_counters")
+    stored = writes.read_dates(spark, f"{store}/counters", archive.COUNTERS, before=increment)
+    old_counts = stored.join(counts.select("date"), "date", "left_semi")
     summed = (
         counts.unionByName(old_counts.select(*counts.columns))
         .groupBy("date")
         .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("total_clean", "total_discarded", "total_processed")])
     )
-    archive.overwrite_dates(summed, f"{store}/counters")
+    writes.replace_dates(summed, f"{store}/counters", increment)
 
-    done = records.select("seq", "sent_on").repartition("sent_on")
-    done.write.mode("overwrite").partitionBy("sent_on").parquet(f"{store}/seen/increment={int(increment)}")
-    spark.range(1).write.mode("overwrite").parquet(marker)
+    writes.add(records.select("seq", "sent_on").repartition("sent_on"), f"{store}/seen", increment, by=["sent_on"])
+    writes.add(spark.range(1), f"{store}/applied", increment)
     return True
 
 
 def read_daily_table(spark: SparkSession, store: str) -> DataFrame:
     """The stored daily metrics with the public columns."""
-    table = read_parquet(spark, f"{store.rstrip('/')}/daily", daily_table_schema())
+    table = writes.read_dates(spark, f"{store.rstrip('/')}/daily", daily_table_schema())
     return table.select(*daily.DAILY_KEY, *daily.METRIC_COLUMNS)
 
 
@@ -152,14 +116,16 @@ def start_batch_layer(
     landing: str,
     store: str,
     checkpoint: str,
-    base_snapshots: DataFrame | None = None,
+    base_snapshots: Callable[[], DataFrame] | DataFrame | None = None,
     interval: str | None = None,
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Consume landed JSON-lines files exactly once, one increment per micro-batch.
 
     The file source records processed files in the checkpoint, so a restart
-    neither skips nor repeats a file, and nothing is deleted.
+    neither skips nor repeats a file, and nothing is deleted.  A function for
+    ``base_snapshots`` is called at every increment, so baselines written while
+    the job runs are taken up.
     """
     reader = spark.readStream.schema(WIRE_LINE).option("mode", "PERMISSIVE")
     if max_files:
@@ -167,7 +133,8 @@ def start_batch_layer(
     lines = reader.json(landing).withColumn("landed_file", F.input_file_name()).select(*LANDED_TICKS.fieldNames())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        run_increment(batch.sparkSession, batch, store, batch_id, base_snapshots)
+        base = base_snapshots() if callable(base_snapshots) else base_snapshots
+        run_increment(batch.sparkSession, batch, store, batch_id, base)
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return with_trigger(writer, interval).start()

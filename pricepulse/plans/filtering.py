@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricepulse.operators import baseline, chunk_filter
 from pricepulse.plans.market import CANONICAL_TICKS_SQL
 from pricepulse.runtime import scratch_path
-from pricepulse.sources import archive, models
+from pricepulse.sources import archive, models, writes
 from pricepulse.sources.landed import load_canonical, load_tick_records
 
 COUNTER_DAY = "2026-03-20"
@@ -70,13 +70,10 @@ def adaptive_model_update(
     size: int = chunk_filter.CHUNK_SIZE,
     store: str | None = None,
 ) -> DataFrame:
-    """The model after the adaptive filter; saved as a snapshot to ``store`` when given."""
+    """The model after the adaptive filter; published as a new write."""
     seed = models.load_current_model(spark, data_dir)
     updated = chunk_filter.model_after_filter(verdicts(spark, data_dir, k, size), seed)
-    if store is not None:
-        snapshot = updated.withColumn("std_dev", F.sqrt("variance"))
-        models.append_snapshot(spark, store, snapshot, writer="batch")
-    return updated
+    return models.published(updated, store, "batch")
 
 
 def _incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +107,7 @@ def discard_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_counters(spark: SparkSession, data_dir: str, root: str) -> None:
     """Write the daily counters to the table at ``root``, one partition per date."""
-    archive.overwrite_dates(daily_counters(spark, data_dir), root)
+    writes.replace_dates(daily_counters(spark, data_dir), root)
 
 
 def counters_for_day(

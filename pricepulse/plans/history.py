@@ -12,19 +12,13 @@ from pyspark.sql import functions as F
 
 from pricepulse.operators import chunk_filter, daily, increments, indicators
 from pricepulse.plans import filtering, speed
-from pricepulse.runtime import scratch_path
-from pricepulse.sources import archive, models
+from pricepulse.runtime import kept, scratch_path
+from pricepulse.sources import archive, models, writes
 from pricepulse.sources.deliveries import first_deliveries, message_ticks
 from pricepulse.sources.landed import file_increment, first_arrivals, scorable
 from pricepulse.sources.tables import read_table
 
 
-def _kept(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a new folder and read it back; readers see a folder's files once Spark has committed them all."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _verdicts(
     ticks: DataFrame, model: DataFrame, size: int, order: tuple[str, ...] = ("ts", "seq"), extra: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -55,7 +49,7 @@ def model_per_increment(
     baselines = increments.baselines_taken_up(read_table(spark, data_dir, "model_snapshots"), every)
     chunks = chunk_filter.increment_chunks(scorable(first_arrivals(landed), need_price=False), size)
     model = increments.model_by_increment(chunk_filter.chunk_states(chunks, baselines), baselines, every)
-    return _kept(model, store or scratch_path(spark, "published-models"))
+    return kept(model, store or scratch_path(spark, "published-models"))
 
 
 def daily_table_after_increments(
@@ -70,17 +64,17 @@ def daily_table_after_increments(
     records = first_arrivals(read_table(spark, data_dir, "landed_ticks"))
     carried = ("ts", "price", "source", "is_calibration")
     model = models.load_current_model(spark, data_dir)
-    verdicts = _kept(_verdicts(scorable(records, need_price=False), model, size, extra=carried), f"{store}/verdicts")
+    verdicts = kept(_verdicts(scorable(records, need_price=False), model, size, extra=carried), f"{store}/verdicts")
     archive.write_archive(verdicts.where("kept"), f"{store}/archive", 0)
     incomplete = records.where(F.col("sensor_id").isNull() | F.col("ts").isNull())
-    archive.overwrite_dates(chunk_filter.daily_counters(verdicts, incomplete), f"{store}/counters")
+    writes.replace_dates(chunk_filter.daily_counters(verdicts, incomplete), f"{store}/counters")
 
     market = verdicts.where("kept and not is_calibration").select("seq", "sensor_id", "increment", "ts", "price")
     series = market.withColumn("_series", F.struct("sensor_id", "increment"))
     metrics = daily.daily_metrics(indicators.with_indicators(series, key="_series"), keep_order_keys=True, by=("increment",))
     table = daily.merge_increments(metrics)
-    archive.overwrite_dates(table, f"{store}/daily")
-    return spark.read.schema(table.schema).parquet(f"{store}/daily").select(*daily.DAILY_KEY, *daily.METRIC_COLUMNS)
+    writes.replace_dates(table, f"{store}/daily")
+    return writes.read_dates(spark, f"{store}/daily", table.schema).select(*daily.DAILY_KEY, *daily.METRIC_COLUMNS)
 
 
 def redelivered_across_increments(spark: SparkSession, data_dir: str, size: int = chunk_filter.CHUNK_SIZE) -> DataFrame:
@@ -107,7 +101,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str, store: str | None =
     """
     store = store or scratch_path(spark, "reconciled")
     verdicts = filtering.verdicts(spark, data_dir).select("seq", "kept")
-    served = _kept(speed.serving_upsert(spark, data_dir).join(verdicts, "seq"), f"{store}/judged")
+    served = kept(speed.serving_upsert(spark, data_dir).join(verdicts, "seq"), f"{store}/judged")
     served.where("kept").drop("kept").write.parquet(f"{store}/serving")
     return served.groupBy(F.to_date("ts").alias("date"), "sensor_id").agg(
         F.count(F.lit(1)).alias("served"),

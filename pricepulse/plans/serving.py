@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from pricepulse.operators import daily, indicators, serving
 from pricepulse.plans.market import daily_metrics
 from pricepulse.runtime import scratch_path
-from pricepulse.sources.archive import overwrite_dates
-from pricepulse.sources.tables import read_parquet
+from pricepulse.sources import writes
 from pricepulse.sources.landed import load_canonical, scorable
 from pricepulse.sources.tables import read_table
 
@@ -65,7 +64,7 @@ def store_daily_metrics(spark: SparkSession, data_dir: str, root: str) -> None:
     """Write the daily metrics table at ``root``, one partition per date."""
     ticks = _priced(spark, data_dir).where(~F.col("is_calibration")).select("seq", "sensor_id", "ts", "price")
     metrics = daily.daily_metrics(indicators.with_indicators(ticks), keep_order_keys=True)
-    overwrite_dates(metrics, root)
+    writes.replace_dates(metrics, root)
 
 
 def read_daily_metrics(
@@ -83,7 +82,7 @@ def read_daily_metrics(
     if root is None:
         root = scratch_path(spark, "daily")
         store_daily_metrics(spark, data_dir, root)
-    stored = read_parquet(spark, root, daily_table_schema()).where(F.col("date") == F.lit(day).cast("date"))
+    stored = writes.read_dates(spark, root, daily_table_schema()).where(F.col("date") == F.lit(day).cast("date"))
     if sensor_id is not None:
         stored = stored.where(F.col("sensor_id") == sensor_id)
     return stored.select(*daily.DAILY_KEY, *daily.METRIC_COLUMNS)

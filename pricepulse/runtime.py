@@ -44,6 +44,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/pricepulse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def kept(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back, which cuts its lineage and spares computing it again."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def empty_like(spark: SparkSession, schema) -> DataFrame:
     """An empty DataFrame with the given schema."""
     return spark.createDataFrame([], schema)

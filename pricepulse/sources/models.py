@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from pricepulse.sources.tables import MODEL_SNAPSHOTS, read_parquet, read_table
+from pricepulse.runtime import kept, scratch_path
+from pricepulse.sources import writes
+from pricepulse.sources.tables import read_table
 
 # One model entry as written; count is read as a number and cast, so that
 # writers emitting ``444.0`` still parse.
@@ -147,22 +149,20 @@ ENTRY_ROWS = StructType(
 )
 
 
-def stored_entries(spark: SparkSession, store: str) -> DataFrame:
-    """Entries of a long-form model store as (snapshot_id, written_at, sensor_id, entry, increment)."""
-    rows = read_parquet(spark, store, ENTRY_ROWS)
+def as_entries(rows: DataFrame) -> DataFrame:
+    """Rows of a long-form model store as (snapshot_id, written_at, sensor_id, entry)."""
     entry = F.struct(
         F.col("mean").alias("mean"),
         F.col("std_dev").alias("std_dev"),
         F.col("variance").alias("variance"),
         F.col("count").cast("double").alias("count"),
     )
-    return rows.select("snapshot_id", "written_at", "sensor_id", entry.alias("entry"), "increment")
+    return rows.select("snapshot_id", "written_at", "sensor_id", entry.alias("entry"))
 
 
 def load_model_store(spark: SparkSession, store: str) -> DataFrame:
     """The current model of a long-form store (latest write per sensor wins)."""
-    entries = stored_entries(spark, store).drop("increment")
-    return model_from_entries(latest_entries(entries))
+    return model_from_entries(latest_entries(as_entries(writes.read(spark, store, ENTRY_ROWS))))
 
 
 def append_snapshot(
@@ -174,17 +174,15 @@ def append_snapshot(
     digits: int = EXPORT_DIGITS,
     increment: int | None = None,
 ) -> int:
-    """Append ``model`` as one new write to the long-form store at ``store``.
+    """Add ``model`` as one new write to the long-form store at ``store``.
 
-    The new ``snapshot_id`` is one above the stored maximum (a scalar read
-    before the write, so the writing plan never reads its own output).  The
-    write is one Parquet append job: readers see all of it or none of it, and
-    for each sensor the latest write wins.  Values are rounded half away from
-    zero to ``digits`` decimals.  Returns the new ``snapshot_id``.
+    Readers see all of it or none, and for each sensor the latest write wins.
+    The ``snapshot_id`` follows all others, and no two writers get the same one;
+    the write of an increment takes its number, so it is written once however
+    often the increment is repeated.  Values are rounded half away from zero to
+    ``digits`` decimals.  Returns the ``snapshot_id``.
     """
-    existing = read_parquet(spark, store, ENTRY_ROWS)
-    top = existing.agg(F.max("snapshot_id").alias("m")).first()["m"]
-    new_id = 0 if top is None else int(top) + 1
+    new_id = writes.claim(spark, store) if increment is None else int(increment)
     stamp = written_at if written_at is not None else F.current_timestamp()
     rows = model.select(
         F.lit(new_id).cast("bigint").alias("snapshot_id"),
@@ -197,5 +195,21 @@ def append_snapshot(
         F.col("count").cast("bigint").alias("count"),
         F.lit(increment).cast("bigint").alias("increment"),
     )
-    rows.write.mode("append").parquet(store)
+    writes.add(rows, store, new_id)
     return new_id
+
+
+def published(model: DataFrame, store: str | None, writer: str, digits: int = EXPORT_DIGITS, when: str = "true") -> DataFrame:
+    """Publish a model as a new write and return it.
+
+    It is computed once.  ``store`` is the model store, a new one in the shared
+    checkpoint folder if None.  Nothing is published unless ``when`` holds for
+    some row.
+    """
+    spark = model.sparkSession
+    model = kept(model, scratch_path(spark, "model"))
+    if not model.where(when).isEmpty():
+        spread = {"variance": F.col("std_dev") * F.col("std_dev")} if "std_dev" in model.columns else {"std_dev": F.sqrt("variance")}
+        rows = model if {"std_dev", "variance"} <= set(model.columns) else model.withColumns(spread)
+        append_snapshot(spark, store or scratch_path(spark, "model-store"), rows, writer, digits=digits)
+    return model

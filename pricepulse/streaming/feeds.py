@@ -23,7 +23,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampType
 
 from pricepulse.operators import feeds
-from pricepulse.streaming.sinks import latest_per_key, read_batches, with_trigger, write_batch
+from pricepulse.sources import writes
+from pricepulse.streaming.sinks import read_batches, with_trigger, write_batch
 
 SEEN = StructType([StructField("msg_id", LongType()), StructField("received_on", DateType())])
 
@@ -84,11 +85,10 @@ def start_feed_ingest(
     """Stream feed messages to keyed wire messages (a Parquet sink, and Kafka if configured)."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = read_batches(spark, state, LAST_TRADE).where(F.col("batch_id") < batch_id)
-        previous = latest_per_key(earlier, ["sensor_id"], ["received_at", "msg_id", "ts"])
+        previous = writes.read_latest(spark, state, LAST_TRADE, before=batch_id)
         arrived = batch.withColumn("received_on", F.to_date("received_at"))
         dates = [r.received_on for r in arrived.select("received_on").distinct().collect()]
-        seen = read_batches(spark, f"{state}-seen", SEEN).where((F.col("batch_id") < batch_id) & F.col("received_on").isin(dates))
+        seen = writes.read(spark, f"{state}-seen", SEEN, before=batch_id).where(F.col("received_on").isin(dates))
         fresh = arrived.join(seen.select("msg_id"), "msg_id", "left_anti")
         ticks, last = _publishable(fresh, symbols, assets, previous)
         ticks = ticks.persist()
@@ -100,7 +100,7 @@ def start_feed_ingest(
                 writer = writer.option(k, v)
             writer.save()
         write_batch(last, state, batch_id)
-        write_batch(fresh.select("msg_id", "received_on").distinct(), f"{state}-seen", batch_id)
+        writes.add(fresh.select("msg_id", "received_on").distinct(), f"{state}-seen", batch_id, by=["received_on"])
         ticks.unpersist()
 
     writer = messages.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from pricepulse.sources import writes
 from pricepulse.sources.models import valid_writes
 from pricepulse.streaming.sinks import read_batches, with_trigger, write_batch
 
@@ -60,10 +61,10 @@ def start_model_refresh(
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = read_batches(spark, seen, SEEDED).where(F.col("batch_id") < batch_id)
+        earlier = writes.read_latest(spark, seen, SEEDED, before=batch_id)
         out, first = _refresh(_writes(batch), earlier)
         write_batch(out, sink, batch_id)
-        write_batch(first, seen, batch_id)
+        write_batch(earlier.unionByName(first), seen, batch_id)
 
     writer = snapshots.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return with_trigger(writer, interval).start()

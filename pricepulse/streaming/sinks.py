@@ -5,33 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from pricepulse.runtime import empty_like
-
-
-def batch_folder(root: str, batch_id: int) -> str:
-    """The folder holding micro-batch ``batch_id`` of a sink."""
-    return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
+from pricepulse.sources import writes
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", max_records: int | None = None) -> None:
-    """Write one micro-batch, replacing any earlier attempt of the same batch."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if max_records:
-        writer = writer.option("maxRecordsPerFile", int(max_records))
-    writer.save(batch_folder(root, batch_id))
+    """Write one micro-batch, unless an earlier attempt at it has finished."""
+    writes.add(df, root, int(batch_id), fmt=fmt, **({"maxRecordsPerFile": int(max_records)} if max_records else {}))
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """All micro-batches of a sink with their ``batch_id``; empty if none yet."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    try:
-        return spark.read.schema(full).format(fmt).option("basePath", root).load(root)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return empty_like(spark, full)
-        raise
+    return writes.read(spark, root, schema, fmt)
 
 
 def with_trigger(writer: DataStreamWriter, interval: str | None) -> DataStreamWriter:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricepulse.operators import ema, feeds
 from pricepulse.plans import batch_job
+from pricepulse.sources.archive import read_counters
 from pricepulse.sources.landed import canonical_ticks, tick_records
 from pricepulse.sources.tables import FEED_MESSAGES, LANDED_TICKS, MODEL_SNAPSHOTS
 from pricepulse.streaming import feeds as feed_stream
@@ -198,7 +199,7 @@ def test_batch_layer_increments_are_idempotent(spark, scratch):
     assert not batch_job.run_increment(spark, landed.where("seq >= 30"), store, 1, snaps)
     after = sorted(tuple(r) for r in batch_job.read_daily_table(spark, store).collect())
     assert before == after and len(before) == 3
-    processed = spark.read.parquet(f"{store}/counters").agg(F.sum("total_processed")).first()[0]
+    processed = read_counters(spark, f"{store}/counters").agg(F.sum("total_processed")).first()[0]
     # 61 distinct ticks; the five calibration ticks (seqs 0-4) are kept and sit in no counter.
     assert processed + 5 == 61
     writes = spark.read.parquet(f"{store}/models").select("snapshot_id", "increment").distinct()
@@ -224,7 +225,7 @@ def test_batch_layer_consumes_each_landed_file_once(spark, scratch):
     write_messages(f"{scratch}/in", "b.jsonl", rows[40:])
     ticks.start_landing(ticks.wire_messages(spark, f"{scratch}/in"), lambda: snaps, f"{scratch}/land", f"{scratch}/c1", interval=None).awaitTermination()
     batch_job.start_batch_layer(spark, landed, store, f"{scratch}/c2", snaps).awaitTermination()
-    counts = spark.read.parquet(f"{store}/counters").agg(F.sum("total_processed")).first()[0]
+    counts = read_counters(spark, f"{store}/counters").agg(F.sum("total_processed")).first()[0]
     increments = spark.read.parquet(f"{store}/applied").count()
     assert increments == 2
     # Landing tags nothing as calibration (the model predates every send), and the copy of
@@ -237,9 +238,9 @@ def test_copies_count_once_however_late_they_land(spark, scratch):
     landed = spark.createDataFrame(rows, LANDED_TICKS).cache()
     store = f"{scratch}/store"
     assert batch_job.run_increment(spark, landed, store, 0)
-    counted = spark.read.parquet(f"{store}/counters").agg(F.sum("total_processed")).first()[0]
+    counted = read_counters(spark, f"{store}/counters").agg(F.sum("total_processed")).first()[0]
     assert batch_job.run_increment(spark, landed.where("seq between 20 and 30"), store, 40)
-    assert spark.read.parquet(f"{store}/counters").agg(F.sum("total_processed")).first()[0] == counted
+    assert read_counters(spark, f"{store}/counters").agg(F.sum("total_processed")).first()[0] == counted
 
 
 def test_feed_stream_publishes_late_messages(spark, scratch):
