@@ -1,8 +1,7 @@
-"""Structured Streaming forms of the feed, landing, trend, model and speed jobs.
+"""Structured Streaming forms of the feed, landing, trend, scoring, model and speed jobs.
 
 Every streaming query keeps a checkpoint per consumer and writes through
-``foreachBatch`` sinks keyed by batch id (``batch_id=<n>`` folders written
-with overwrite), so replaying a micro-batch after a failure rewrites the same
-files instead of appending duplicates.  Readers of those sinks resolve the
-final state from the batch folders.
+``foreachBatch`` sinks that keep each micro-batch apart, so replaying one after
+a failure adds nothing.  Readers of those sinks resolve the final state from
+the finished micro-batches.
 """

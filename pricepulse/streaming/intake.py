@@ -1,7 +1,7 @@
 """Running totals of the tick topic's intake, exact under late redeliveries and restarts.
 
 Each micro-batch leaves its delivery counts by day and one narrow row for each
-message it held, under its own batch id, so a repeated batch replaces itself.
+message it held, under its own batch id, so a repeated batch counts once.
 Totals merge these rows: a message belongs to its first delivery, whichever
 batch brought that.
 """
