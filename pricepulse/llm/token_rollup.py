@@ -13,14 +13,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pricepulse.llm.bpe import Vocabulary, count_tokens
+from pricepulse.sources import writes
 
 KEYS = ("source", "lang", "tokenizer")
-TOTALS = "source string, lang string, tokenizer string, documents long, tokens long"
+TOTALS = StructType([*[StructField(k, StringType()) for k in KEYS], StructField("documents", LongType()), StructField("tokens", LongType())])
 
 
 def counts(documents: DataFrame, vocabularies: dict[str, Vocabulary]) -> DataFrame:
@@ -45,27 +46,13 @@ def _summed(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*KEYS).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
-def _committed(spark: SparkSession, folder: str) -> DataFrame | None:
-    """A batch's differences if it was committed: Spark marks a folder as complete only once all of it is there."""
-    try:
-        spark.read.format("binaryFile").load(f"{folder}/_SUCCESS").schema
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return spark.read.schema(TOTALS).parquet(folder)
-
-
 def commit(store: str, batch: str, signed: DataFrame) -> bool:
     """Add a batch of signed changes to the totals; False if the batch was committed before.
 
-    A batch that failed half-way leaves no mark, and the next attempt overwrites it.
+    Spark marks a write as complete only once all of it is there.  A batch that failed half-way has no mark, so it
+    counts nothing until another attempt finishes.
     """
-    folder = f"{store}/{batch}"
-    if _committed(signed.sparkSession, folder) is not None:
-        return False
-    _summed(signed).coalesce(1).write.mode("overwrite").parquet(folder)
-    return True
+    return writes.add(_summed(signed), store, batch)
 
 
 def totals(spark: SparkSession, store: str, batches: list[str]) -> DataFrame:
@@ -74,8 +61,5 @@ def totals(spark: SparkSession, store: str, batches: list[str]) -> DataFrame:
     Batches that are not committed count nothing.  Null sources and languages are groups of their own, null texts
     have no tokens but count as documents, and groups that changes have emptied are left out.
     """
-    found = [d for b in batches if (d := _committed(spark, f"{store}/{b}")) is not None]
-    every = spark.createDataFrame([], TOTALS)
-    for part in found:
-        every = every.unionByName(part)
-    return _summed(every).where((F.col("documents") != 0) | (F.col("tokens") != 0))
+    changed = writes.read(spark, store, TOTALS, names=batches)
+    return _summed(changed).where((F.col("documents") != 0) | (F.col("tokens") != 0))
