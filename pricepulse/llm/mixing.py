@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricepulse.llm.common import WORD, stored
+from pricepulse.llm.common import WORD, free_name, stored
 
 HASH_BITS = 60
 BUCKET_BITS = 10
@@ -126,11 +126,11 @@ def mix(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int
 def mixed(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
     """The mix itself: the rows of ``documents`` with all their columns, each as often as the mix takes it."""
     _, bounds = _plan(documents, weights, most)
-    source = bounds.select(F.struct("key", "whole", "low").alias("_mix"))
-    place = _hash()
-    copies = F.least(F.col("_mix.whole") + (place < F.col("_mix.low")).cast("long"), F.lit(most))
+    name = free_name(documents, "_mix")
+    source = bounds.select(F.struct("key", "whole", "low").alias(name))
+    copies = F.least(F.col(f"{name}.whole") + (_hash() < F.col(f"{name}.low")).cast("long"), F.lit(most))
     return (
-        documents.join(source, _key() == F.col("_mix.key"))
-        .withColumn("_mix", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
-        .drop("_mix")
+        documents.join(source, _key() == F.col(f"{name}.key"))
+        .withColumn(name, F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+        .drop(name)
     )

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepulse.llm.common import stored
+from pricepulse.llm.common import free_name, stored
 
 SPACES, SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
 UPPER, DIGITS = bytes(range(65, 91)), b"0123456789"
@@ -211,5 +211,6 @@ def filtered(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     few = stored(examples(labels), "quality-labels")
     rules = fit(statistics(documents.join(F.broadcast(few), "doc_id", "left_semi")), few)
-    judged = documents.withColumn("_counts", counts("text"))
-    return judged.where(~base_failed("_counts.") & rejected(rules, "_counts.").isNull()).drop("_counts")
+    found = free_name(documents, "_counts")
+    judged = documents.withColumn(found, counts("text"))
+    return judged.where(~base_failed(f"{found}.") & rejected(rules, f"{found}.").isNull()).drop(found)

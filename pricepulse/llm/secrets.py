@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepulse.llm.common import stored
+from pricepulse.llm.common import free_name, stored
 from pricepulse.runtime import scratch_path
 
 
@@ -141,6 +141,7 @@ def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
 
 def redacted(documents: DataFrame, text: str = "text", ledger: str | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents, all columns and rows kept, with every secret in the text replaced by a mark."""
-    found = _findings(documents, text, ledger, rules).select(F.struct("blob", "spans").alias("_found"))
-    clean = F.when(F.col("_found").isNull(), F.col(text)).otherwise(redact(F.col(text), F.col("_found.spans")))
-    return documents.join(found, _blob(text) == F.col("_found.blob"), "left").withColumn(text, clean).drop("_found")
+    name = free_name(documents, "_found")
+    found = _findings(documents, text, ledger, rules).select(F.struct("blob", "spans").alias(name))
+    clean = F.when(F.col(name).isNull(), F.col(text)).otherwise(redact(F.col(text), F.col(f"{name}.spans")))
+    return documents.join(found, _blob(text) == F.col(f"{name}.blob"), "left").withColumn(text, clean).drop(name)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricepulse.llm.common import stored
+from pricepulse.llm.common import free_name, stored
 
 BITS = 64
 SEED = 42
@@ -214,8 +214,9 @@ def without_copies(documents: DataFrame, shingle: int = 3, radius: int = 2) -> D
 
     Documents without an id stay, as do rows that share the id that stays.
     """
-    copies = near_duplicates(documents, shingle, radius).where("doc_id <> component_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    name = free_name(documents, "_copy")
+    copies = near_duplicates(documents, shingle, radius).where("doc_id <> component_id").select(F.col("doc_id").alias(name))
+    return documents.join(copies, F.col("doc_id") == F.col(name), "left_anti")
 
 
 def as_hex(column: str) -> Column:
