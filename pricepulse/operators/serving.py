@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricepulse.functions.numeric import exact_average
 from pricepulse.functions.times import minute_label, utc_literal
+from pricepulse.sources.landed import since
 
 VIEW_AS_OF = "2026-03-31 12:00:00"
 TREND_HOURS = 24
@@ -53,7 +54,7 @@ def sensor_latency(assets: DataFrame, ticks: DataFrame, as_of: str = VIEW_AS_OF)
 def minute_trend(ticks: DataFrame, as_of: str = VIEW_AS_OF, hours: int = TREND_HOURS) -> DataFrame:
     """Exact average price per sensor and minute since ``as_of - hours``."""
     start = utc_literal(as_of) - F.expr(f"INTERVAL {int(hours)} HOURS")
-    recent = ticks.where(F.col("ts") >= start).withColumn("minute", F.date_trunc("minute", "ts"))
+    recent = since(ticks, start).withColumn("minute", F.date_trunc("minute", "ts"))
     agg = recent.groupBy("sensor_id", "minute").agg(exact_average(F.col("price"), TREND_DIGITS).alias("y"))
     return agg.select("sensor_id", "minute", minute_label(F.col("minute")).alias("x"), "y").orderBy(
         "sensor_id", "minute"

@@ -32,7 +32,7 @@ def sensor_latency(spark: SparkSession, data_dir: str, as_of: str = serving.VIEW
 
 def minute_trend(spark: SparkSession, data_dir: str, as_of: str = serving.VIEW_AS_OF) -> DataFrame:
     """Per-minute average price over the last 24 hours."""
-    return serving.minute_trend(_priced(spark, data_dir), as_of)
+    return serving.minute_trend(scorable(load_canonical(spark, data_dir, dated=True)), as_of)
 
 
 def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

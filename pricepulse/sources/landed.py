@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -24,6 +25,7 @@ from pyspark.sql.types import (
 
 from pricepulse.functions.times import parse_utc
 from pricepulse.runtime import empty_like, use_utc
+from pricepulse.sources import writes
 from pricepulse.sources.tables import LANDED_TICKS, read_table
 
 # Wire fields of a landed JSON line (the landing file name is not in the line).
@@ -42,6 +44,10 @@ CANONICAL = StructType(
 
 CANONICAL_COLUMNS = [f.name for f in CANONICAL.fields]
 
+# Ticks that were typed and deduplicated as they landed.
+TICK_STORE = "canonical_ticks"
+STORED_TICKS = StructType([*CANONICAL.fields, StructField("date", DateType())])
+
 _MERGED = [
     "sensor_id",
     "crypto_name",
@@ -152,9 +158,38 @@ def load_tick_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return tick_records(read_table(spark, data_dir, "landed_ticks"))
 
 
-def load_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``canonical_ticks`` over the stored ``landed_ticks`` table."""
-    return canonical_ticks(read_table(spark, data_dir, "landed_ticks"))
+def store_ticks(landed: DataFrame, data_dir: str, increment: int) -> None:
+    """Add newly landed lines to the folder's tick store: typed, each message once, by event date.
+
+    A copy repeats its message, so only the stored seqs of the dates at hand
+    are read to leave out copies of earlier increments.  Ticks without a time
+    are stored under 1970-01-01.
+    """
+    spark, store = landed.sparkSession, f"{data_dir.rstrip('/')}/{TICK_STORE}"
+    day = F.coalesce(F.to_date(parse_utc(F.col("timestamp"))), F.lit("1970-01-01").cast("date"))
+    dates = [r.date for r in landed.select(day.alias("date")).distinct().collect()]
+    seen = writes.read(spark, store, STORED_TICKS, before=increment).where(F.col("date").isin(dates)).select("seq")
+    ticks = canonical_ticks(landed).withColumn("date", F.coalesce(F.to_date("ts"), F.lit("1970-01-01").cast("date")))
+    # By ranges of time, so that a busy day is written by many tasks and a quiet one by few.
+    fresh = ticks.join(seen, "seq", "left_anti").repartitionByRange("date", "ts").sortWithinPartitions("date", "ts")
+    writes.add(fresh, store, increment, by=["date"])
+
+
+def load_canonical(spark: SparkSession, data_dir: str, dated: bool = False) -> DataFrame:
+    """Canonical ticks of a data folder, from its tick store if it has one, else from the ``landed_ticks`` table.
+
+    ``dated`` keeps the store's ``date``, by which ``since`` leaves out older folders.
+    """
+    store = f"{data_dir.rstrip('/')}/{TICK_STORE}"
+    if not writes.finished(spark, store):
+        return canonical_ticks(read_table(spark, data_dir, "landed_ticks"))
+    return writes.read(spark, store, STORED_TICKS).select(*CANONICAL_COLUMNS, *(["date"] if dated else []))
+
+
+def since(ticks: DataFrame, start: Column) -> DataFrame:
+    """Ticks from ``start`` on; of ticks that carry their ``date`` only the folders from that day on are read."""
+    recent = ticks.where(F.col("ts") >= start)
+    return recent.where(F.col("date") >= F.to_date(start)) if "date" in ticks.columns else recent
 
 
 def scorable(ticks: DataFrame, need_price: bool = True) -> DataFrame:
