@@ -108,9 +108,15 @@ def _toxic_segments(toxic: Counter, ordinary: Counter, n_toxic: int, n_ordinary:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """A compressor that finds every position of its dictionary.
+
+    zstd loads only as much of a dictionary as its hash and chain tables can index, so they grow with it.  Windows
+    over 14 bits would index it in rows, which drop positions when they are full; matches may lie further back anyway.
+    """
+    size = max(8, len(content + HEAD).bit_length())
     settings = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS, strategy=zstandard.STRATEGY_LAZY2, min_match=SEGMENT,
-        window_log=15, hash_log=8, chain_log=8, search_log=2, target_length=8,
+        window_log=14, hash_log=size + 1, chain_log=size, search_log=4, target_length=8,
         write_content_size=0, write_checksum=0, write_dict_id=0,
     )
     dictionary = zstandard.ZstdCompressionDict(content + HEAD, dict_type=zstandard.DICT_TYPE_RAWCONTENT)

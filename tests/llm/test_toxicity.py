@@ -29,6 +29,13 @@ def test_held_out_texts(spark):
     assert len(by_id) == len(rows) and len(wrong) <= 3 and not [i for i in wrong if i >= len(tests) and i != len(rows) - 1]
 
 
+def test_every_segment_of_a_long_dictionary_is_found():
+    draw = random.Random(4)
+    segments = list(dict.fromkeys("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=toxicity.SEGMENT)) for _ in range(600)))
+    gains = toxicity._Gains("\0".join(segments).encode(), b"")
+    assert [s for s in segments if gains[s] < 1] == []
+
+
 def test_nothing_to_learn(spark, no_documents):
     assert toxicity.fit([]).rates == (0.0,) * 4
     assert toxicity.fit([("a b", 1), (None, 1)]).rates == (1.0,) * 4
