@@ -54,13 +54,20 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token totals by source, language and tokenizer after the corpus came in and low-quality documents were withdrawn."""
+    """Token totals by source, language and tokenizer, before and after low-quality documents are withdrawn.
+
+    ``all_documents`` and ``all_tokens`` cover the whole corpus, ``documents`` and ``tokens`` what stays of it.
+    """
     store = scratch_path(spark, "token-totals")
     counted = stored(token_rollup.counts(read(spark, data_dir, "documents"), {RANKS: vocabulary(spark)}), "token-counts")
     low = read(spark, data_dir, "labels").where("quality = 0").select("doc_id")
     token_rollup.commit(store, "arrival", token_rollup.changes(None, counted))
     token_rollup.commit(store, "withdrawal", token_rollup.changes(counted.join(low, "doc_id", "left_semi"), None))
-    return token_rollup.totals(spark, store, ["arrival", "withdrawal"])
+    names = {"documents": "all_documents", "tokens": "all_tokens"}
+    arrived = token_rollup.totals(spark, store, ["arrival"]).withColumnsRenamed(names)
+    left = token_rollup.totals(spark, store, ["arrival", "withdrawal"])
+    both = left.unionByName(arrived, allowMissingColumns=True).groupBy(*token_rollup.KEYS)
+    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in (*names, *names.values())])
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
