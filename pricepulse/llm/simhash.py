@@ -202,21 +202,35 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 2) ->
     ``text`` are not read.
     """
     signed = stored(fingerprints(documents, shingle), "simhash")
-    distinct = stored(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "simhash-distinct")
+    return _with_lowest(signed, "doc_id", radius).select("doc_id", "fingerprint", F.col("lowest").alias("component_id"))
+
+
+def _with_lowest(signed: DataFrame, key: str, radius: int) -> DataFrame:
+    """Add ``lowest``, the smallest ``key`` in the group of each row's ``fingerprint``."""
+    distinct = stored(signed.groupBy("fingerprint").agg(F.min(key).alias("first")), "simhash-distinct")
     groups = components(links(distinct.select("fingerprint"), radius))
     named = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn("group", F.coalesce("component", "fingerprint"))
-    lowest = named.groupBy("group").agg(F.min("first").alias("component_id"))
-    return signed.join(named.join(lowest, "group").select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    lowest = named.groupBy("group").agg(F.min("first").alias("lowest"))
+    return signed.join(named.join(lowest, "group").select("fingerprint", "lowest"), "fingerprint")
 
 
 def without_copies(documents: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id, with all its columns.
+    """One row of each group of near copies, the one with the smallest id, with all its columns.
 
-    Documents without an id stay, as do rows that share the id that stays.
+    Rows are told apart by a number of their own, so an id may be missing or occur with several texts.  A row without
+    an id stays only if its group has no other.
     """
-    name = free_name(documents, "_copy")
-    copies = near_duplicates(documents, shingle, radius).where("doc_id <> component_id").select(F.col("doc_id").alias(name))
-    return documents.join(copies, F.col("doc_id") == F.col(name), "left_anti")
+
+    @F.pandas_udf("long")
+    def signature(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
+
+    row, found, copy = (free_name(documents, name) for name in ("_row", "_fingerprint", "_copy"))
+    numbered = stored(documents.withColumns({row: F.monotonically_increasing_id(), found: signature("text")}), "simhash-rows")
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", F.col(row).alias("row"))
+    signed = numbered.select(key.alias("key"), F.col(found).alias("fingerprint"))
+    copies = _with_lowest(signed, "key", radius).where("key.row <> lowest.row").select(F.col("key.row").alias(copy))
+    return numbered.join(copies, F.col(row) == F.col(copy), "left_anti").drop(row, found)
 
 
 def as_hex(column: str) -> Column:

@@ -65,5 +65,13 @@ def test_tree_search():
         assert sorted(tree.within(q, 2)) == sorted(v for v in values if (v ^ q).bit_count() <= 2)
 
 
+def test_one_row_of_each_group_stays(spark):
+    draw = random.Random(5)
+    a, b, c, d = (" ".join("".join(draw.choices("abcdef", k=5)) for _ in range(40)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, a), (None, c), (None, c), (3, d), (None, d)]
+    kept = simhash.without_copies(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, a), (2, b), (None, c), (3, d)], key=str)
+
+
 def test_empty_table(no_documents):
     assert simhash.near_duplicates(no_documents).count() == 0
