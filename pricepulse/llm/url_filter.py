@@ -78,7 +78,8 @@ def _suffix(host: str) -> Column:
 def with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Add the lexical features and the statistics of the host's suffix (0.5 and 0 for suffixes without labels).
 
-    ``suffixes`` has at most a row for each training URL, so it is sent to all tasks and no common suffix gathers in one.
+    Rules give the labels, so ``suffixes`` has at most a row for each rule.  It is sent to all tasks, and no common
+    suffix gathers in one.
     """
     url, digits = F.coalesce("url", F.lit("")), r"[0-9]"
     return (
@@ -119,8 +120,8 @@ def train(labelled: DataFrame, suffixes: DataFrame) -> GBTClassificationModel |
 def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, training_rows: int = 20_000) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` (null if none fits), ``verdict`` and ``risk`` (the trees' estimate) of every page.
 
-    The trees learn from at most ``training_rows`` distinct URLs that rules decide, chosen by hash.  Without both
-    kinds of labels there is nothing to learn and URLs without a rule are allowed.
+    The suffix statistics cover all distinct URLs that rules decide; the trees learn from at most ``training_rows``
+    of them, chosen by hash.  Without both kinds of labels there is nothing to learn and URLs without a rule are allowed.
 
     Null URLs and those without ``://`` have an empty host and path and are judged by the trees.  Repeated rows are
     kept; columns other than ``page_id`` and ``url`` are not read.
@@ -128,12 +129,11 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, training_rows: int
     urls = pages.select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     urls = urls.withColumn("fit", matching_rule(F.col("host"), F.col("path"), rules))
     labelled = stored(
-        urls.where("fit is not null").select("url", "host", "path", (F.col("fit.verdict") == "block").cast("int").alias("label"))
-        .distinct().orderBy(F.xxhash64("url"), "url").limit(training_rows),
+        urls.where("fit is not null").select("url", "host", "path", (F.col("fit.verdict") == "block").cast("int").alias("label")).distinct(),
         "url-labels",
     )
-    suffixes = suffix_statistics(labelled)
-    model = train(labelled, suffixes)
+    suffixes = stored(suffix_statistics(labelled), "url-suffixes")
+    model = train(stored(labelled.orderBy(F.xxhash64("url"), "url").limit(training_rows), "url-examples"), suffixes)
     if model is None:
         scored = urls.withColumn("risk", F.lit(0.0))
     else:

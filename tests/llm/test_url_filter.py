@@ -55,3 +55,13 @@ def test_nothing_to_learn(spark):
     pages = spark.createDataFrame([(1, "http://a.net/x"), (2, None)], "page_id int, url string")
     assert {r.verdict for r in url_filter.judge(pages).collect()} == {"allow"}
     assert url_filter.judge(pages.where("false")).count() == 0
+
+
+def test_suffixes_are_counted_over_all_labels(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(url_filter, "train", lambda labelled, suffixes: seen.append((labelled.count(), suffixes.collect())))
+    urls = [f"http://a.com/{i}" for i in range(30)] + [f"http://a.net/{i}" for i in range(10)]
+    rules = (url_filter.Rule("allow", "com/"), url_filter.Rule("block", "net/"))
+    url_filter.judge(spark.createDataFrame(list(enumerate(urls * 2)), "page_id int, url string"), rules, training_rows=1)
+    [(rows, suffixes)] = seen
+    assert rows == 1 and {r.suffix: (r.suffix_blocked, r.suffix_share) for r in suffixes} == {"com": (1 / 32, 0.75), "net": (11 / 12, 0.25)}
