@@ -176,12 +176,16 @@ def rejected(rules: list[Rule], within: str = "") -> Column:
 def examples(labels: DataFrame, rows: int = 20_000) -> DataFrame:
     """At most ``rows`` labels (``quality`` 0 or 1), chosen by a hash of their document's id."""
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
-    return usable.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
+    return usable.select("doc_id", "quality").distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
 
 
 def fit(counts: DataFrame, few: DataFrame) -> list[Rule]:
-    """Learn the list from the counts of the documents in ``few``, a bounded table of labels."""
-    found = counts.join(F.broadcast(few), "doc_id").select("doc_id", "quality", *[feature(f).alias(f) for f in FEATURES]).collect()
+    """Learn the list from the counts of the documents in ``few``, a bounded table of labels.
+
+    A repeated id gives one row for each of its labels, so no more rows are collected than ``few`` has.
+    """
+    labelled = counts.join(F.broadcast(few), "doc_id").select("doc_id", "quality", F.struct(*[feature(f).alias(f) for f in FEATURES]).alias("row"))
+    found = labelled.groupBy("doc_id", "quality").agg(F.min("row").alias("row")).select("doc_id", "quality", "row.*").collect()
     if not found:
         return []
     table = pd.DataFrame(found, columns=["doc_id", "quality", *FEATURES]).sort_values(["doc_id", "quality"])

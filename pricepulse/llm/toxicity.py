@@ -182,13 +182,14 @@ def fit(examples: Iterable[tuple[str | None, int]]) -> ToxicityModel:
 
 
 def examples(documents: DataFrame, labels: DataFrame, rows: int = 6_000) -> list[tuple[str | None, int]]:
-    """At most ``rows`` labelled texts, chosen by a hash of their id."""
+    """At most ``rows`` labelled texts, chosen by a hash of their id; a repeated id gives one text for each of its labels."""
     few = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
         .select("doc_id", "toxic").distinct()
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows)
     )
-    found = documents.select("doc_id", "text").join(F.broadcast(few), "doc_id").collect()
+    labelled = documents.select("doc_id", "text").join(F.broadcast(few), "doc_id")
+    found = labelled.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect()
     return [(r.text, r.toxic) for r in sorted(found, key=lambda r: (hash(r.doc_id) * 2654435761 % 2**32, r.toxic, r.text or ""))]
 
 

@@ -54,3 +54,12 @@ def test_verdicts(spark, documents, no_documents):
     unlearned = quality.judge(documents, labels.where("false"))
     assert unlearned.where("kept = base_failed").count() == 0
     assert quality.judge(no_documents, labels).count() == 0
+
+
+def test_repeated_id_gives_one_example(spark, monkeypatch):
+    documents = spark.createDataFrame([(i // 40, "word " * (i + 1)) for i in range(80)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (0, 1), (1, 0)], "doc_id long, quality int")
+    learned = []
+    monkeypatch.setattr(quality, "learn", lambda rows, bad: learned.append((list(rows["n_words"]), list(bad))) or [])
+    quality.judge(documents, labels)
+    assert learned == [([1, 41], [False, True])]

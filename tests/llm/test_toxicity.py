@@ -46,3 +46,9 @@ def test_examples_are_labelled_texts(spark, documents):
     labels = spark.createDataFrame([(0, 1), (1, 0), (2, None), (None, 1), (9_999, 1), (60, 0)], "doc_id long, toxic int")
     assert len(toxicity.examples(documents, labels)) == 3
     assert len(toxicity.examples(documents, labels, rows=1)) <= 1
+
+
+def test_repeated_id_gives_one_example(spark):
+    documents = spark.createDataFrame([(i // 40, f"text {i}") for i in range(80)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (1, 1)], "doc_id long, toxic int")
+    assert sorted(toxicity.examples(documents, labels)) == [("text 0", 1), ("text 40", 0), ("text 40", 1)]
