@@ -35,8 +35,10 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    return bpe.encode(docs, vocabulary(spark))
+    """Token ids of every document of the mix, and a digest of the text decoded from them."""
+    ranks = vocabulary(spark)
+    decoded = bpe.decode(bpe.encode(docs, ranks).withColumn("kept", F.col("ids")), ranks)
+    return decoded.select("doc_id", "n_tokens", F.col("kept").alias("ids"), bpe.digest("decoded").alias("decoded_sha256"))
 
 
 STAGES = [
@@ -44,7 +46,7 @@ STAGES = [
     ("SimHash near-dedup", single_documents),
     ("secret scans", clean_documents),
     ("mixing sources to target weights", mixed_documents),
-    ("byte-level BPE encoding", encoded_documents),
+    ("byte-level BPE encoding and decoding", encoded_documents),
 ]
 
 

@@ -1,4 +1,5 @@
 import base64
+import hashlib
 import os
 
 import corpus_pipeline
@@ -29,6 +30,15 @@ def test_stages_pass_documents_on(spark, small_dir):
         assert (docs.columns == columns) == (stage is not corpus_pipeline.encoded_documents)
 
 
+def test_last_stage_decodes_its_ids(spark, single_bytes):
+    texts = {1: "one two é", 2: "", 3: "long " * 20_000}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = corpus_pipeline.encoded_documents(spark, docs, "").collect()
+    assert {r.doc_id: (r.n_tokens, len(r.ids), r.decoded_sha256) for r in rows} == {
+        i: (len(t.encode()), 4 * len(t.encode()), hashlib.sha256(t.encode()).hexdigest()) for i, t in texts.items()
+    }
+
+
 def test_token_totals_cover_all_documents(spark, single_bytes, tmp_path):
     docs = [(1, "abc", "en", "a"), (2, "de", "en", "a"), (3, "fghi", "en", None)]
     spark.createDataFrame(docs, "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
