@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricepulse.llm import bpe, hash_forest, mixing, quality, secrets, simhash, token_rollup, toxicity, url_filter, warc
+from pricepulse.llm import (
+    bpe, filter_interactions, hash_forest, merkle, mixing, ngram_model, quality, secrets, simhash, token_rollup, toxicity, url_filter, warc,
+)
 from pricepulse.llm.common import read, stored
 from pricepulse.runtime import scratch_path
 
@@ -94,3 +96,27 @@ def page_derivatives(spark: SparkSession, data_dir: str, captured_at: str = "202
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the base rules and the learned list keep it."""
     return quality.judge(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each order of the text filters keeps, removes and loses at each step, by language."""
+    return filter_interactions.audit(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def dataset_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest of the documents, checked against copies of which about a fifth had their text lower-cased."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    copies = {"text": F.when(chosen, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))}
+    proofs = merkle.manifest(read(spark, data_dir, "documents"), copies)
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, by a model of those that are not held out."""
+    documents = read(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    model = ngram_model.train(documents.where(~held_out))
+    scored = ngram_model.score(documents, model)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
