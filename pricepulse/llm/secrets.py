@@ -12,7 +12,7 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricepulse.llm.common import free_name, stored
@@ -45,26 +45,31 @@ def rule_version(rules: tuple[Rule, ...]) -> str:
     return hashlib.sha256(repr(rules).encode()).hexdigest()[:16]
 
 
-def _matches(text: Column, rule: Rule, rank: int) -> Column:
-    """Spans of one kind, in code points: positions follow from the lengths of the matches and of what lies between."""
-    found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    kept = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group))
-    parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), found.alias("match"), kept.alias("group"))
-    none = F.struct(F.lit(0).alias("at"), F.lit([]).cast(SPANS).alias("spans"))
+def _lengths(text: Column, rule: Rule, rank: int) -> Column:
+    """For each match of a rule, the lengths of what lies before it, of the match and of its group, in code points."""
 
-    def step(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        keep = F.length(part["group"]) >= rule.least
-        return F.struct(end.alias("at"), F.when(keep, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+    def sizes(parts: Column) -> Column:
+        return F.transform(parts, F.length)
 
-    return F.when(F.regexp_like(text, F.lit(rule.pattern)), F.aggregate(parts, none, step)["spans"]).otherwise(F.lit([]).cast(SPANS))
+    found, kept = (sizes(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group))) for group in (0, rule.group))
+    parts = F.arrays_zip(sizes(F.split(text, rule.pattern, -1)).alias("gap"), found.alias("match"), kept.alias("group"))
+    ranked = F.transform(parts, lambda p: F.struct(F.lit(rank).alias("rank"), p["gap"].alias("gap"), p["match"].alias("match"), p["group"].alias("group")))
+    return F.when(F.regexp_like(text, F.lit(rule.pattern)), ranked).otherwise(F.array().cast("array<struct<rank:int,gap:int,match:int,group:int>>"))
 
 
-def find_spans(text: Column, rules: tuple[Rule, ...] = RULES) -> Column:
-    """All spans of a text by start and then rank; leftmost and non-overlapping within each kind."""
-    return F.array_sort(F.concat(*[_matches(text, rule, rank) for rank, rule in enumerate(rules)]))
+def find_spans(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """``blob`` and ``spans`` for blobs with a ``text``: all spans by start and then rank; leftmost and non-overlapping in each kind.
+
+    Positions are running sums over the matches of a text, so the work grows with its length, however many it has.
+    """
+    lengths = blobs.select("blob", F.concat(*[_lengths(F.col("text"), rule, rank) for rank, rule in enumerate(rules)]).alias("parts"))
+    parts = lengths.select("blob", F.posexplode_outer("parts").alias("place", "part")).select("blob", "place", "part.*")
+    before = Window.partitionBy("blob", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("gap") + F.coalesce("match", F.lit(0))).over(before).cast("int")
+    kind, least = (F.element_at(F.array(*[F.lit(getattr(rule, name)) for rule in rules]), F.col("rank") + 1) for name in ("kind", "least"))
+    span = F.struct((F.col("end") - F.col("match")).alias("start"), "rank", "end", kind.alias("kind"))
+    spans = F.collect_list(F.when(F.col("group") >= least, span))
+    return parts.withColumn("end", end).groupBy("blob").agg(F.array_sort(spans).cast(SPANS).alias("spans"))
 
 
 def _blob(text: str) -> Column:
@@ -90,7 +95,7 @@ def _findings(versions: DataFrame, text: str, ledger: str | None, rules: tuple[R
     blobs = versions.select(_blob(text).alias("blob"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     # Copies go first, as tasks drop their own before the texts are shuffled.
     unseen = blobs.dropDuplicates(["blob"]).join(seen, "blob", "left_anti")
-    found = unseen.select("blob", find_spans(F.col("text"), rules).alias("spans"), F.lit(version).alias("rules"))
+    found = find_spans(unseen, rules).withColumn("rules", F.lit(version))
     found.write.mode("append").parquet(ledger)
     # A blob that two scans recorded at the same time is in the ledger twice, with the same findings.  Written apart,
     # they can be joined to any number of paths: Spark splits the partition of a text that very many paths hold.
@@ -124,24 +129,37 @@ def as_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with every span, and spans that overlap as one, replaced by a mark."""
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+def without_overlaps(found: DataFrame) -> DataFrame:
+    """``blob`` and ``cuts``: its spans by start, those that overlap as one."""
+    order = Window.partitionBy("blob").orderBy("start", "rank")
+    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = found.select("blob", F.explode("spans").alias("span")).select("blob", "span.*")
+    apart = spans.withColumn("apart", F.when(F.col("start") < reach, 0).otherwise(1))
+    numbered = apart.withColumn("cut", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    cuts = numbered.groupBy("blob", "cut").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return cuts.groupBy("blob").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+
+
+def redact(text: Column, cuts: Column, mark: str = "[secret]") -> Column:
+    """The text with a mark in place of every cut; cuts are in order and don't overlap."""
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        grown = F.when(span["start"] >= done["at"], F.concat(done["text"], gap, F.lit(mark))).otherwise(done["text"])
-        return F.struct(grown.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
+    def joined(given: Column) -> Column:
+        def between(i: Column) -> Column:
+            begin = F.coalesce(F.get(given["cuts"], i - 1)["end"], F.lit(0))
+            end = F.coalesce(F.get(given["cuts"], i)["start"], F.size(given["letters"]))
+            return F.array_join(F.slice(given["letters"], begin + 1, end - begin), "")
 
-    def rest(done: Column) -> Column:
-        return F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
+        return F.array_join(F.transform(F.sequence(F.lit(0), F.size(given["cuts"])), between), mark)
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    # A text is taken apart once, as the value of a lambda; cutting pieces from a string would count its letters anew each time.
+    given = F.array(F.struct(F.split(text, "").alias("letters"), cuts.alias("cuts")))
+    return F.when(F.size(cuts) > 0, F.transform(given, joined)[0]).otherwise(text)
 
 
 def redacted(documents: DataFrame, text: str = "text", ledger: str | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents, all columns and rows kept, with every secret in the text replaced by a mark."""
     name = free_name(documents, "_found")
-    found = _findings(documents, text, ledger, rules).select(F.struct("blob", "spans").alias(name))
-    clean = F.when(F.col(name).isNull(), F.col(text)).otherwise(redact(F.col(text), F.col(f"{name}.spans")))
+    cuts = stored(without_overlaps(_findings(documents, text, ledger, rules)), "secret-cuts")
+    found = cuts.select(F.struct("blob", "cuts").alias(name))
+    clean = F.when(F.col(name).isNull(), F.col(text)).otherwise(redact(F.col(text), F.col(f"{name}.cuts")))
     return documents.join(found, _blob(text) == F.col(f"{name}.blob"), "left").withColumn(text, clean).drop(name)
