@@ -14,30 +14,95 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DROPPED = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
-BREAKS = re.compile(
-    r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|figure|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol"
-    r"|option|p|pre|section|table|td|th|title|tr|ul)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>", re.I)
-TAGS = re.compile(r"<[a-z/!?](?:(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>|[^>]*>)", re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.I | re.S)
-LANGUAGE = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([\w-]+)", re.I)
-LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+# Elements that begin and end a line of text, and elements without text for readers.
+BLOCKS = frozenset(
+    "address article aside blockquote body br dd div dl dt figure footer form h1 h2 h3 h4 h5 h6 head header hr html li main nav ol option p pre"
+    " section table td th title tr ul".split())
+HIDDEN = {name: re.compile(rf"</{name}\s*+>", re.I) for name in ("script", "style", "template", "noscript")}
+TAG = re.compile(r"<(?:(/?[a-z][a-z0-9]*)|[/!?])", re.I)
+SPECIAL = re.compile("[\"'>]")
+LANGUAGE = re.compile(r"\blang\s*+=\s*+[\"']?([\w-]+)", re.I)
+LINK = re.compile(r"\bhref\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+
+
+class TagEnds:
+    """Ends of a page's tags, a ``>`` in quotes not being one.
+
+    Where quotes are never closed, tags share what was found out about the rest of the page, so that the page is
+    read a fixed number of times, however broken it is.
+    """
+
+    def __init__(self, page: str) -> None:
+        self.page, self.known, self.last = page, {}, {c: page.rfind(c) for c in "\"'>"}
+
+    def after(self, at: int) -> int:
+        """Where a tag ends that is open at ``at``: after the next ``>`` outside quotes, else after the next one; -1 if none is left."""
+        start, passed, end = at, [], -1
+        while at <= self.last[">"]:
+            at = SPECIAL.search(self.page, at).start()
+            if self.page[at] == ">":
+                end = at + 1
+                break
+            if at in self.known:
+                end = self.known[at]
+                break
+            passed.append(at)
+            if at == self.last[self.page[at]]:
+                break
+            at = self.page.index(self.page[at], at + 1) + 1
+        self.known.update(dict.fromkeys(passed, end))
+        return end if end > 0 else self.page.find(">", start) + 1 or -1
+
+
+def pieces(page: str) -> Iterator[tuple[str, str, str]]:
+    """The text before each tag, the tag's name (``/`` first if it closes; none for comments and hidden elements) and the tag."""
+    ends, begin, at = TagEnds(page), 0, 0
+    while (at := page.find("<", at)) >= 0:
+        tag = TAG.match(page, at)
+        if not tag:
+            at += 1
+            continue
+        name = (tag[1] or "").lower()
+        if page.startswith("<!--", at):
+            end = page.find("-->", at + 4) + 3
+            end = end if end > 2 else len(page)
+        elif name in HIDDEN:
+            close = HIDDEN[name].search(page, at)
+            name, end = "", close.end() if close else len(page)
+        elif (end := ends.after(tag.end())) < 0:
+            break
+        yield page[begin:at], name, page[at:end]
+        begin = at = end
+    yield page[begin:], "", ""
+
+
+def _lines(text: str) -> str:
+    lines = (" ".join(line.split()) for line in unescape(text).split("\n"))
+    return "\n".join(line for line in lines if line)
 
 
 def plain_text(html: str | None) -> str:
     """The visible text of a page: one line for each block, entities decoded, runs of white space as one space."""
-    text = TAGS.sub("", BREAKS.sub("\n", DROPPED.sub(" ", html or "")))
-    lines = (" ".join(line.split()) for line in unescape(text).split("\n"))
-    return "\n".join(line for line in lines if line)
+    parts = []
+    for text, name, _ in pieces(html or ""):
+        parts += [text, "\n" if name.removeprefix("/") in BLOCKS else "" if name else " "]
+    return _lines("".join(parts))
 
 
 def metadata_fields(html: str | None, headers: str | None) -> str:
     """The page's title, language, source headers and links as ``application/warc-fields``."""
-    page = DROPPED.sub(" ", html or "")
-    title, language = TITLE.search(page), LANGUAGE.search(page)
-    fields = [("title", plain_text(title[1]).replace("\n", " ") if title else ""), ("language", language[1] if language else "")]
-    fields += [("source-header", line.strip()) for line in (headers or "").splitlines()]
-    fields += [("outlink", " ".join(unescape(a or b or c).split())) for a, b, c in LINK.findall(page)]
+    title, inside, language, links = [], False, None, []
+    for text, name, tag in pieces(html or ""):
+        if inside:
+            title.append(text)
+        if name in ("title", "/title"):
+            inside = name == "title" and not title
+        elif name == "html" and language is None:
+            language = LANGUAGE.search(tag)
+        elif name == "a" and (link := LINK.search(tag)):
+            links.append(" ".join(unescape(link[1] or link[2] or link[3] or "").split()))
+    fields = [("title", _lines("".join(title)).replace("\n", " ")), ("language", language[1] if language else "")]
+    fields += [("source-header", line.strip()) for line in (headers or "").splitlines()] + [("outlink", link) for link in links]
     return "".join(f"{name}: {value}\r\n" for name, value in fields if value)
 
 

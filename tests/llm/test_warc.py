@@ -1,4 +1,9 @@
 import hashlib
+import random
+import re
+import time
+
+import pytest
 
 from pricepulse.llm import warc
 
@@ -26,6 +31,27 @@ def test_pairs_refer_to_their_response(spark):
     assert block[2, "conversion"] == block[3, "conversion"] == "" and block[4, "conversion"] == "end"
 
 
+def test_tag_ends():
+    """Ends agree with a search from every tag on its own."""
+    draw = random.Random(3)
+    whole = re.compile(r"""(?:"[^"]*"|'[^']*'|[^'">])*+>""")
+    for _ in range(3_000):
+        page = "".join(draw.choices("<a\"'> ", k=draw.randint(1, 14)))
+        ends = warc.TagEnds(page)
+        for at in range(len(page)):
+            found = whole.match(page, at)
+            assert ends.after(at) == (found.end() if found else page.find(">", at) + 1 or -1), (page, at)
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '", '<i">"', "<title>", "<!-", "<script", "</script ", "<a href=", "<html lang ", '<a href="x>', "< "])
+def test_broken_pages_take_seconds(part):
+    page = part * (1_000_000 // len(part))
+    began = time.process_time()
+    warc.plain_text(page)
+    warc.metadata_fields(page, None)
+    assert time.process_time() - began < 20
+
+
 def test_empty_table(spark):
     pages = spark.createDataFrame([], "page_id int, url string, html string")
     assert warc.derivatives(warc.responses(pages, "2026-01-02T03:04:05Z")).count() == 0
