@@ -1,14 +1,16 @@
 """The speed path as one stateful streaming query.
 
 Ticks and model writes are merged into one event stream keyed by sensor.
-Per sensor the state holds the EMA (mean, variance, count), whether the
-sensor has been seeded, and up to ``limit`` held ticks.  Before its first
-model entry a sensor's ticks are held (the first ``limit`` by seq, later ones
-dropped); the first entry seeds the EMA and the held ticks are replayed in
-seq order ahead of newer ticks.  Later model writes never reseed a sensor.
-State per sensor is O(limit), so it is bounded whatever the stream length.
-Model writes may run ahead of the ticks: a tick sent before its sensor's first
-entry counts as held even if it comes after it.
+Per sensor the state holds the EMA (mean, variance, count) once the sensor is
+seeded, and a list of held ticks before.  Before its first model entry a
+sensor's ticks are held; the first entry seeds the EMA, the first ``limit``
+ticks that came before the entry was written are replayed in seq order, and then
+the ones that came after it are scored.  Later model writes never reseed a sensor.
+
+Held ticks keep the time they came, so it makes no difference whether a write is
+noticed before, with or one micro-batch after the ticks around it: only ticks of
+earlier micro-batches are dropped beyond ``limit``.  State per sensor is bounded
+by the limit and one micro-batch, whatever the stream length.
 
 Accepted ticks are upserted into the serving table: each micro-batch writes
 its rows under its batch id and readers keep, per (sensor, millisecond), the
@@ -18,24 +20,15 @@ row with the greatest seq, so replaying a batch changes nothing.
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from pricepulse.operators import ema
 from pricepulse.operators.serving import serving_upsert
@@ -44,22 +37,8 @@ from pricepulse.sources.models import ENTRY, valid_writes
 from pricepulse.sources.tables import MODEL_SNAPSHOTS, read_parquet
 from pricepulse.streaming.sinks import read_batches, with_trigger, write_batch
 
-# Later than any message, within the range of pandas timestamps.
-NEVER = datetime(2200, 1, 1)
-
-EVENTS = StructType(
-    [
-        StructField("sensor_id", StringType()),
-        StructField("kind", LongType()),  # 0 model entry, 1 tick
-        StructField("at", TimestampType()),
-        StructField("seq", LongType()),
-        StructField("ts", TimestampType()),
-        StructField("price", DoubleType()),
-        StructField("seed_mean", DoubleType()),
-        StructField("seed_std", DoubleType()),
-        StructField("seed_count", DoubleType()),
-    ]
-)
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SCORED = StructType(
     [
@@ -86,14 +65,14 @@ SERVING = StructType(
 
 
 def tick_events(ticks: DataFrame) -> DataFrame:
-    """Scorable ticks as events, arriving at their send time."""
+    """Scorable ticks as events, arriving at their send time.  Times are in microseconds."""
     scorable = ticks.where(F.col("sensor_id").isNotNull() & F.col("ts").isNotNull() & F.col("price").isNotNull())
     return scorable.select(
         "sensor_id",
         F.lit(1).cast("bigint").alias("kind"),
-        F.col("ingested_at").alias("at"),
+        F.unix_micros("ingested_at").alias("at"),
         "seq",
-        "ts",
+        F.unix_micros("ts").alias("ts"),
         "price",
         F.lit(None).cast("double").alias("seed_mean"),
         F.lit(None).cast("double").alias("seed_std"),
@@ -110,9 +89,9 @@ def model_events(snapshots: DataFrame) -> DataFrame:
     return entries.select(
         "sensor_id",
         F.lit(0).cast("bigint").alias("kind"),
-        F.col("written_at").alias("at"),
+        F.unix_micros("written_at").alias("at"),
         F.col("snapshot_id").alias("seq"),
-        F.lit(None).cast("timestamp").alias("ts"),
+        F.lit(None).cast("bigint").alias("ts"),
         F.lit(None).cast("double").alias("price"),
         e["mean"].alias("seed_mean"),
         e["std_dev"].alias("seed_std"),
@@ -120,121 +99,95 @@ def model_events(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def hold_and_score(limit: int = ema.HELD_LIMIT, k: float = ema.SIGMA, offsets_from: datetime | None = None):
-    """The per-sensor state function for ``applyInPandasWithState``.
+class HoldAndScore(StatefulProcessor):
+    """Holds a sensor's ticks until its first model entry, replays them and scores what follows.
 
-    State: seeded flag, EMA (mean, variance, count), the held ticks
-    (seq, ts, price), at most ``limit`` of them, the time of the seed, the
-    number of ticks replayed and the last seq.  With ``offsets_from``, seq is the
-    position in a topic partition that holds all ticks of the sensor: first
-    deliveries come in that order, so a tick that is not past the last
-    position is a redelivery, however late, and is skipped; so are messages
-    first delivered before that time (UTC).  The function only
-    closes over plain values, so executors need nothing beyond pandas to run it.
+    With ``offsets_from`` (microseconds), seq is the position in a topic partition that holds all ticks of the
+    sensor: first deliveries come in that order, so a tick that is not past the last position is a redelivery,
+    however late, and is skipped; so are messages first delivered before that time.
     """
-    slow, fast, warmup, floor = ema.SLOW_ALPHA, ema.FAST_ALPHA, ema.WARMUP_COUNT, ema.VARIANCE_FLOOR
-    seed_variance, seed_count = ema.SEED_VARIANCE, ema.SEED_COUNT
-    columns = SCORED.fieldNames()
-
-    def seed(row):
-        mean = 0.0 if pd.isna(row["seed_mean"]) else float(row["seed_mean"])
-        sd = row["seed_std"]
-        variance = seed_variance if pd.isna(sd) or sd == 0 else float(sd) * float(sd)
-        count = seed_count if pd.isna(row["seed_count"]) else int(row["seed_count"])
-        return mean, variance, count
-
-    def score(rows, sensor, m, v, n, replayed, out):
-        for seq, ts, x in zip(rows["seq"].tolist(), rows["ts"].tolist(), rows["price"].tolist()):
-            x = float(x)
-            a = slow if n > warmup else fast
+
+    TICK = ("seq", "ts", "price", "at")
+
+    def __init__(self, limit: int, k: float, offsets_from: int | None) -> None:
+        self.limit, self.k, self.offsets_from = limit, k, offsets_from
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.ema = handle.getValueState("ema", "mean double, variance double, count bigint, seeded_at bigint, replayed bigint")
+        self.held = handle.getListState("held", "seq bigint, ts bigint, price double, at bigint")
+        self.last = handle.getValueState("last", "seq bigint")
+
+    def close(self) -> None:
+        """Nothing is open besides the state."""
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        events = pd.concat(list(rows), ignore_index=True)
+        ticks = self._new(events[events["kind"] == 1][list(self.TICK)].sort_values(["seq", "at"]))
+        state = self.ema.get()
+        if state is None:
+            held = pd.DataFrame(list(self.held.get()), columns=self.TICK)
+            models = events[events["kind"] == 0].sort_values(["at", "seq"])
+            if models.empty:
+                self._hold(held, ticks)
+                return
+            ticks = pd.concat([f for f in (held, ticks) if len(f)] or [ticks]).sort_values("seq", kind="stable")
+            self.held.clear()
+            state = (*self._seed(models.iloc[0]), int(models.iloc[0]["at"]), 0)
+        mean, variance, count, seeded_at, replayed = state
+        early = ticks["at"] < seeded_at  # false where the time is missing
+        backlog = ticks[early].head(self.limit - replayed)
+        out: list[tuple] = []
+        now = self._score(backlog, True, (mean, variance, count), key[0], out)
+        now = self._score(ticks[~early], False, now, key[0], out)
+        self.ema.update((*now, seeded_at, replayed + len(backlog)))
+        yield pd.DataFrame(out, columns=SCORED.fieldNames())
+
+    def _new(self, ticks: pd.DataFrame) -> pd.DataFrame:
+        """The ticks without redeliveries and without those that came too early."""
+        if self.offsets_from is None or ticks.empty:
+            return ticks
+        last = self.last.get()
+        if last is not None:
+            ticks = ticks[ticks["seq"] > last[0]]
+        if len(ticks):
+            self.last.update((int(ticks["seq"].max()),))
+        return ticks.drop_duplicates("seq").query("at >= @self.offsets_from")
+
+    def _hold(self, held: pd.DataFrame, ticks: pd.DataFrame) -> None:
+        """Add ticks to the held ones.  A write that covers the new ones may still be noticed, so they stay once more."""
+        if len(ticks):
+            old = held.sort_values("seq", kind="stable").head(self.limit)
+            kept = [(int(seq), int(ts), float(price), None if pd.isna(at) else int(at)) for f in (old, ticks) for seq, ts, price, at in f.itertuples(index=False)]
+            self.held.put(kept)
+
+    @staticmethod
+    def _seed(entry: pd.Series) -> tuple[float, float, int]:
+        mean, deviation, count = (entry[c] for c in ("seed_mean", "seed_std", "seed_count"))
+        return (
+            0.0 if pd.isna(mean) else float(mean),
+            ema.SEED_VARIANCE if pd.isna(deviation) or deviation == 0 else float(deviation) ** 2,
+            ema.SEED_COUNT if pd.isna(count) else int(count),
+        )
+
+    def _score(self, ticks: pd.DataFrame, replayed: bool, state: tuple[float, float, int], sensor: str, out: list[tuple]) -> tuple[float, float, int]:
+        m, v, n = state
+        for seq, ts, x in zip(ticks["seq"].tolist(), ticks["ts"].tolist(), ticks["price"].tolist(), strict=True):
+            a = ema.SLOW_ALPHA if n > ema.WARMUP_COUNT else ema.FAST_ALPHA
             d = x - m
             m = a * x + (1.0 - a) * m
-            v = max((1.0 - a) * (v + a * d * d), floor)
+            v = max((1.0 - a) * (v + a * d * d), ema.VARIANCE_FLOOR)
             n += 1
-            r = k * math.sqrt(v)
-            out.append((seq, sensor, ts, x, replayed, m, v, n, bool(m - r <= x <= m + r)))
+            r = self.k * math.sqrt(v)
+            out.append((int(seq), sensor, int(ts), x, replayed, m, v, n, m - r <= x <= m + r))
         return m, v, n
 
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        held = None
-        if state.exists:
-            seeded, m, v, n, held_rows, seeded_at, replayed, last = state.get
-            if held_rows:
-                held = pd.DataFrame([tuple(r) for r in held_rows], columns=["seq", "ts", "price"])
-        else:
-            seeded, m, v, n, seeded_at, replayed, last = False, 0.0, 0.0, 0, None, 0, -1
-        sensor = key[0]
-        models = rows[rows["kind"] == 0].sort_values(["at", "seq"])
-        ticks = rows[rows["kind"] == 1][["seq", "ts", "price", "at"]].sort_values(["seq", "at"])
-        if offsets_from is not None and len(ticks):
-            ticks = ticks[ticks["seq"] > last].drop_duplicates("seq")
-            last = max([last, *ticks["seq"].tolist()])
-            ticks = ticks[ticks["at"] >= offsets_from]
-        out: list = []
-        if not seeded and len(models):
-            first = models.iloc[0]
-            m, v, n = seed(first)
-            early = ticks["at"].notna() & (ticks["at"] < first["at"])
-            backlog = ticks[early][["seq", "ts", "price"]]
-            if held is not None:
-                backlog = pd.concat([held, backlog], ignore_index=True)
-            backlog = backlog.sort_values("seq").head(limit)
-            m, v, n = score(backlog, sensor, m, v, n, True, out)
-            m, v, n = score(ticks[~early], sensor, m, v, n, False, out)
-            seeded, held, seeded_at, replayed = True, None, first["at"].to_pydatetime(), len(backlog)
-        elif not seeded:
-            fresh = ticks[["seq", "ts", "price"]]
-            backlog = fresh if held is None else pd.concat([held, fresh], ignore_index=True)
-            held = backlog.sort_values("seq").head(limit)
-        else:
-            early = ticks["at"].notna() & (ticks["at"] < pd.Timestamp(seeded_at).tz_localize(None))
-            backlog = ticks[early].head(limit - replayed)
-            replayed += len(backlog)
-            m, v, n = score(backlog, sensor, m, v, n, True, out)
-            m, v, n = score(ticks[~early], sensor, m, v, n, False, out)
-        held_rows = None
-        if held is not None:
-            held_rows = [(int(a), b.to_pydatetime() if hasattr(b, "to_pydatetime") else b, float(c))
-                         for a, b, c in held.itertuples(index=False)]
-        state.update((bool(seeded), float(m), float(v), int(n), held_rows, seeded_at, int(replayed), int(last)))
-        yield pd.DataFrame(out, columns=columns)
-
-    return step
-
-
-HELD = StructType(
-    [
-        StructField("seeded", BooleanType()),
-        StructField("mean", DoubleType()),
-        StructField("variance", DoubleType()),
-        StructField("count", LongType()),
-        StructField(
-            "held",
-            ArrayType(
-                StructType(
-                    [
-                        StructField("seq", LongType()),
-                        StructField("ts", TimestampType()),
-                        StructField("price", DoubleType()),
-                    ]
-                )
-            ),
-        ),
-        StructField("seeded_at", TimestampType()),
-        StructField("replayed", LongType()),
-        StructField("last", LongType()),
-    ]
-)
-
 
-def scored_stream(
-    events: DataFrame, limit: int = ema.HELD_LIMIT, k: float = ema.SIGMA, offsets_from: datetime | None = None
-) -> DataFrame:
+def scored_stream(events: DataFrame, limit: int = ema.HELD_LIMIT, k: float = ema.SIGMA, offsets_from: datetime | None = None) -> DataFrame:
     """Apply the hold, seed, replay and EMA rules to a keyed event stream."""
-    return events.groupBy("sensor_id").applyInPandasWithState(
-        hold_and_score(limit, k, offsets_from), SCORED, HELD, "append", GroupStateTimeout.NoTimeout
-    )
+    micros = None if offsets_from is None else round(offsets_from.replace(tzinfo=UTC).timestamp() * 1_000_000)
+    scores = StructType([StructField(f.name, LongType()) if f.name == "ts" else f for f in SCORED])
+    made = events.groupBy("sensor_id").transformWithStateInPandas(HoldAndScore(limit, k, micros), scores, "Append", "None")
+    return made.withColumn("ts", F.timestamp_micros("ts"))
 
 
 def start_speed_job(
@@ -253,8 +206,8 @@ def start_speed_job(
 
     ``ticks`` is a stream of tick records (with ``ingested_at``);
     ``snapshots`` a stream of model writes.  ``model_ready_at``, when given,
-    skips ticks sent before the first model existed.  See ``hold_and_score``
-    for ``offsets_from``.
+    skips ticks sent before the first model existed.  See ``HoldAndScore``
+    for ``offsets_from`` (UTC).
     """
     if model_ready_at is not None:
         ticks = ticks.where(F.col("ingested_at") >= F.lit(model_ready_at))
@@ -267,22 +220,39 @@ def start_speed_job(
         batch.unpersist()
 
     writer = scored_stream(events, limit, k, offsets_from).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, interval).start()
+    conf = events.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKS_DB)  # a query keeps the settings it starts with
+    try:
+        return with_trigger(writer, interval).start()
+    finally:
+        conf.set(STATE_STORE, before)
+
+
+def first_write(spark: SparkSession, models: str) -> datetime | None:
+    """When the first valid model write was made (UTC), or None if there is none yet."""
+    written = read_parquet(spark, models, MODEL_SNAPSHOTS)
+    micros = valid_writes(written).agg(F.min(F.unix_micros("written_at"))).first()[0]
+    return None if micros is None else datetime(1970, 1, 1) + timedelta(microseconds=micros)
 
 
 def start_topic_job(
-    spark: SparkSession, deliveries: DataFrame, models: str, scores_sink: str, serving_sink: str, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+    spark: SparkSession, deliveries: DataFrame, models: str, scores_sink: str, serving_sink: str, checkpoint: str, interval: str | None = None,
+    poll_seconds: float = 10,
+) -> StreamingQuery | None:
     """The speed path from the tick topic's messages to the serving table.
 
     ``deliveries`` is a stream of messages with their partition, offset and
     delivery time; ``models`` the folder of model writes.  Messages delivered
-    before the first write are skipped for good.  A run that starts before there is
-    one skips all it reads, so restart it when the first model is written.
+    before the first write are skipped for good.
+
+    No message is taken from the topic before there is a model, so none that counts is lost: a job that runs at an
+    ``interval`` waits for the first write, and one that drains what there is returns None.
     """
-    written = read_parquet(spark, models, MODEL_SNAPSHOTS)
-    micros = valid_writes(written).agg(F.min(F.unix_micros("written_at"))).first()[0]
-    ready = NEVER if micros is None else datetime(1970, 1, 1) + timedelta(microseconds=micros)
+    while (ready := first_write(spark, models)) is None:
+        if interval is None:
+            return None
+        time.sleep(poll_seconds)
     ticks = message_ticks(deliveries).withColumnsRenamed({"record_offset": "seq", "delivered_at": "ingested_at"})
     writes = spark.readStream.schema(MODEL_SNAPSHOTS).parquet(models)
     return start_speed_job(ticks, writes, scores_sink, serving_sink, checkpoint, interval, offsets_from=ready)

@@ -6,13 +6,14 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricepulse.operators import ema, feeds
 from pricepulse.plans import batch_job
 from pricepulse.sources.archive import read_counters
 from pricepulse.sources.landed import canonical_ticks, tick_records
-from pricepulse.sources.tables import FEED_MESSAGES, LANDED_TICKS, MODEL_SNAPSHOTS
+from pricepulse.sources.tables import FEED_MESSAGES, LANDED_TICKS, MODEL_SNAPSHOTS, TOPIC_DELIVERIES
 from pricepulse.streaming import feeds as feed_stream
 from pricepulse.streaming import models as model_stream
 from pricepulse.streaming import speed, ticks, trend
@@ -147,6 +148,46 @@ def test_speed_stream_matches_batch_hold_and_replay(spark, scratch):
     assert serving.count() == got.where("accepted").count()
 
 
+@pytest.mark.parametrize("before", [0, 30, 45])
+def test_model_write_may_be_seen_early_on_time_or_late(spark, scratch, before):
+    """A write made after 30 of 60 ticks gives the same scores however many of them are delivered before it."""
+    minute = lambda i: T0 + dt.timedelta(minutes=i)
+    ticks = spark.createDataFrame(
+        [(i, s, minute(i), 100.0 + i % 7, minute(i)) for i in range(60) for s in "AB"], "seq long, sensor_id string, ts timestamp, price double, ingested_at timestamp")
+    write = spark.createDataFrame([(1, minute(30), "trainer", '{"A": {"mean": 101, "std_dev": 2, "count": 5}}')], MODEL_SNAPSHOTS)
+
+    def deliver(ticks, write):
+        ticks.coalesce(1).write.mode("append").parquet(f"{scratch}/ticks")
+        write.coalesce(1).write.mode("append").parquet(f"{scratch}/models")
+        speed.start_speed_job(
+            spark.readStream.schema(ticks.schema).parquet(f"{scratch}/ticks"), spark.readStream.schema(MODEL_SNAPSHOTS).parquet(f"{scratch}/models"),
+            f"{scratch}/scores", f"{scratch}/serving", f"{scratch}/checkpoint", limit=8,
+        ).awaitTermination()
+
+    deliver(ticks.where(F.col("seq") < before), write.where(F.lit(before == 0)))
+    deliver(ticks.where(F.col("seq") >= before), write.where(F.lit(before > 0)))
+    columns = ["seq", "sensor_id", "replayed", "count", "accepted"]
+    got, want = speed.read_scores(spark, f"{scratch}/scores"), ema.hold_and_replay(ticks, write, limit=8)
+    assert sorted_rows(got, columns) == sorted_rows(want, columns)
+    assert got.count() == 38
+
+
+def test_topic_job_waits_for_the_first_model(spark, scratch):
+    """Messages that come while there is no model stay in the topic; those after its first write are scored."""
+    value = lambda i: json.dumps({"sensor_id": "A", "price": 100 + i, "timestamp": "2026-03-05T10:00:00", "ingestion_time": "2026-03-05T10:00:00"})
+    rows = [(i, T0 + dt.timedelta(minutes=i), 0, i, "A", value(i)) for i in range(6)]
+    spark.createDataFrame(rows, TOPIC_DELIVERIES).write.parquet(f"{scratch}/topic")
+
+    def run():
+        messages = spark.readStream.schema(TOPIC_DELIVERIES).parquet(f"{scratch}/topic")
+        return speed.start_topic_job(spark, messages, f"{scratch}/models", f"{scratch}/scores", f"{scratch}/serving", f"{scratch}/checkpoint")
+
+    assert run() is None
+    spark.createDataFrame([(1, T0 + dt.timedelta(minutes=2), "trainer", '{"A": {"mean": 100}}')], MODEL_SNAPSHOTS).write.parquet(f"{scratch}/models")
+    run().awaitTermination()
+    assert [r.seq for r in speed.read_scores(spark, f"{scratch}/scores").orderBy("seq").collect()] == [2, 3, 4, 5]
+
+
 def feed_rows():
     """Made-up feed payloads: trades with a repeated event time across files, a redelivery, polls."""
     def trade(i, ms, sym="KLVUSDT", p="10.5"):
