@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricepulse.functions.json import whole_json
 from pricepulse.functions.times import iso_text
 from pricepulse.operators.series import ordered_frames
 
@@ -53,7 +54,7 @@ def _messages(messages: DataFrame, feed: str) -> DataFrame:
 
 def normalize_trades(messages: DataFrame) -> DataFrame:
     """Trade messages to (msg_id, symbol, ts, price, received_at) ticks."""
-    m = _messages(messages, "trade").withColumn("_v", F.try_parse_json("payload"))
+    m = _messages(messages, "trade").withColumn("_v", F.try_parse_json(whole_json(F.col("payload"))))
     v = F.col("_v")
     p_text = F.try_variant_get(v, "$.data.p", "string")
     ok = (
@@ -77,7 +78,7 @@ def normalize_trades(messages: DataFrame) -> DataFrame:
 
 def normalize_spot(messages: DataFrame) -> DataFrame:
     """Spot replies to ticks for the requested pair, stamped with receive time."""
-    m = _messages(messages, "spot").withColumn("_v", F.try_parse_json("payload"))
+    m = _messages(messages, "spot").withColumn("_v", F.try_parse_json(whole_json(F.col("payload"))))
     v = F.col("_v")
     kind = _json_type(v, "$.data.amount")
     text = F.try_variant_get(v, "$.data.amount", "string")
@@ -96,7 +97,7 @@ def normalize_spot(messages: DataFrame) -> DataFrame:
 def normalize_price_map(messages: DataFrame) -> DataFrame:
     """Price maps exploded to one tick per coin with a numeric ``usd``."""
     m = _messages(messages, "price_map").select(
-        "msg_id", "received_at", F.from_json("payload", "map<string,string>").alias("_m")
+        "msg_id", "received_at", F.from_json(whole_json(F.col("payload")), "map<string,string>").alias("_m")
     )
     coins = m.select("msg_id", "received_at", F.explode("_m").alias("symbol", "_text")).withColumn(
         "_v", F.try_parse_json("_text")

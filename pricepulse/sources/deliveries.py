@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricepulse.functions.json import whole_json
 from pricepulse.functions.times import parse_utc
 from pricepulse.sources.landed import WIRE_LINE
 
@@ -20,7 +21,7 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 def message_ticks(messages: DataFrame) -> DataFrame:
     """Ticks of messages with valid JSON: the message's columns but ``value``, with sensor_id, ts and price."""
     m = F.from_json("value", WIRE_LINE)
-    return messages.where(F.try_parse_json("value").isNotNull()).select(
+    return messages.where(whole_json(F.col("value")).isNotNull()).select(
         *[c for c in messages.columns if c != "value"],
         m["sensor_id"].alias("sensor_id"),
         parse_utc(m["timestamp"]).alias("ts"),

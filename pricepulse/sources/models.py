@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
+from pricepulse.functions.json import whole_json
 from pricepulse.runtime import kept, scratch_path
 from pricepulse.sources import writes
 from pricepulse.sources.tables import read_table
@@ -44,7 +45,7 @@ EXPORT_DIGITS = 6
 
 def body_entries(body: Column) -> Column:
     """The body as ``map<sensor_id, entry JSON text>``; NULL unless a JSON object."""
-    return F.from_json(body, "map<string,string>", {"mode": "PERMISSIVE"})
+    return F.from_json(whole_json(body), "map<string,string>", {"mode": "PERMISSIVE"})
 
 
 def valid_writes(snapshots: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricepulse.functions.json import whole_json
 from pricepulse.functions.times import parse_utc
 from pricepulse.sources.landed import WIRE_LINE, canonical_ticks, merge_copies
 from pricepulse.sources.tables import LANDED_TICKS
@@ -54,7 +55,7 @@ def wire_messages(
 
 def decode(messages: DataFrame) -> DataFrame:
     """Typed wire ticks from JSON text; unknown fields ignored, bad JSON dropped."""
-    parsed = messages.select(F.from_json("value", WIRE_LINE, {"mode": "PERMISSIVE"}).alias("m"))
+    parsed = messages.select(F.from_json(whole_json(F.col("value")), WIRE_LINE, {"mode": "PERMISSIVE"}).alias("m"))
     return parsed.select("m.*").where(F.col("seq").isNotNull())
 
 
