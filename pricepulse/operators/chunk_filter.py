@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
 from pricepulse.operators.series import BUCKET_SECONDS, with_positions
+from pricepulse.runtime import kept, scratch_path
 
 SIGMA = 3.5
 CHUNK_SIZE = 200
@@ -217,6 +218,7 @@ def adaptive_sigma_filter(
     carried = [c for c in dict.fromkeys(extra) if c not in ("seq", "sensor_id")]
     columns = ["seq", "sensor_id", "ts", "price", *[c for c in carried if c not in ("ts", "price")]]
     chunks = assign_chunks(ticks.select(*columns), size).withColumn("increment", F.lit(""))
+    chunks = kept(chunks, scratch_path(ticks.sparkSession, "chunks"))  # read by the fold and by the verdicts
     states = chunk_states(chunks, seed.withColumn("increment", F.lit("")), k, min_count)
     return judged(chunks, states, k, min_count, tuple(carried)).drop("increment")
 

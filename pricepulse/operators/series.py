@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from pricepulse.runtime import kept, scratch_path
+
 # Width of the time buckets used to split a sensor's ordering work.
 BUCKET_SECONDS = 60
 # Width of the buckets when a series is ordered by an integer key (arrival).
@@ -46,14 +48,15 @@ def with_positions(
 
     ``order[0]`` must be a non-NULL timestamp or integer; later columns break
     ties.  Buckets are ``bucket_seconds`` of time, or ``BUCKET_KEYS`` key
-    values for an integer lead column.
+    values for an integer lead column.  The ticks are written to the checkpoint
+    folder first, as they are read twice: to count them and to number them.
     """
     lead = F.col(order[0])
     if isinstance(ticks.schema[order[0]].dataType, TimestampType):
         bucket = F.floor(F.unix_micros(lead) / (bucket_seconds * 1_000_000))
     else:
         bucket = F.floor(lead / BUCKET_KEYS)
-    t = ticks.withColumn("_bucket", bucket.cast("long"))
+    t = kept(ticks.withColumn("_bucket", bucket.cast("long")), scratch_path(ticks.sparkSession, "series"))
     counts = t.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

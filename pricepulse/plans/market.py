@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricepulse.functions.times import utc_literal
 from pricepulse.operators import daily, indicators
+from pricepulse.runtime import kept, scratch_path
 from pricepulse.sources.landed import load_canonical, load_tick_records, scorable
 
 MERGE_SPLIT = "2026-03-16 00:00:00"
@@ -71,9 +72,10 @@ def merge_daily(spark: SparkSession, data_dir: str, split_at: str = MERGE_SPLIT)
 
     Each side is computed alone, as two batch increments would be.
     """
-    records = scorable(load_tick_records(spark, data_dir)).where(~F.col("is_calibration"))
     cut = utc_literal(split_at)
     cols = ["seq", "sensor_id", "ts", "price"]
+    records = scorable(load_tick_records(spark, data_dir)).where(~F.col("is_calibration")).select(*cols, "ingested_at")
+    records = kept(records, scratch_path(spark, "records"))
     old = records.where(F.col("ingested_at") < cut).select(*cols)
     new = records.where(F.col("ingested_at") >= cut).select(*cols)
 
