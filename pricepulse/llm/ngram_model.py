@@ -203,15 +203,14 @@ def _merge(blocks: DataFrame, layout: Layout, level: int) -> DataFrame:
         columns = [np.concatenate(c) for c in zip(*[_unpacked(g, level) for g in found["grams"]], strict=True)]
         times, raw = (np.frombuffer(b"".join(found[c]), "<i8") for c in ("times", "raw"))
         key, columns, (times, raw) = merged(columns, times, raw)
-        single = times == 1
+        # Most n-grams of two words or more occur once, so these are kept apart and need no count.
+        single = (times == 1) & (level > 1)
         layout.save("once", level, shard, key[single])
         layout.save("often", level, shard, key[~single])
         layout.save("times", level, shard, times[~single].astype(np.min_scalar_type(times.max())))
-        sums = [{"level": level, "tokens": int(raw.sum()), **_tally(times)}]
+        sums, lower = [{"level": level, "tokens": int(raw.sum()), **_tally(times)}], []
         if level == 1:
-            layout.save("words", level, shard, key)
             layout.save("raw", level, shard, raw.astype(np.min_scalar_type(raw.max())))
-            lower = []
         else:
             sums += contexts(shard, columns, times)
             # A lower order counts the different words before an n-gram, not its occurrences.
@@ -250,6 +249,33 @@ def discounts(sums: dict[str, int]) -> np.ndarray:
     return np.array([0, 0.5, 1.0, 1.5])
 
 
+class Wanted:
+    """Keys to look up: each once and in the order of the files, so a search runs through every file from start to end."""
+
+    def __init__(self, layout: Layout, level: int, shard: np.ndarray, key: np.ndarray) -> None:
+        order = np.argsort(key)
+        order = order[np.argsort(shard[order], kind="stable")]
+        key = key[order]
+        first = np.ones(len(key), bool)
+        first[1:] = key[1:] != key[:-1]
+        self.layout, self.level, self.key = layout, level, key[first]
+        self.ends = np.searchsorted(shard[order][first], np.arange(layout.shards + 1))
+        self.back = np.empty(len(order), np.int64)
+        self.back[order] = np.cumsum(first) - 1
+
+    def values(self, keys: str, values: str | None = None, rows: int = 0) -> np.ndarray:
+        """The values stored for the keys, 0 for absent ones.  Without ``values``, 1 for every key that is there."""
+        out = np.zeros((rows, len(self.key)) if rows else len(self.key), np.int64)
+        for shard in np.flatnonzero(self.ends[:-1] < self.ends[1:]):
+            begin, end = self.ends[shard : shard + 2]
+            known, key = self.layout.load(keys, self.level, shard), self.key[begin:end]
+            if len(known):
+                at = np.minimum(np.searchsorted(known, key), len(known) - 1)
+                hit = np.flatnonzero(known[at] == key)
+                out[..., begin + hit] = self.layout.load(values, self.level, shard)[..., at[hit]] if values else 1
+        return out[..., self.back]
+
+
 @dataclass(frozen=True)
 class Model:
     """A counted model: its files, the sums of each level, and what follows the spread contexts."""
@@ -266,43 +292,27 @@ class Model:
     def words(self) -> int:
         return self.sums[1]["kinds"]
 
-    def _find(self, shard: np.ndarray, wanted: np.ndarray, keys: str, values: str | None, level: int) -> np.ndarray:
-        """Values of the wanted keys, 0 where a key is absent; without ``values``, 1 for every key that is there."""
-        order = np.argsort(shard, kind="stable")
-        ends = np.searchsorted(shard[order], np.arange(self.layout.shards + 1))
-        out = np.zeros((4, len(wanted)) if values == "followers" else len(wanted), np.int64)
-        for s in np.flatnonzero(ends[:-1] < ends[1:]):
-            rows, known = order[ends[s] : ends[s + 1]], self.layout.load(keys, level, s)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, wanted[rows]), len(known) - 1)
-                hit = known[at] == wanted[rows]
-                out[..., rows[hit]] = self.layout.load(values, level, s)[..., at[hit]] if values else 1
-        return out
-
-    def raw_counts(self, columns: list[np.ndarray]) -> np.ndarray:
-        """How often the last word of each n-gram occurs in the training texts."""
-        return self._find(self.layout.shard(columns[:1]), columns[0], "words", "raw", 1)
-
-    def probabilities(self, columns: list[np.ndarray]) -> np.ndarray:
-        """Probability of the last word of each n-gram after the words before it."""
+    def look_up(self, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """For the last word of each n-gram: how often it was seen, and its probability after the words before it."""
         p = np.full(len(columns[0]), 1 / (self.words + 1))
         for level in range(1, self.layout.order + 1):
             taken, part = discounts(self.sums[level]), columns[:level]
-            shard, key = self.layout.shard(part), columns[0] if level == 1 else mixed(part[-1], part[0])
-            times = self._find(shard, key, "once", None, level) + self._find(shard, key, "often", "times", level)
+            wanted = Wanted(self.layout, level, self.layout.shard(part), part[0] if level == 1 else mixed(part[-1], part[0]))
+            times = wanted.values("once") + wanted.values("often", "times")
             if level == 1:
+                seen_words = wanted.values("often", "raw")
                 total, n1, n2, more = (self.sums[1][c] for c in ("total", "n1", "n2", "more"))
-                total = np.full(len(key), total)
+                total = np.full(len(times), total)
             else:
                 total, n1, n2, more = self._followers(part[-1], level)
             seen = np.maximum(total, 1)
             kept = (times - taken[np.minimum(times, 3)]) / seen
             left = (taken[1] * n1 + taken[2] * n2 + taken[3] * more) / seen
             p = np.where(total > 0, kept + left * p, p)
-        return p
+        return seen_words, p
 
     def _followers(self, context: np.ndarray, level: int) -> np.ndarray:
-        found = self._find((context % np.uint64(self.layout.shards)).astype(np.int32), context, "contexts", "followers", level)
+        found = Wanted(self.layout, level, self.layout.shard([context]), context).values("contexts", "followers", 4)
         known, sums = self.common.get(level, (np.zeros(0, np.uint64), None))
         if len(known):
             at = np.minimum(np.searchsorted(known, context), len(known) - 1)
@@ -351,14 +361,14 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     rows = documents.select(F.struct("doc_id").alias("row"), "text")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in (r for batch in batches for r in _slices(batch, BLOCK // 4)):
+        for part in (r for batch in batches for r in _slices(batch, BLOCK // 2)):
             columns, lengths = grams(list(part["text"]), model.layout.order)
             starts = np.cumsum(lengths) - lengths
-            counts = model.raw_counts(columns)
+            counts, probabilities = model.look_up(columns)
             base = np.log10((counts + 0.1) / (model.tokens + 0.1 * (model.words + 1)))
             yield pd.DataFrame({
                 "row": part["row"].to_numpy(), "n_tokens": lengths, "n_known": np.add.reduceat((counts > 0).astype(np.int64), starts),
-                "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(model.probabilities(columns)), starts),
+                "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(probabilities), starts),
             })
 
     kind = rows.schema["row"].dataType.simpleString()
