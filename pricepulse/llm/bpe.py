@@ -4,7 +4,7 @@ Long texts are cut into overlapping chunks that are pre-tokenised in parallel.
 A chunk starts at an arbitrary place, so its first pre-tokens may be wrong; from
 the first boundary that it shares with the chunk before, both agree.  The pieces
 between these places are encoded in parallel and joined again.  A text whose
-chunks never agree (a run without white space longer than the overlap) is
+chunks never agree (a run of one kind of character longer than the overlap) is
 encoded whole.  Token ids are stored as little-endian unsigned 32-bit integers.
 """
 
@@ -14,6 +14,8 @@ import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import sha256
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
@@ -61,28 +63,48 @@ def _slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.Dat
             yield batch.iloc[start : start + rows]
 
 
-def _encoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace ``text`` by ``n_tokens`` and ``ids``."""
+def _encoded(rows: DataFrame, vocabulary: Vocabulary, decoded: bool = False) -> DataFrame:
+    """Replace ``text`` by ``n_tokens`` and ``ids``, and by ``decoded_sha256`` if ``decoded``."""
     keep = [c for c in rows.columns if c != "text"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = _encoding(vocabulary).encode_ordinary
+        encoding = _encoding(vocabulary)
         for batch in _slices(batches):
-            ids = [np.array(encode(t or ""), "<u4") for t in batch["text"]]
-            yield batch[keep].assign(n_tokens=[len(i) for i in ids], ids=[i.tobytes() for i in ids])
+            tokens = [encoding.encode_ordinary(t or "") for t in batch["text"]]
+            made = batch[keep].assign(n_tokens=[len(t) for t in tokens], ids=[np.array(t, "<u4").tobytes() for t in tokens])
+            yield made.assign(decoded_sha256=[sha256(encoding.decode_bytes(t)).hexdigest() for t in tokens]) if decoded else made
 
     kinds = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep]
-    return rows.mapInPandas(run, ", ".join([*kinds, "n_tokens long", "ids binary"]))
+    return rows.mapInPandas(run, ", ".join([*kinds, "n_tokens long", "ids binary"] + ["decoded_sha256 string"] * decoded))
+
+
+def _kind(char: str) -> str:
+    return "letter" if char.isalpha() else "number" if char.isnumeric() else "other"
+
+
+def _always_split(before: str, after: str) -> bool:
+    """Whether a pre-token ends between two characters whatever else the text holds.
+
+    That is so before a space or line break, and between letters, numbers and other characters but for an apostrophe,
+    which may begin a pre-token like ``'s``.  Rare scripts and unassigned characters are left out, as libraries may
+    class them differently.
+    """
+    if before.isspace():
+        return False
+    if after in " \n":
+        return True
+    known = all(c < "\uffff" and category(c) not in ("Cn", "Co", "Cs") for c in (before, after))
+    return known and not after.isspace() and before != "'" and _kind(before) != _kind(after)
 
 
 def boundaries(chunk: str, final: bool) -> list[int]:
-    """Pre-token boundaries between a visible character and a space or line break.
+    """Pre-token boundaries that depend on the two characters beside them alone.
 
-    Such a boundary never depends on the text before it, and a piece that ends there encodes as it does in the text.
+    They are right wherever a chunk begins, and a piece that ends there encodes as it does in the text.
     """
     end = len(chunk) if final else len(chunk) - LOOK_AHEAD
     places = (m.end() for m in regex.finditer(SPLIT, chunk))
-    return [p for p in places if p < end and chunk[p] in " \n" and not chunk[p - 1].isspace()]
+    return [p for p in places if p < end and _always_split(chunk[p - 1], chunk[p])]
 
 
 def _chunks(long: DataFrame, size: int, overlap: int) -> DataFrame:
@@ -114,15 +136,16 @@ def _joined(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("row").agg(F.sum("n_tokens").alias("n_tokens"), ids.alias("ids"))
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, chunk: int = 65_536, overlap: int = 1_024) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, chunk: int = 65_536, overlap: int = 1_024, decoded: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` of every whole text, as one pass over the text would encode it.
 
     Texts over ``chunk`` characters are encoded in pieces.  Null and empty texts have no tokens, special tokens are
     ordinary text, null ids and repeated rows are kept, and columns other than ``doc_id`` and ``text`` are not read.
+    With ``decoded``, the ids are also decoded and ``decoded_sha256`` has the digest of the bytes.
     """
     rows = documents.select("doc_id", "text")
     is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
-    short = _encoded(rows.where(~is_long), vocabulary)
+    short = _encoded(rows.where(~is_long), vocabulary, decoded)
     long = stored(rows.where(is_long).withColumn("row", F.uuid()), "bpe-long")
     chunks = _chunks(long.select("row", "text"), chunk, overlap)
     order = Window.partitionBy("row").orderBy("part")
@@ -137,12 +160,15 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, chunk: int = 65_536, ov
     pieces = chunks.join(cuts.where("not apart"), ["row", "part"]).select("row", "part", own.alias("text"))
     joined = _joined(_encoded(pieces, vocabulary))
     whole = _encoded(long.join(cuts.where("apart").select("row").distinct(), "row", "left_semi").select("row", "text"), vocabulary)
-    done = long.select("row", "doc_id").join(joined.unionByName(whole), "row")
-    return short.unionByName(done.select("doc_id", "n_tokens", "ids"))
+    done = long.select("row", "doc_id").join(joined.unionByName(whole), "row").select("doc_id", "n_tokens", "ids")
+    if decoded:
+        again = decode(done.withColumn("same", F.col("ids")), vocabulary)
+        done = again.select("doc_id", "n_tokens", F.col("same").alias("ids"), digest("decoded").alias("decoded_sha256"))
+    return short.unionByName(done)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace ``ids`` by ``decoded``: the raw bytes of the tokens, put together."""
+    """Replace ``ids`` by ``decoded``: the raw bytes of the tokens, put together; none for null."""
     keep = [c for c in encoded.columns if c != "ids"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

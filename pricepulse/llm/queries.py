@@ -38,10 +38,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and digests of its ids and of the text decoded from them."""
-    ranks = vocabulary(spark)
-    encoded = bpe.encode(read(spark, data_dir, "documents"), ranks)
-    decoded = bpe.decode(encoded.withColumn("ids_sha256", bpe.digest("ids")), ranks)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", bpe.digest("decoded").alias("decoded_sha256"))
+    encoded = bpe.encode(read(spark, data_dir, "documents"), vocabulary(spark), decoded=True)
+    return encoded.select("doc_id", "n_tokens", bpe.digest("ids").alias("ids_sha256"), "decoded_sha256")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
