@@ -15,17 +15,17 @@ from pricepulse.llm.queries import vocabulary
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules and the list learned from the labels reject."""
+    """Drop what the base rules and the list learned from the labels reject, null and empty texts among it."""
     return quality.filtered(docs, read(spark, sf_dir, "labels"))
 
 
 def single_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies; of repeated rows and null ids too."""
     return simhash.without_copies(docs)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a mark."""
+    """Replace secrets by a mark; null texts stay null."""
     return secrets.redacted(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -35,10 +35,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix, and a digest of the text decoded from them."""
-    ranks = vocabulary(spark)
-    decoded = bpe.decode(bpe.encode(docs, ranks).withColumn("kept", F.col("ids")), ranks)
-    return decoded.select("doc_id", "n_tokens", F.col("kept").alias("ids"), bpe.digest("decoded").alias("decoded_sha256"))
+    """Token ids of every document of the mix, and a digest of the text decoded from them; null texts have no tokens."""
+    return bpe.encode(docs, vocabulary(spark), decoded=True)
 
 
 STAGES = [
