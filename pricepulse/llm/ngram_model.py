@@ -31,7 +31,8 @@ BITS = 48
 MASK = np.uint64((1 << BITS) - 1)
 # No word holds a space, so these marks differ from every word.
 START, END = (xxhash.xxh64_intdigest(mark) & int(MASK) for mark in (b"text start", b"text end"))
-BLOCK = 3_000_000
+# Tokens that a task counts before it passes their n-grams on, and tokens whose words it holds at a time.
+BLOCK, SLICE = 2_000_000, 500_000
 # Counts of counts, as sums over all tasks: grams seen once, twice, three times, four times, three times or more; the
 # sum of their counts; their number; and how often their last words occur in the texts.
 SUMS = ("n1", "n2", "n3", "n4", "more", "total", "kinds", "tokens")
@@ -159,7 +160,7 @@ def _count(texts: DataFrame, layout: Layout) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting, size = [], 0
-        for rows in (r for batch in batches for r in _slices(batch, BLOCK)):
+        for rows in (r for batch in batches for r in _slices(batch, SLICE)):
             waiting.append(grams(list(rows["text"]), layout.order)[0])
             size += len(waiting[-1][0])
             if size >= BLOCK:
@@ -228,7 +229,7 @@ def frequent_contexts(texts: DataFrame, layout: Layout, share: float) -> tuple[i
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in (r for batch in batches for r in _slices(batch, BLOCK)):
+        for rows in (r for batch in batches for r in _slices(batch, SLICE)):
             for context in grams(list(rows["text"]), layout.order)[0][1:]:
                 kinds, times = np.unique(context, return_counts=True)
                 common = times * 8 * layout.shards > len(context)
@@ -361,7 +362,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     rows = documents.select(F.struct("doc_id").alias("row"), "text")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in (r for batch in batches for r in _slices(batch, BLOCK // 2)):
+        for part in (r for batch in batches for r in _slices(batch, SLICE)):
             columns, lengths = grams(list(part["text"]), model.layout.order)
             starts = np.cumsum(lengths) - lengths
             counts, probabilities = model.look_up(columns)
