@@ -12,32 +12,32 @@ With ``bounds="posterior"`` a tick is accepted iff it lies within
 everything).  With ``bounds="prior"`` the test uses ``m -/+ k*sqrt(v)`` from
 before the tick.  Every tick updates the state either way.
 
-The recurrence is sequential per sensor.  It runs as a streaming fold:
-ticks are hash-partitioned, sorted within each partition, and ``mapInPandas``
-walks Arrow batches with O(1) state per sensor.
-
-A hot sensor is not left to one task.  After warm-up every tick multiplies
-the weight of the older state by 0.9, so after ``LOOKBACK`` ticks that
-weight (0.9^1000 ~ 1.7e-46) is far below double precision: the state is
-determined by the last ``LOOKBACK`` ticks alone.  Each
-sensor's series is therefore cut into blocks of positions; every block is
-folded from ``LOOKBACK`` ticks before its start (with the exact count at that
-position), and those look-back ticks are dropped from the output.  The
-first block starts from the seed.  Blocks are independent tasks.
+The recurrence looks sequential, but both updates compose in closed form.  Let
+w_i be the product of (1 - a) over the ticks up to i; it follows from the
+position alone.  With d_i = a / (1 - a) * (x_i - m_i)^2 and running sums
+
+    m_i = w_i * (m_0 + sum of a*x_j / w_j)
+    v_i = w_i * (S_i + max(v_0, greatest (0.0001 / w_j - S_j))),  S_i = sum of d_j / w_j
+
+over j <= i.  So the filter is two running window sums and one running maximum,
+all in Spark SQL.  The terms grow with j, so the newest ones, which count most,
+keep their full precision.  Prices are taken relative to the seed's mean, which
+makes m_0 zero.
+
+A hot sensor is not left to one task, and 1/w stays a double: each series is cut into
+blocks of ``SCAN_ROWS`` positions.  A block starts ``LOOKBACK`` ticks early.
+Every block starts from the seed, whose count is 0 or more; in later blocks the early
+ticks scale that start down by 0.9^600 ~ 3.5e-28, which no double notices, and are
+dropped from the output.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-from pricepulse.operators.series import BLOCK_ROWS, with_positions
+from pricepulse.operators.series import ordered_frames
 from pricepulse.sources.models import snapshot_entries
 
 SIGMA = 3.5
@@ -49,8 +49,9 @@ VARIANCE_FLOOR = 0.0001
 SEED_VARIANCE = 1_000_000.0
 SEED_COUNT = 100
 HELD_LIMIT = 1_000
-# Ticks of look-back that make a block's starting state irrelevant (see above).
-LOOKBACK = 1_000
+# Ticks of look-back that make a block's starting state irrelevant, and ticks per block (see above).
+LOOKBACK = 600
+SCAN_ROWS = 4_000
 # Added to the seq of ticks scored after a sensor's seed, so that an integer
 # arrival key puts every replayed tick first (seq stays far below 2^60).
 REPLAY_OFFSET = 1 << 60
@@ -92,70 +93,40 @@ def seed_ema_state(entries: DataFrame, existing: DataFrame | None = None) -> Dat
     return kept.unionByName(seeded.join(kept.select("sensor_id"), "sensor_id", "left_anti"))
 
 
-def _ema_fold(k: float, prior: bool, extra: list[str]):
-    """Per-partition fold over rows sorted by (sensor_id[, _block], order...).
+def _scan_stages(prior: bool, block_rows: int, lookback: int) -> list:
+    """Window stages that add ``mean``, ``variance`` and the tested state ``_m`` and ``_v`` to a block of ticks."""
+    pos, x = F.col("_pos"), F.col("price") - F.col("seed_mean")
+    warmup_end = F.lit(WARMUP_COUNT + 1) - F.col("seed_count")
+    alpha = F.when(pos <= warmup_end, FAST_ALPHA).otherwise(SLOW_ALPHA)
+    ahead = F.greatest(F.lit(0), F.col("_block") * block_rows - lookback)  # positions before this block's ticks
+    fast = F.greatest(F.lit(0), F.least(pos, warmup_end) - ahead)
+    left = F.pow(F.lit(1 - FAST_ALPHA), fast) * F.pow(F.lit(1 - SLOW_ALPHA), pos - ahead - fast)
 
-    The state restarts at every new sensor (and every new
-    block) from that row's seed columns; look-back rows are scored but not
-    emitted.  The closure holds only plain values.
-    """
-    slow, fast, warmup, floor = SLOW_ALPHA, FAST_ALPHA, WARMUP_COUNT, VARIANCE_FLOOR
-
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group = None
-        m = v = 0.0
-        n = 0
-        for batch in batches:
-            if batch.empty:
-                continue
-            sid = batch["sensor_id"].to_numpy()
-            blk = batch["_block"].to_numpy()
-            price = batch["price"].to_numpy(dtype="float64")
-            seed_m = batch["seed_mean"].to_numpy(dtype="float64")
-            seed_v = batch["seed_variance"].to_numpy(dtype="float64")
-            seed_n = batch["seed_count"].to_numpy(dtype="int64")
-            size = len(batch)
-            out_m = np.empty(size)
-            out_v = np.empty(size)
-            out_n = np.empty(size, dtype="int64")
-            lo = np.empty(size)
-            hi = np.empty(size)
-            for i in range(size):
-                if (sid[i], blk[i]) != group:
-                    group = (sid[i], blk[i])
-                    m, v, n = float(seed_m[i]), float(seed_v[i]), int(seed_n[i])
-                x = price[i]
-                a = slow if n > warmup else fast
-                if prior:
-                    r = k * math.sqrt(v)
-                    lo[i], hi[i] = m - r, m + r
-                d = x - m
-                m = a * x + (1.0 - a) * m
-                v = max((1.0 - a) * (v + a * d * d), floor)
-                n += 1
-                if not prior:
-                    r = k * math.sqrt(v)
-                    lo[i], hi[i] = m - r, m + r
-                out_m[i], out_v[i], out_n[i] = m, v, n
-            out = pd.DataFrame(
-                {
-                    "seq": batch["seq"].to_numpy(),
-                    "sensor_id": sid,
-                    "price": price,
-                    "mean": out_m,
-                    "variance": out_v,
-                    "count": out_n,
-                    "lower": lo,
-                    "upper": hi,
-                    "accepted": (lo <= price) & (price <= hi),
-                }
-            )
-            for c in extra:
-                out[c] = batch[c].to_numpy()
-            out = out[batch["_shift"].to_numpy() == 0]
-            yield out
-
-    return fold
+    def running(spec: WindowSpec) -> WindowSpec:
+        return spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def means(spec: WindowSpec) -> dict[str, Column]:
+        return {"_mean": F.col("_left") * F.sum(F.col("_alpha") * x / F.col("_left")).over(running(spec))}
+
+    def squares(spec: WindowSpec) -> dict[str, Column]:
+        # x - m before the tick is (x - m after it) / (1 - a).
+        gap = x - F.col("_mean")
+        return {"_sum": F.sum(F.col("_alpha") / (1 - F.col("_alpha")) * gap * gap / F.col("_left")).over(running(spec))}
+
+    def variances(spec: WindowSpec) -> dict[str, Column]:
+        floored = F.max(F.lit(VARIANCE_FLOOR) / F.col("_left") - F.col("_sum")).over(running(spec))
+        return {
+            "variance": F.col("_left") * (F.col("_sum") + F.greatest(F.col("seed_variance"), floored)),
+            "mean": F.col("_mean") + F.col("seed_mean"),
+        }
+
+    def tested(spec: WindowSpec) -> dict[str, Column]:
+        if not prior:
+            return {"_m": F.col("mean"), "_v": F.col("variance")}
+        before = F.col("price") - (x - F.col("_mean")) / (1 - F.col("_alpha"))
+        return {"_m": before, "_v": F.coalesce(F.lag("variance").over(spec), F.col("seed_variance"))}
+
+    return [lambda spec: {"_alpha": alpha, "_left": left}, means, squares, variances, tested]
 
 
 def ema_scores(
@@ -165,7 +136,7 @@ def ema_scores(
     bounds: str = "posterior",
     order: tuple[str, ...] = ("ts", "seq"),
     extra: tuple[str, ...] = (),
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int = SCAN_ROWS,
     lookback: int = LOOKBACK,
 ) -> DataFrame:
     """Score ticks of seeded sensors with the EMA rule, one row per tick.
@@ -185,24 +156,24 @@ def ema_scores(
         F.col("variance").alias("seed_variance"),
         F.col("count").cast("bigint").alias("seed_count"),
     )
-    cols = ["seq", "sensor_id", "price", *order, *extra]
-    cols = list(dict.fromkeys(cols))
+    cols = list(dict.fromkeys(["seq", "sensor_id", "price", *order, *extra]))
     ready = ticks.select(*cols).join(s, "sensor_id", "inner")
-    schema = StructType(SCORES.fields + [ticks.schema[c] for c in extra])
-    if lookback >= block_rows:
-        raise ValueError("lookback must be smaller than the block size")
-    positioned = with_positions(ready, order=order, name="_pos")
-    p0 = F.col("_pos") - 1
-    tail = F.pmod(p0, F.lit(block_rows)) >= block_rows - lookback
-    blocked = positioned.withColumn(
-        "_shift", F.explode(F.when(tail, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
-    ).withColumn("_block", F.floor(p0 / block_rows).cast("bigint") + F.col("_shift"))
-    # A block after the first starts at its first look-back row, with the
-    # count that row has in the whole series; mean and variance start from the
-    # seed and are forgotten within the look-back.
-    blocked = blocked.withColumn("seed_count", F.col("seed_count") + F.col("_pos") - 1)
-    ordered = blocked.repartition("sensor_id", "_block").sortWithinPartitions("sensor_id", "_block", "_pos")
-    return ordered.mapInPandas(_ema_fold(k, bounds == "prior", list(extra)), schema)
+    stages = _scan_stages(bounds == "prior", block_rows, lookback)
+    scanned = ordered_frames(ready, stages, halo=lookback, order=order, pos="_pos", block_rows=block_rows)
+    reach = F.lit(k) * F.sqrt("_v")
+    bounded = scanned.withColumns({"lower": F.col("_m") - reach, "upper": F.col("_m") + reach})
+    return bounded.select(
+        "seq",
+        "sensor_id",
+        "price",
+        "mean",
+        "variance",
+        (F.col("seed_count") + F.col("_pos")).alias("count"),
+        "lower",
+        "upper",
+        F.col("price").between(F.col("lower"), F.col("upper")).alias("accepted"),
+        *extra,
+    )
 
 
 def route_by_model(ticks: DataFrame, model: DataFrame) -> DataFrame:
