@@ -58,4 +58,8 @@ KEYS = {
     "map_feed_symbols": ["msg_id", "symbol"],
     "dedup_consecutive_trades": ["msg_id"],
     "feed_ingest_job": ["msg_id", "symbol"],
+    "point_in_time_filter": ["seq"],
+    "trailing_tick_baseline": ["seq"],
+    "trainer_backfill": ["run_at", "sensor_id"],
+    "active_sensors_by_range": ["date", "days"],
 }
