@@ -33,6 +33,8 @@ MASK = np.uint64((1 << BITS) - 1)
 START, END = (xxhash.xxh64_intdigest(mark) & int(MASK) for mark in (b"text start", b"text end"))
 # Tokens that a task counts before it passes their n-grams on, and tokens whose words it holds at a time.
 BLOCK, SLICE = 2_000_000, 500_000
+# Characters of text for each shard of a model.  Shards send each other blocks, so small models should have few.
+SHARD_TEXT = 16_000_000
 # Counts of counts, as sums over all tasks: grams seen once, twice, three times, four times, three times or more; the
 # sum of their counts; their number; and how often their last words occur in the texts.
 SUMS = ("n1", "n2", "n3", "n4", "more", "total", "kinds", "tokens")
@@ -322,9 +324,13 @@ class Model:
         return found
 
 
-def train(texts: DataFrame, order: int = 2, folder: str | None = None, sample: float = 0.01) -> Model:
+def train(
+    texts: DataFrame, order: int = 2, folder: str | None = None, sample: float = 0.01, shard_text: int = SHARD_TEXT
+) -> Model:
     """Count the n-grams of all rows' ``text``.
 
+    The model has a shard for every ``shard_text`` characters, but no more than Spark has shuffle partitions.
+
     ``folder`` must be a folder that all workers see as a path of their own, such as a mounted share; by default it is
     a new one in ``spark.checkpoint.dir``.  Null and empty texts have one token, their end; repeated rows count each.
     """
@@ -335,8 +341,10 @@ def train(texts: DataFrame, order: int = 2, folder: str | None = None, sample: f
         raise ValueError(f"workers cannot map files of {place.scheme}:// into memory; name a mounted folder")
     os.makedirs(place.path, exist_ok=True)
     texts = texts.select("text")
-    layout = Layout(place.path, order, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    layout = Layout(place.path, order, layout.shards, frequent_contexts(texts, layout, sample))
+    characters = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    shards = min(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + characters // shard_text)
+    layout = Layout(place.path, order, shards)
+    layout = Layout(place.path, order, shards, frequent_contexts(texts, layout, sample))
     blocks = _count(texts, layout)
     for level in range(order, 0, -1):
         blocks = _merge(blocks, layout, level)

@@ -51,10 +51,11 @@ def corpus():
     return [text(draw.randint(1, 40)) for _ in range(60)] + [None, "", "the \t\n of", *["a copy of a text"] * 5]
 
 
-@pytest.mark.parametrize(("order", "sample"), [(2, 0.0), (3, 1.0)])
-def test_scores_match_plain_model(spark, corpus, order, sample):
+@pytest.mark.parametrize(("order", "sample", "shard_text"), [(2, 0.0, 100), (3, 1.0, 100), (2, 1.0, 1_000_000)])
+def test_scores_match_plain_model(spark, corpus, order, sample, shard_text):
     texts = spark.createDataFrame([(t,) for t in corpus], "text string").repartition(3)
-    model = ngram_model.train(texts, order, sample=sample)
+    model = ngram_model.train(texts, order, sample=sample, shard_text=shard_text)
+    assert (model.layout.shards > 1) == (shard_text == 100)
     assert bool(model.layout.spread) == bool(sample)
     plain = PlainModel(corpus, order)
     new = [*corpus, "the of never seen words", "of", "unknown"]
