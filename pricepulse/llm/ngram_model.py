@@ -157,6 +157,21 @@ def _complete(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.astype({c: "Int64" for c in ("level", "context", *SUMS)})
 
 
+def _counted(waiting: list[list[np.ndarray]], layout: Layout) -> Iterator[pd.DataFrame]:
+    """The distinct n-grams and their counts, one shard after the other; empties ``waiting``.
+
+    Only the n-grams as they stand in the texts are held for all shards at once.
+    """
+    columns = [np.concatenate(c) for c in zip(*waiting, strict=True)]
+    waiting.clear()
+    shard = layout.shard(columns)
+    order = np.argsort(shard, kind="stable")
+    for at in np.split(order, np.searchsorted(shard, np.arange(1, layout.shards), sorter=order)):
+        if len(at):
+            _, found, (times,) = merged([c[at] for c in columns], np.ones(len(at), np.int64))
+            yield _blocks(layout, found, times, times)
+
+
 def _count(texts: DataFrame, layout: Layout) -> DataFrame:
     """Counts of the n-grams of highest order, in blocks of texts."""
 
@@ -166,15 +181,10 @@ def _count(texts: DataFrame, layout: Layout) -> DataFrame:
             waiting.append(grams(list(rows["text"]), layout.order)[0])
             size += len(waiting[-1][0])
             if size >= BLOCK:
-                yield finished(waiting)
-                waiting, size = [], 0
+                yield from _counted(waiting, layout)
+                size = 0
         if waiting:
-            yield finished(waiting)
-
-    def finished(waiting: list[list[np.ndarray]]) -> pd.DataFrame:
-        columns = [np.concatenate(c) for c in zip(*waiting, strict=True)]
-        _, columns, (times,) = merged(columns, np.ones(len(columns[0]), np.int64))
-        return _blocks(layout, columns, times, times)
+            yield from _counted(waiting, layout)
 
     return texts.mapInPandas(run, BLOCKS)
 

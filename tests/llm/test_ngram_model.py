@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from math import isclose, log10
 
@@ -82,6 +83,19 @@ def test_packing_keeps_words():
     assert all((a == b).all() for a, b in zip(ngram_model._unpacked(ngram_model._packed(columns), 2), columns, strict=True))
 
 
+def test_counting_takes_little_memory():
+    """Sorting, counting and packing the n-grams of all shards at once would take 88 bytes a token."""
+    draw = np.random.default_rng(8)
+    waiting = [[draw.integers(0, 1 << ngram_model.BITS, 100_000, np.uint64) for _ in range(2)] for _ in range(4)]
+    tracemalloc.start()
+    try:
+        found = sum(len(times) // 8 for block in ngram_model._counted(waiting, ngram_model.Layout("", 2, 50)) for times in block["times"])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 400_000 and peak < 60 * found
+
+
 def test_nothing_to_learn_or_score(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     model = ngram_model.train(none)
