@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
@@ -161,5 +163,8 @@ def redacted(documents: DataFrame, text: str = "text", ledger: str | None = None
     name = free_name(documents, "_found")
     cuts = stored(without_overlaps(_findings(documents, text, ledger, rules)), "secret-cuts")
     found = cuts.select(F.struct("blob", "cuts").alias(name))
+    # Most texts hold no secret.  They stay where they are: a join may have to shuffle its rows with their whole texts.
+    suspect = F.coalesce(reduce(or_, [F.regexp_like(text, F.lit(rule.pattern)) for rule in rules]), F.lit(False))
     clean = F.when(F.col(name).isNull(), F.col(text)).otherwise(redact(F.col(text), F.col(f"{name}.cuts")))
-    return documents.join(found, _blob(text) == F.col(f"{name}.blob"), "left").withColumn(text, clean).drop(name)
+    joined = documents.where(suspect).join(found, _blob(text) == F.col(f"{name}.blob"), "left")
+    return documents.where(~suspect).unionByName(joined.withColumn(text, clean).drop(name))
