@@ -10,9 +10,11 @@ from pyspark.sql.types import StructType
 from pricepulse.sources import writes
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", max_records: int | None = None) -> None:
+def write_batch(
+    df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", max_records: int | None = None, **options: str
+) -> None:
     """Write one micro-batch, unless an earlier attempt at it has finished."""
-    writes.add(df, root, int(batch_id), fmt=fmt, **({"maxRecordsPerFile": int(max_records)} if max_records else {}))
+    writes.add(df, root, int(batch_id), fmt=fmt, **options, **({"maxRecordsPerFile": int(max_records)} if max_records else {}))
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType, fmt: str = "parquet") -> DataFrame:

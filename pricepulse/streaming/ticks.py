@@ -92,7 +92,7 @@ def start_landing(
     interval: str | None = FLUSH_INTERVAL,
     flush_rows: int = FLUSH_ROWS,
 ) -> StreamingQuery:
-    """Land decoded ticks unfiltered as JSON-lines files, tagging calibration ticks.
+    """Land decoded ticks unfiltered as gzipped JSON-lines files, tagging calibration ticks.
 
     ``snapshots`` returns the model snapshot table; it is read at every
     micro-batch, so the first model write is noticed as soon as it lands.
@@ -101,7 +101,7 @@ def start_landing(
     def land(batch: DataFrame, batch_id: int) -> None:
         ready = snapshots().agg(F.min("written_at")).scalar()
         tagged = tag_calibration(batch.drop("is_calibration"), ready).select(*LANDED_COLUMNS)
-        write_batch(tagged, landing, batch_id, fmt="json", max_records=flush_rows)
+        write_batch(tagged, landing, batch_id, fmt="json", max_records=flush_rows, compression="gzip")
 
     # Landed lines and wire-flagged calibration ticks of each micro-batch,
     # reported with its progress (``query.lastProgress["observedMetrics"]``);

@@ -82,6 +82,18 @@ def test_landing_tags_calibration_once_per_seq(spark, scratch):
     assert out[11]["timestamp"].endswith("Z")  # fields pass through unchanged
 
 
+def test_landed_lines_are_compressed(spark, scratch):
+    """Every line repeats its field names, so plain text would take many times the room of its values."""
+    rows = [(i, *landed_rows()[i % 60][1:]) for i in range(3_000)]
+    write_messages(f"{scratch}/in", "a.jsonl", rows)
+    snaps = spark.createDataFrame([], MODEL_SNAPSHOTS)
+    messages = ticks.wire_messages(spark, f"{scratch}/in")
+    ticks.start_landing(messages, lambda: snaps, f"{scratch}/land", f"{scratch}/ckpt", interval=None).awaitTermination()
+    landed = sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(f"{scratch}/land") for f in files)
+    assert landed < os.path.getsize(f"{scratch}/in/a.jsonl") / 4
+    assert ticks.landed_content(spark, f"{scratch}/land").count() == 3_000
+
+
 def test_minute_trend_stream_matches_batch(spark, scratch):
     recs = tick_records(spark.createDataFrame(landed_rows(), LANDED_TICKS)).where(
         "sensor_id is not null and ts is not null and price is not null"
