@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from pricepulse.operators import daily, indicators
 from pricepulse.plans import history, market, models
+from pricepulse.sources.landed import first_arrivals
 from pricepulse.sources.models import load_current_model
+from pricepulse.sources.tables import LANDED_TICKS
 
 SIZE = 3
 
@@ -164,3 +166,16 @@ def test_corrected_means_differ_only_where_ticks_were_rejected(spark, folder):
 
 def test_starting_model_is_the_current_one(spark, folder, model):
     assert {r.sensor_id for r in load_current_model(spark, folder).collect()} == set(model)
+
+
+def test_first_arrivals_carry_only_what_is_used(spark, scratch):
+    """The shuffle that finds the first copy of each message leaves out columns that nobody reads."""
+    rows = [
+        (1, "ticks_20260306.json", "A", "late", 2.0, None, "2026-03-05T10:00:00", "f", "2026-03-05T10:00:01", None),
+        (1, "ticks_20260305.json", "A", "first", None, 1.0, "2026-03-05T10:00:00", "f", "2026-03-05T10:00:01", None),
+    ]
+    spark.createDataFrame(rows, LANDED_TICKS).write.parquet(f"{scratch}/landed")
+    first = first_arrivals(spark.read.parquet(f"{scratch}/landed"))
+    assert [(r.increment, r.price, r.wire_price, r.crypto_name) for r in first.collect()] == [("20260305", 1.0, None, "first")]
+    plan = first.select("seq", "increment", "price")._jdf.queryExecution().optimizedPlan().toString()
+    assert "price" in plan and "crypto_name" not in plan.split("Relation")[0]
